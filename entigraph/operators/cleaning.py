@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ..functions import dates, identifiers, rules as R
@@ -124,7 +125,7 @@ def lookup_coverage(rows: DataFrame, rules: DataFrame, column: str = "country",
     return unused.unionByName(unmatched)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
@@ -447,3 +448,18 @@ def group_record_blocks(rows: DataFrame) -> DataFrame:
     key = F.when(F.col("_n") == 1, F.col("ref_no")).otherwise(F.concat_ws("-", F.col("ref_no"), F.col("_n").cast("string")))
     pos = F.row_number().over(Window.partitionBy("source_file", "_block").orderBy("line_no", "line_id"))
     return out.select("line_id", "source_file", key.alias("record_key"), pos.cast("int").alias("block_line"))
+
+
+# Reference SQL (DuckDB dialect) for collapse_date_ranges.
+COLLAPSE_DATE_RANGES_SQL = """
+SELECT term_id,
+  CASE
+    WHEN start_date = end_date THEN start_date
+    WHEN substr(start_date, 1, 4) = substr(end_date, 1, 4) AND substr(start_date, 6, 5) = '01-01'
+         AND substr(end_date, 6, 5) = '12-31' THEN substr(start_date, 1, 4)
+    WHEN substr(start_date, 1, 7) = substr(end_date, 1, 7) AND substr(start_date, 9, 2) = '01'
+         AND CAST(end_date AS DATE) = last_day(CAST(end_date AS DATE)) THEN substr(start_date, 1, 7)
+  END AS value
+FROM office_terms
+WHERE regexp_full_match(start_date, '\\d{4}-\\d{2}-\\d{2}') AND regexp_full_match(end_date, '\\d{4}-\\d{2}-\\d{2}')
+"""

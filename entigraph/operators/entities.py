@@ -236,3 +236,17 @@ def consolidate_dates(rel: DataFrame) -> DataFrame:
         .distinct()
     )
     return vals.join(prefixes, ["entity_id", "prop", "value"], "left_anti")
+
+
+# Reference SQL (DuckDB dialect) for select_targets.
+SELECT_TARGETS_SQL = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+)
+SELECT key AS entity_id, coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'topics'))), []) AS topics
+FROM rel GROUP BY key
+HAVING bool_or(schema IN ('LegalEntity', 'Person', 'Organization', 'Company'))
+   AND bool_or(prop = 'topics' AND value IN ('sanction', 'sanction.linked', 'debarment', 'export.control', 'crime',
+       'crime.fin', 'poi', 'role.pep', 'role.rca', 'corp.disqual', 'role.oligarch'))
+"""

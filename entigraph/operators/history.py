@@ -353,3 +353,11 @@ def detect_drift(files: DataFrame) -> DataFrame:
         (F.col("bytes_sha1") != F.col("p.bytes_sha1")).alias("bytes_changed"),
         (F.col("text_sha1") != F.col("p.text_sha1")).alias("text_changed"),
     )
+
+
+# Reference SQL (DuckDB dialect) for pending_reviews.
+PENDING_REVIEWS_SQL = """
+SELECT dataset, count(*) AS pending, min(modified_at) AS oldest FROM reviews
+WHERE deleted_at IS NULL AND NOT accepted AND last_seen_version = (SELECT max(last_seen_version) FROM reviews)
+GROUP BY dataset
+"""

@@ -58,3 +58,28 @@ def most_sanctioned(rel: DataFrame) -> DataFrame:
         "names",
         "countries",
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) for most_sanctioned.
+MOST_SANCTIONED_SQL = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+people AS (SELECT DISTINCT key FROM rel WHERE schema = 'Person'),
+aliases AS (
+    SELECT DISTINCT r.key, r.entity_id AS ref FROM rel r JOIN people p USING (key)
+    UNION SELECT key, key FROM people
+),
+refs AS (SELECT DISTINCT key AS sanction, value AS ref FROM rel WHERE schema = 'Sanction' AND prop = 'entity'),
+counts AS (SELECT a.key, count(DISTINCT s.sanction) AS sanctions FROM refs s JOIN aliases a USING (ref) GROUP BY a.key),
+details AS (
+    SELECT key,
+        coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'name'))), []) AS names,
+        coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop IN ('nationality', 'country')))), []) AS countries
+    FROM rel WHERE key IN (SELECT key FROM people) GROUP BY key
+)
+SELECT c.key AS entity_id, c.sanctions, CAST(dense_rank() OVER (ORDER BY c.sanctions DESC) AS INTEGER) AS rank,
+       d.names, d.countries
+FROM counts c JOIN details d USING (key)
+"""

@@ -388,3 +388,15 @@ def blocking_recall(pairs: DataFrame, mapping: DataFrame, present: DataFrame) ->
         "ids_found",
         F.when(F.col("ids_in_clusters") > 0, F.col("ids_found") / F.col("ids_in_clusters")).alias("recall"),
     )
+
+
+# Reference SQL (DuckDB dialect) for prune_judgements.
+PRUNE_JUDGEMENTS_SQL = """
+WITH used AS (SELECT entity_id AS u FROM statements UNION SELECT canonical_id FROM statements WHERE canonical_id IS NOT NULL)
+SELECT id, CASE WHEN judgement = 'no_judgement' THEN 'suggestion' ELSE 'unused' END AS reason
+FROM judgements
+WHERE deleted_at IS NULL AND (
+    judgement = 'no_judgement'
+    OR (source NOT IN (SELECT u FROM used) AND NOT starts_with(source, 'NK-'))
+    OR (target NOT IN (SELECT u FROM used) AND NOT starts_with(target, 'NK-')))
+"""

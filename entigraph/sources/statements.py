@@ -114,3 +114,19 @@ def scan_statements(
     leaves = F.broadcast(scope_leaves(datasets, scope))
     rel = release(st, version, None if external else False)
     return rel.join(leaves, "dataset", "left_semi").select(*st.columns)
+
+
+# Reference SQL (DuckDB dialect) for resolve_scope.
+RESOLVE_SCOPE_SQL = """
+WITH RECURSIVE walk(scope, node, path) AS (
+    SELECT name, name, [name] FROM datasets
+    UNION ALL
+    SELECT w.scope, c.child, list_append(w.path, c.child)
+    FROM walk w
+    JOIN (SELECT name, unnest(children) AS child FROM datasets WHERE kind = 'collection') c ON c.name = w.node
+    WHERE NOT list_contains(w.path, c.child)
+)
+SELECT DISTINCT w.scope, w.node AS dataset
+FROM walk w JOIN datasets d ON d.name = w.node
+WHERE d.kind IN ('source', 'external')
+"""
