@@ -7,15 +7,11 @@ expressions; the data tables are never gathered.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from ..functions import dates, identifiers, rules as R
+from ..functions.unicode import nfc
 from ..functions.text import sha1_hex, squash
 from ..runtime import Output, issues_frame
 
@@ -125,16 +121,6 @@ def lookup_coverage(rows: DataFrame, rules: DataFrame, column: str = "country",
     return unused.unionByName(unmatched)
 
 
-@pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
-def nfc(c: Column) -> Column:
-    """Unicode NFC; only values with a non-ASCII character go through Python."""
-    return F.when(F.regexp_like(c, F.lit("^[\\x00-\\x7F]*$")), c).otherwise(_nfc(c))
-
-
 def clean_statements(st: DataFrame, rules: DataFrame) -> Output:
     """Type-clean statement values (one row per statement id).
 

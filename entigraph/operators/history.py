@@ -342,7 +342,11 @@ def detect_drift(files: DataFrame) -> DataFrame:
 
     Rows: file_id, previous_file_id, path, bytes_changed, text_changed.
     """
-    d = file_digests(files)
+    return drift_from_digests(file_digests(files))
+
+
+def drift_from_digests(d: DataFrame) -> DataFrame:
+    """detect_drift over precomputed file digests."""
     w = Window.partitionBy("path").orderBy("fetched_at", "file_id")
     prev = F.lag(F.struct("file_id", "bytes_sha1", "text_sha1", "fetched_at")).over(w)
     x = d.withColumn("p", prev).where(F.col("p").isNotNull() & (F.col("p.fetched_at") < F.col("fetched_at")))

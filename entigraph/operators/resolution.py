@@ -127,15 +127,25 @@ def match_candidates(rel: DataFrame, index_keys: DataFrame, subject_keys: DataFr
     ``index_keys`` and ``subject_keys`` are one-column frames ``key``.  Rows:
     subject_id, candidate_id, score, rank.
     """
-    ents = matchable_entities(rel)
-    idx_ents = ents.join(index_keys, "key", "left_semi")
-    sub_ents = ents.join(subject_keys, "key", "left_semi")
-    toks = entity_tokens(rel)
-    idx_toks = toks.join(idx_ents.select("key"), "key", "left_semi")
+    return probe_index(build_index(rel, index_keys), rel, subject_keys, k)
+
+
+def build_index(rel: DataFrame, index_keys: DataFrame) -> DataFrame:
+    """Weighted blocking index of the given entities.  Rows: candidate_id, token, weight, cs (schema)."""
+    idx_ents = matchable_entities(rel).join(index_keys, "key", "left_semi")
+    idx_toks = entity_tokens(rel).join(idx_ents.select("key"), "key", "left_semi")
     w = term_weights(idx_toks, stopwords(idx_toks))
-    idx = w.join(idx_ents, "key").select(
-        F.col("key").alias("candidate_id"), "token", "weight", F.col("schema").alias("cs")
-    )
+    return w.join(idx_ents, "key").select(F.col("key").alias("candidate_id"), "token", "weight", F.col("schema").alias("cs"))
+
+
+def probe_index(idx: DataFrame, rel: DataFrame, subject_keys: DataFrame, k: int = 75) -> DataFrame:
+    """Top-k index candidates for each subject entity of ``rel``, scored by index-side weights.
+
+    Subject tokens that are stopped or absent in the index simply find no match.
+    Rows: subject_id, candidate_id, score, rank.
+    """
+    sub_ents = matchable_entities(rel).join(subject_keys, "key", "left_semi")
+    toks = entity_tokens(rel)
     subj = toks.join(sub_ents, "key").select(F.col("key").alias("subject_id"), "token", F.col("schema").alias("ss"))
     scored = (
         subj.join(idx, "token")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, clusters, domain, entities, history, reports, resolution
 from ..runtime import Tables
+from ..sources import landed
 from ..sources import statements as stmts
 
 # The run time of the current release.
@@ -338,3 +339,42 @@ def pending_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def detect_drift(spark: SparkSession, root: str) -> DataFrame:
     return history.detect_drift(Tables(spark, root).landed_files)
+
+
+# ---- landed files ----
+
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).landed_files
+
+
+def read_delimited(spark: SparkSession, root: str) -> DataFrame:
+    return landed.read_delimited(_landed(spark, root)).rows
+
+
+def read_json_records(spark: SparkSession, root: str) -> DataFrame:
+    return landed.read_json_records(_landed(spark, root)).rows
+
+
+def read_xml_records(spark: SparkSession, root: str) -> DataFrame:
+    return landed.read_xml_records(_landed(spark, root)).rows
+
+
+def read_archives(spark: SparkSession, root: str) -> DataFrame:
+    return landed.read_archives(_landed(spark, root)).rows
+
+
+def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
+    return landed.extract_html_tables(_landed(spark, root)).rows
+
+
+def extract_page_content(spark: SparkSession, root: str) -> DataFrame:
+    return landed.extract_page_content(_landed(spark, root))
+
+
+def read_fixed_width(spark: SparkSession, root: str) -> DataFrame:
+    return landed.read_fixed_width(_landed(spark, root)).rows
+
+
+def read_dated_dumps(spark: SparkSession, root: str) -> DataFrame:
+    return landed.read_dated_dumps(_landed(spark, root))
