@@ -106,21 +106,54 @@ def compatible_pairs() -> list[str]:
     return sorted(out)
 
 
-def _member_of(values: list[str]):
-    return lambda s: s.isin(values)
+def _bit(schema: str) -> int:
+    return 1 << all_schemata().index(schema)
+
+
+def descendant_mask(schema: str) -> int:
+    """Bitmask of the schema and all its known descendants."""
+    out = 0
+    for s in descendants(schema):
+        out |= _bit(s)
+    return out
+
+
+def mask_to_schema() -> dict[int, str]:
+    """Each non-empty intersection of descendant sets, mapped to its most general member."""
+    known = all_schemata()
+    masks = {descendant_mask(s) for s in known}
+    frontier = set(masks)
+    while frontier:
+        new = {a & b for a in masks for b in frontier} - masks - {0}
+        masks |= new
+        frontier = new
+    out = {}
+    for m in masks:
+        members = [s for s in known if m & _bit(s)]
+        out[m] = min(members, key=lambda s: (depth(s), s))
+    return out
 
 
 def common_schema(schemata: Column) -> Column:
-    """Most general schema descending from every schema of the array, or null on a conflict."""
+    """Most general schema descending from every schema of the array, or null on a conflict.
+
+    Each known schema has a bitmask of its descendants; the masks of an entity's
+    schemata are AND-ed and the result names the most general common descendant.
+    A schema outside the lattice only combines with Thing.
+    """
     known = all_schemata()
-    out = None
-    for cand in sorted(known, key=lambda s: (depth(s), s)):
-        anc = sorted(ancestors(cand))
-        cond = F.forall(schemata, _member_of(anc))
-        out = F.when(cond, F.lit(cand)) if out is None else out.when(cond, F.lit(cand))
+    full = 0
+    for s in known:
+        full |= _bit(s)
+    masks = F.create_map(*[x for s in known for x in (F.lit(s), F.lit(descendant_mask(s)).cast("long"))])
+    names = F.create_map(*[x for m, s in sorted(mask_to_schema().items()) for x in (F.lit(m).cast("long"), F.lit(s))])
+    combined = F.aggregate(
+        schemata, F.lit(full).cast("long"), lambda acc, s: acc.bitwiseAND(F.coalesce(masks[s], F.lit(0).cast("long")))
+    )
+    unknown = F.filter(schemata, lambda s: masks[s].isNull())
     rest = F.array_distinct(F.filter(schemata, lambda s: s != F.lit("Thing")))
-    single = F.get(rest, 0)
-    return out.when((F.size(rest) == 1) & ~single.isin(known), single)
+    only_unknown = (F.size(rest) == 1) & (F.size(unknown) > 0)
+    return F.when(F.size(unknown) > 0, F.when(only_unknown, F.get(rest, 0))).otherwise(names[combined])
 
 
 def compatible(a: Column, b: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import lattice
+from ..runtime import cut_lineage
 from .clusters import QID, cluster_members, counting_judgements
 from .entities import with_key
 
@@ -97,21 +98,30 @@ def term_weights(tokens: DataFrame, stop: DataFrame, boost: dict[str, float] = F
     return kept.join(per, ["key", "field"]).select("key", "field", "token", (b / F.col("len")).alias("weight"))
 
 
+def weighted_tokens(rel: DataFrame, keys: DataFrame | None = None, key: str = "key") -> DataFrame:
+    """Kept blocking tokens of matchable entities with their weights.
+
+    The token table (far smaller than the statements) is checkpointed once; the
+    stopword histogram and the weights are derived from that copy.
+    Rows: key, field, token, weight, schema.
+    """
+    ents = matchable_entities(rel, key)
+    if keys is not None:
+        ents = ents.join(keys, "key", "left_semi")
+    toks = cut_lineage(entity_tokens(rel, key).join(ents, "key"))
+    w = term_weights(toks.select("key", "field", "token"), stopwords(toks.select("key", "field", "token")))
+    return w.join(toks.select("key", "field", "token", "schema"), ["key", "field", "token"])
+
+
 def candidate_pairs(rel: DataFrame, limit: int = 10000, key: str = "key") -> DataFrame:
     """The best-scoring pairs of possibly duplicate entities.
 
     Pairs share a kept token, left > right, and have compatible schemata; score is the
     sum over shared tokens of both sides' weights.  Rows: left_id, right_id, score.
     """
-    ents = matchable_entities(rel, key)
-    toks = entity_tokens(rel, key).join(ents.select("key"), "key", "left_semi")
-    w = term_weights(toks, stopwords(toks))
-    left = w.join(ents, "key").select(
-        F.col("key").alias("left_id"), "token", F.col("weight").alias("lw"), F.col("schema").alias("ls")
-    )
-    right = w.join(ents, "key").select(
-        F.col("key").alias("right_id"), "token", F.col("weight").alias("rw"), F.col("schema").alias("rs")
-    )
+    w = weighted_tokens(rel, key=key)
+    left = w.select(F.col("key").alias("left_id"), "token", F.col("weight").alias("lw"), F.col("schema").alias("ls"))
+    right = w.select(F.col("key").alias("right_id"), "token", F.col("weight").alias("rw"), F.col("schema").alias("rs"))
     pairs = (
         left.join(right, "token")
         .where((F.col("left_id") > F.col("right_id")) & lattice.compatible(F.col("ls"), F.col("rs")))
@@ -132,10 +142,8 @@ def match_candidates(rel: DataFrame, index_keys: DataFrame, subject_keys: DataFr
 
 def build_index(rel: DataFrame, index_keys: DataFrame) -> DataFrame:
     """Weighted blocking index of the given entities.  Rows: candidate_id, token, weight, cs (schema)."""
-    idx_ents = matchable_entities(rel).join(index_keys, "key", "left_semi")
-    idx_toks = entity_tokens(rel).join(idx_ents.select("key"), "key", "left_semi")
-    w = term_weights(idx_toks, stopwords(idx_toks))
-    return w.join(idx_ents, "key").select(F.col("key").alias("candidate_id"), "token", "weight", F.col("schema").alias("cs"))
+    w = weighted_tokens(rel, index_keys)
+    return w.select(F.col("key").alias("candidate_id"), "token", "weight", F.col("schema").alias("cs"))
 
 
 def probe_index(idx: DataFrame, rel: DataFrame, subject_keys: DataFrame, k: int = 75) -> DataFrame:

@@ -6,12 +6,65 @@ Each job takes (spark, root) and returns its main DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import ingest
+from ..operators import clusters, enrich, entities, ingest, matching, resolution
 from ..runtime import Tables
 from ..sources import landed
+from ..sources import statements as stmts
+from .jobs import AS_OF, PEPS_SCOPE, SANCTIONS_SCOPE
 
 
 def ingest_ownership_statements(spark: SparkSession, root: str) -> DataFrame:
     records = landed.read_json_records(Tables(spark, root).landed_files).rows
     return ingest.ingest_ownership_statements(records).rows
+
+
+# ---- matching ----
+
+ENRICHMENT_SCOPE = "enrichment"
+
+
+def _scope_keys(rel: DataFrame, datasets: DataFrame, scope: str) -> DataFrame:
+    leaves = F.broadcast(stmts.scope_leaves(datasets, scope))
+    return rel.join(leaves, "dataset", "left_semi").select(stmts.entity_key().alias("key")).distinct()
+
+
+def tokenize_entities(spark: SparkSession, root: str) -> DataFrame:
+    return matching.tokenize_entities(stmts.latest(Tables(spark, root).statements))
+
+
+def score_pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return matching.score_pairs(stmts.latest(t.statements), t.judgements)
+
+
+def screen(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rel = stmts.latest(t.statements)
+    return matching.screen(rel, _scope_keys(rel, t.datasets, SANCTIONS_SCOPE), _scope_keys(rel, t.datasets, PEPS_SCOPE))
+
+
+def cross_reference(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return matching.cross_reference(stmts.latest(t.statements), t.judgements).rows
+
+
+def merge_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Merge requests taken from shared registration numbers, applied to the resolver log."""
+    t = Tables(spark, root)
+    requests = resolution.merge_on_identifier(stmts.latest(t.statements), t.judgements).select("source", "target")
+    return matching.merge_clusters(t.judgements, requests, created_at=AS_OF).rows
+
+
+def screen_and_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Screen the sanctions scope against enrichment sources and emit what the matches bring in.
+
+    A positive judgement on a (subject, match) pair emits the match and its
+    neighbours as confirmed statements; a negative one drops it; otherwise they
+    are emitted as unconfirmed (external) statements.
+    """
+    t = Tables(spark, root)
+    rel = stmts.latest(t.statements)
+    matches = matching.screen(rel, _scope_keys(rel, t.datasets, ENRICHMENT_SCOPE), _scope_keys(rel, t.datasets, SANCTIONS_SCOPE))
+    return enrich.enrich(matches, clusters.counting_judgements(t.judgements), entities.adjacency(rel), rel)
