@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clusters, enrich, entities, ingest, matching, resolution
-from ..runtime import Tables
+from ..operators import clusters, crawl, enrich, entities, history, ingest, landed_ingest, matching, release, resolution, state
+from ..runtime import Tables, scratch_path
 from ..sources import landed
 from ..sources import statements as stmts
 from .jobs import AS_OF, PEPS_SCOPE, SANCTIONS_SCOPE
@@ -36,7 +36,7 @@ def tokenize_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def score_pairs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return matching.score_pairs(stmts.latest(t.statements), t.judgements)
+    return matching.score_pairs(stmts.latest(t.statements), t.judgements).select("left_id", "right_id", "probability")
 
 
 def screen(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +68,71 @@ def screen_and_enrich(spark: SparkSession, root: str) -> DataFrame:
     rel = stmts.latest(t.statements)
     matches = matching.screen(rel, _scope_keys(rel, t.datasets, ENRICHMENT_SCOPE), _scope_keys(rel, t.datasets, SANCTIONS_SCOPE))
     return enrich.enrich(matches, clusters.counting_judgements(t.judgements), entities.adjacency(rel), rel)
+
+
+# ---- crawls, releases and state ----
+
+# The release that crawls stamp on their statements.
+CRAWL_VERSION = "20250526060000-crawl"
+RELEASE_SCOPE = "all_sources"
+
+
+def crawl_sanctions_list(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return crawl.crawl_sanctions_list(t.list_rows, t.lookup_rules, t.programs, t.datasets, CRAWL_VERSION, AS_OF).rows
+
+
+def crawl_office_holders(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return crawl.crawl_office_holders(t.office_terms, t.positions, t.datasets, CRAWL_VERSION, AS_OF)
+
+
+def _written(t: Tables) -> DataFrame:
+    rel = stmts.scan_statements(t.statements, t.datasets, RELEASE_SCOPE, None, external=True)
+    return history.write_statements(rel, clusters.resolve_clusters(t.judgements))
+
+
+def build_release(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical entity graph of the whole catalogue, validated and exported with a manifest."""
+    t = Tables(spark, root)
+    return release.build_release(spark, _written(t), scratch_path(spark, "release"))
+
+
+def publish_release(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    st = t.statements
+    version = stmts.greatest_version(st)
+    issues = t.issues.where(F.get_json_object("data", "$.version") == F.lit(version))
+    return release.publish_release(spark, stmts.release(st, version, None), issues, scratch_path(spark, "publish"), version)
+
+
+def registry_history(spark: SparkSession, root: str) -> DataFrame:
+    return state.registry_tables(Tables(spark, root).registry_records)
+
+
+def sync_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the newest crawl of the review table against the history before it."""
+    reviews = Tables(spark, root).reviews
+    newest = reviews.agg(F.max("last_seen_version")).first()[0]
+    history_rows = reviews.where(F.col("last_seen_version") < F.lit(newest))
+    crawled = reviews.where((F.col("last_seen_version") == F.lit(newest)) & F.col("deleted_at").isNull())
+    return state.sync_reviews(history_rows, crawled, newest, AS_OF)
+
+
+def select_people(spark: SparkSession, root: str) -> DataFrame:
+    return state.select_people(stmts.latest(Tables(spark, root).statements), AS_OF)
+
+
+def classify_positions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return state.classify_positions(stmts.latest(t.statements), t.positions)
+
+
+def ingest_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    return landed_ingest.ingest_landed_files(Tables(spark, root).landed_files)
+
+
+def ingest_sanctions_list(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    prefixes = t.datasets.select(F.col("name").alias("dataset"), "prefix")
+    return landed_ingest.ingest_sanctions_list(t.landed_files, prefixes)
