@@ -91,41 +91,46 @@ def assemble_entities(rel: DataFrame) -> Output:
     distinct values, 'id' left out), datasets, referents, first_seen, last_seen.
     Entities with a schema conflict give no row and an error issue.
     """
-    st = with_key(rel.dropDuplicates(["id"]))
-    head = st.groupBy("key").agg(
+    st = with_key(rel)
+    # Stage 1, per (key, prop, value): the statements holding it (a repeated row, same
+    # dataset and source ID, counts once), its schemata and seen times.
+    values = st.groupBy("key", "prop", "value").agg(
+        F.collect_set(F.struct("dataset", "entity_id")).alias("src"),
         F.collect_set("schema").alias("schemata"),
-        sorted_set("dataset").alias("datasets"),
-        F.collect_set("entity_id").alias("ents"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    props = (
-        st.where(F.col("prop") != "id")
-        .groupBy("key", "prop")
-        .agg(sorted_set("value").alias("values"), F.min("value").alias("least"))
-    )
-    prop_map = props.groupBy("key").agg(
-        F.map_from_entries(F.collect_list(F.struct("prop", "values"))).alias("properties"),
-        F.min("least").alias("least_value"),
-    )
-    name_counts = st.where(F.col("prop") == "name").groupBy("key", "value").agg(F.count("*").alias("n"))
-    caption = name_counts.groupBy("key").agg(
-        F.min_by("value", F.struct((-F.col("n")).alias("n"), F.col("value"))).alias("name_caption")
+    # Stage 2, per (key, prop): sorted values, the most held value, and the merged sets.
+    props = values.groupBy("key", "prop").agg(
+        F.array_sort(F.collect_list("value")).alias("values"),
+        F.min_by("value", F.struct((-F.size("src")).alias("n"), F.col("value"))).alias("top"),
+        F.array_distinct(F.flatten(F.collect_list("src"))).alias("src"),
+        F.array_distinct(F.flatten(F.collect_list("schemata"))).alias("schemata"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
-    ent = (
-        head.join(prop_map, "key", "left")
-        .join(caption, "key", "left")
-        .select(
-            F.col("key").alias("id"),
-            lattice.common_schema(F.col("schemata")).alias("schema"),
-            F.coalesce("name_caption", "least_value").alias("caption"),
-            F.coalesce("properties", F.create_map().cast("map<string,array<string>>")).alias("properties"),
-            "datasets",
-            F.array_sort(F.array_remove("ents", F.col("key"))).alias("referents"),
-            "first_seen",
-            "last_seen",
-            "schemata",
-        )
+    # Stage 3, per key: one small row per property.
+    not_id = F.col("prop") != "id"
+    ent = props.groupBy("key").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.when(not_id, F.struct("prop", "values"))))).alias("properties"),
+        F.max(F.when(F.col("prop") == "name", F.col("top"))).alias("name_caption"),
+        F.min(F.when(not_id, F.array_min("values"))).alias("least_value"),
+        F.array_distinct(F.flatten(F.collect_list("src"))).alias("src"),
+        F.array_distinct(F.flatten(F.collect_list("schemata"))).alias("schemata"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ).select(
+        F.col("key").alias("id"),
+        lattice.common_schema(F.col("schemata")).alias("schema"),
+        F.coalesce("name_caption", "least_value").alias("caption"),
+        "properties",
+        F.array_sort(F.array_distinct(F.transform("src", lambda s: s["dataset"]))).alias("datasets"),
+        F.array_sort(F.array_remove(F.array_distinct(F.transform("src", lambda s: s["entity_id"])), F.col("key"))).alias(
+            "referents"
+        ),
+        "first_seen",
+        "last_seen",
+        "schemata",
     )
     issues = issues_frame(
         ent.where(F.col("schema").isNull()),

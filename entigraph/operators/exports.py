@@ -68,9 +68,7 @@ def export_simple_targets(ent: DataFrame, rel: DataFrame, targets: DataFrame) ->
         sorted_set(F.when(F.col("prop") == "entity", F.col("value"))).alias("targets"),
         *[sorted_set(F.when(F.col("prop") == p, F.col("value"))).alias(p) for p in ("program", "reason", "status", "startDate", "endDate", "programId")],
     )
-    desc = F.concat_ws(
-        " - ", *[F.array_join(F.col(p), ", ") for p in ("program", "reason", "status", "startDate", "endDate")]
-    )
+    desc = F.array_join(F.concat(*[F.col(p) for p in ("program", "reason", "status", "startDate", "endDate")]), " - ")
     per_target = (
         sanc.select(F.explode("targets").alias("tkey"), desc.alias("desc"), "programId")
         .groupBy("tkey")
@@ -129,18 +127,19 @@ def export_names(rel: DataFrame) -> DataFrame:
     return n.groupBy(F.lower("name").alias("lname")).agg(F.min("name").alias("name")).select("name")
 
 
-def export_statements(written: DataFrame, conflicts: DataFrame, names: DataFrame, dates: DataFrame) -> DataFrame:
+def export_statements(written: DataFrame, entities: DataFrame, names: DataFrame, dates: DataFrame) -> DataFrame:
     """Statements that survive consolidation, with canonical IDs.
 
-    ``conflicts`` holds canonical IDs with a schema conflict; ``names`` and ``dates``
-    the kept (entity_id, name) and (entity_id, prop, value) rows.
+    ``entities`` holds the canonical IDs of entities that assemble without a schema
+    conflict; ``names`` and ``dates`` the kept (entity_id, name) and
+    (entity_id, prop, value) rows.
     """
-    w = written.join(conflicts.select(F.col("entity_id").alias("canonical_id")), "canonical_id", "left_anti")
-    kept_names = names.select(F.col("entity_id").alias("canonical_id"), F.col("name").alias("value"), F.lit(True).alias("_n"))
+    w = written.join(entities.select(F.col("entity_id").alias("canonical_id")), "canonical_id", "left_semi")
+    kept_names = names.select(F.col("entity_id").alias("canonical_id"), F.col("name").alias("value"), F.lit(True).alias("_n")).distinct()
     kept_dates = dates.select(F.col("entity_id").alias("canonical_id"), "prop", "value", F.lit(True).alias("_d"))
     w = w.join(kept_names, ["canonical_id", "value"], "left").join(kept_dates, ["canonical_id", "prop", "value"], "left")
     keep = (
-        F.when(F.col("prop") == "name", F.col("_n").isNotNull())
+        F.when(F.col("prop_type") == "name", F.col("_n").isNotNull())
         .when(F.col("prop_type") == "date", F.col("_d").isNotNull())
         .otherwise(F.lit(True))
     )

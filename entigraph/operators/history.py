@@ -254,10 +254,9 @@ def fold_snapshots(records: DataFrame) -> DataFrame:
     succ = links.where(F.col("kind") == "directorship").select(
         "company_id", F.col("snapshot_date").alias("next_dump"), "role", F.col("start_date").alias("succ_start")
     )
-    x = x.join(succ, ["company_id", "next_dump", "role"], "left").where(
-        F.col("succ_start").isNull() | (F.col("succ_start") > F.col("last_seen"))
-    )
-    x = x.groupBy(*[c for c in x.columns if c != "succ_start"]).agg(F.min("succ_start").alias("succ_start"))
+    x = x.join(succ, ["company_id", "next_dump", "role"], "left")
+    later = F.when(F.col("succ_start") > F.col("last_seen"), F.col("succ_start"))
+    x = x.groupBy(*[c for c in x.columns if c != "succ_start"]).agg(F.min(later).alias("succ_start"))
     end = F.when(F.col("last_seen") == F.col("latest_dump"), F.col("end_date")).otherwise(
         F.coalesce(
             F.col("end_date"),

@@ -43,8 +43,8 @@ def build_release(spark: SparkSession, written: DataFrame, folder: str) -> DataF
         os.path.join(folder, "targets.simple.csv")
     )
     export_names(rel).write.mode("overwrite").text(os.path.join(folder, "names.txt"))
-    conflicts = promote_schema(rel).rows.where("conflict").select("entity_id")
-    export_statements(written, conflicts, consolidate_names(rel), consolidate_dates(rel)).write.mode("overwrite").option(
+    kept = promote_schema(rel).rows.where(~F.col("conflict")).select("entity_id")
+    export_statements(written, kept, consolidate_names(rel), consolidate_dates(rel)).write.mode("overwrite").option(
         "header", True
     ).csv(os.path.join(folder, "statements.csv"))
     search_rows(rel).write.mode("overwrite").parquet(os.path.join(folder, "search.parquet"))

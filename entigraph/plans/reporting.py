@@ -124,10 +124,10 @@ def export_statements(spark: SparkSession, root: str) -> DataFrame:
     rel = stmts.latest(t.statements, None)
     written = write_statements(rel, resolve_clusters(t.judgements))
     as_rel = written.where(~F.col("external"))
-    conflicts = entities.promote_schema(as_rel).rows.where("conflict").select("entity_id")
+    kept = entities.promote_schema(as_rel).rows.where(~F.col("conflict")).select("entity_id")
     names = entities.consolidate_names(as_rel)
     dates = entities.consolidate_dates(as_rel)
-    return exports.export_statements(written, conflicts, names, dates)
+    return exports.export_statements(written, kept, names, dates)
 
 
 def export_securities(spark: SparkSession, root: str) -> DataFrame:
