@@ -29,13 +29,17 @@ def most_sanctioned(rel: DataFrame) -> DataFrame:
     countries.
     """
     st = with_key(rel)
-    people = st.where(F.col("schema") == "Person").select("key").distinct()
-    person_rows = st.join(people, "key", "left_semi")
-    aliases = (
-        person_rows.select("key", F.col("entity_id").alias("ref"))
-        .unionByName(people.select("key", F.col("key").alias("ref")))
-        .distinct()
+    people = (
+        st.groupBy("key")
+        .agg(
+            F.max(F.col("schema") == "Person").alias("person"),
+            F.collect_set("entity_id").alias("ids"),
+            sorted_set(F.when(F.col("prop") == "name", F.col("value"))).alias("names"),
+            sorted_set(F.when(F.col("prop").isin("nationality", "country"), F.col("value"))).alias("countries"),
+        )
+        .where("person")
     )
+    aliases = people.select("key", F.explode(F.array_union("ids", F.array("key"))).alias("ref"))
     refs = (
         st.where((F.col("schema") == "Sanction") & (F.col("prop") == "entity"))
         .select(F.col("key").alias("sanction"), F.col("value").alias("ref"))
@@ -46,10 +50,7 @@ def most_sanctioned(rel: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.count_distinct("sanction").alias("sanctions"))
     )
-    details = person_rows.groupBy("key").agg(
-        sorted_set(F.when(F.col("prop") == "name", F.col("value"))).alias("names"),
-        sorted_set(F.when(F.col("prop").isin("nationality", "country"), F.col("value"))).alias("countries"),
-    )
+    details = people.select("key", "names", "countries")
     ranked = dense_rank_desc(counts, "sanctions")
     return ranked.join(details, "key").select(
         F.col("key").alias("entity_id"),
