@@ -415,25 +415,58 @@ def audit_columns(rows: DataFrame) -> DataFrame:
     return long.where(F.col("rows") > 0).select("dataset", "column", F.col("rows").cast("bigint"))
 
 
-def group_record_blocks(rows: DataFrame) -> DataFrame:
+def group_record_blocks(rows: DataFrame, chunk_lines: int = 65536) -> DataFrame:
     """Records from runs of consecutive lines sharing a reference number.
 
     A reference number reused later in the file starts a new record suffixed '-n'.
     Rows: line_id, source_file, record_key, block_line.
+
+    A file is cut into chunks of ``chunk_lines`` line numbers, so one huge file is
+    spread over many tasks.  Breaks between runs are found inside each chunk; the
+    first line of a chunk is compared with the last line of the file's previous
+    chunk through a per-chunk summary (one small row per chunk), which also carries
+    the running line and block counts that turn chunk-local positions into
+    positions in the file.
     """
-    w = Window.partitionBy("source_file").orderBy("line_no", "line_id")
-    marked = rows.select("line_id", "source_file", "line_no", "ref_no").withColumn(
-        "_new", F.when(F.lag("ref_no").over(w).eqNullSafe(F.col("ref_no")), 0).otherwise(1)
+    base = rows.select("line_id", "source_file", "line_no", "ref_no").withColumn(
+        "_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines))
+    )
+    in_chunk = Window.partitionBy("source_file", "_chunk").orderBy("line_no", "line_id")
+    lines = base.withColumn("_prev", F.lag("ref_no").over(in_chunk)).withColumn("_rn", F.row_number().over(in_chunk))
+    chunks = lines.groupBy("source_file", "_chunk").agg(
+        F.count("*").alias("_n"),
+        F.max_by("ref_no", F.struct("line_no", "line_id")).alias("_last"),
+        F.count_if((F.col("_rn") > 1) & ~F.col("_prev").eqNullSafe(F.col("ref_no"))).alias("_inner_breaks"),
+    )
+    across = Window.partitionBy("source_file").orderBy("_chunk")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(
+        "source_file",
+        "_chunk",
+        F.lag("_last").over(across).alias("_chunk_prev"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines_before"),
     )
-    marked = marked.withColumn("_block", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    blocks = marked.groupBy("source_file", "ref_no", "_block").agg(F.min("line_no").alias("_start"))
+    lines = lines.join(chunks, ["source_file", "_chunk"])
+    prev = F.when(F.col("_rn") == 1, F.col("_chunk_prev")).otherwise(F.col("_prev"))
+    first_of_file = (F.col("_rn") == 1) & (F.col("_lines_before") == 0)
+    lines = lines.withColumn("_new", (first_of_file | ~prev.eqNullSafe(F.col("ref_no"))).cast("int"))
+    lines = lines.withColumn("_idx", F.col("_lines_before") + F.col("_rn"))
+    starts = lines.groupBy("source_file", "_chunk").agg(F.sum("_new").alias("_k"))
+    starts = starts.select(
+        "source_file", "_chunk", F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_blocks_before")
+    )
+    lines = lines.join(starts, ["source_file", "_chunk"]).withColumn(
+        "_block", F.col("_blocks_before") + F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    blocks = lines.where(F.col("_new") == 1).select("source_file", "ref_no", "_block", F.col("_idx").alias("_start"))
     blocks = blocks.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("source_file", "ref_no").orderBy("_block"))
+        "_nth", F.row_number().over(Window.partitionBy("source_file", "ref_no").orderBy("_block"))
+    ).drop("ref_no")
+    out = lines.join(blocks, ["source_file", "_block"])
+    key = F.when(F.col("_nth") == 1, F.col("ref_no")).otherwise(F.concat_ws("-", F.col("ref_no"), F.col("_nth").cast("string")))
+    return out.select(
+        "line_id", "source_file", key.alias("record_key"), (F.col("_idx") - F.col("_start") + 1).cast("int").alias("block_line")
     )
-    out = marked.join(blocks, ["source_file", "ref_no", "_block"])
-    key = F.when(F.col("_n") == 1, F.col("ref_no")).otherwise(F.concat_ws("-", F.col("ref_no"), F.col("_n").cast("string")))
-    pos = F.row_number().over(Window.partitionBy("source_file", "_block").orderBy("line_no", "line_id"))
-    return out.select("line_id", "source_file", key.alias("record_key"), pos.cast("int").alias("block_line"))
 
 
 # Reference SQL (DuckDB dialect) for collapse_date_ranges.

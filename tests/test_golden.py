@@ -246,3 +246,17 @@ def test_collapse_date_ranges(spark):
     )
     got = {r["term_id"]: r["value"] for r in cleaning.collapse_date_ranges(df).collect()}
     assert got == {1: "2020", 2: "2020-02", 3: "2020-05-05", 4: None}
+
+
+@pytest.mark.parametrize("chunk", [2, 3, 65536])
+def test_record_blocks_across_chunks(spark, chunk):
+    refs = ["A", "A", "B", "A", "A", "C", "C"]
+    rows = list_rows(spark, [{"ref_no": r, "source_file": "f1"} for r in refs] + [{"ref_no": "A", "source_file": "f2"}])
+    got = sorted(
+        (r["line_id"], r["source_file"], r["record_key"], r["block_line"])
+        for r in cleaning.group_record_blocks(rows, chunk).collect()
+    )
+    assert got == [
+        (1, "f1", "A", 1), (2, "f1", "A", 2), (3, "f1", "B", 1), (4, "f1", "A-2", 1),
+        (5, "f1", "A-2", 2), (6, "f1", "C", 1), (7, "f1", "C", 2), (8, "f2", "A", 1),
+    ]
