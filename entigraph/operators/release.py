@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..runtime import cut_lineage
 from .entities import assemble_entities, consolidate_dates, consolidate_names, promote_schema, select_targets
 from .exports import export_entities, export_names, export_simple_targets, export_statements, search_rows
 from .quality import check_assertions, dangling_references, dataset_statistics, default_assertions
@@ -34,10 +35,12 @@ def build_release(spark: SparkSession, written: DataFrame, folder: str) -> DataF
     Exports: entities JSON lines, simple targets CSV, names, statements CSV, search
     table, statistics, validation issues.  Returns the manifest, written last.
     """
+    # The canonical statements and the entities feed every export: materialise each once.
+    written = cut_lineage(written)
     rel = written.where(~F.col("external"))
     ent = assemble_entities(rel)
-    targets = select_targets(rel)
-    ents = ent.rows
+    targets = cut_lineage(select_targets(rel))
+    ents = cut_lineage(ent.rows)
     export_entities(ents, targets).select("line").write.mode("overwrite").text(os.path.join(folder, "entities.ftm.json"))
     export_simple_targets(ents, rel, targets).write.mode("overwrite").option("header", True).option("quoteAll", True).csv(
         os.path.join(folder, "targets.simple.csv")
