@@ -482,3 +482,56 @@ SELECT term_id,
 FROM office_terms
 WHERE regexp_full_match(start_date, '\\d{4}-\\d{2}-\\d{2}') AND regexp_full_match(end_date, '\\d{4}-\\d{2}-\\d{2}')
 """
+
+# Reference SQL (DuckDB dialect) for group_record_blocks.
+GROUP_RECORD_BLOCKS_SQL = """
+WITH l AS (
+    SELECT line_id, source_file, line_no, ref_no,
+           CASE WHEN lag(ref_no) OVER w IS NOT DISTINCT FROM ref_no THEN 0 ELSE 1 END AS new
+    FROM list_rows WINDOW w AS (PARTITION BY source_file ORDER BY line_no, line_id)
+),
+b AS (
+    SELECT *, sum(new) OVER (PARTITION BY source_file ORDER BY line_no, line_id ROWS UNBOUNDED PRECEDING) AS block FROM l
+),
+k AS (
+    SELECT source_file, block, row_number() OVER (PARTITION BY source_file, ref_no ORDER BY block) AS nth
+    FROM b WHERE new = 1
+)
+SELECT b.line_id, b.source_file,
+       CASE WHEN k.nth = 1 THEN b.ref_no ELSE b.ref_no || '-' || k.nth END AS record_key,
+       CAST(row_number() OVER (PARTITION BY b.source_file, b.block ORDER BY b.line_no, b.line_id) AS INTEGER) AS block_line
+FROM b JOIN k USING (source_file, block)
+"""
+
+# Reference SQL (DuckDB dialect) for assign_ids.
+ASSIGN_IDS_SQL = """
+SELECT l.line_id,
+       CASE WHEN trim(l.id) <> '' THEN d.prefix || '-' || sha1(l.dataset || trim(l.id))
+            WHEN trim(l.name) <> '' OR trim(l.dob) <> '' THEN d.prefix || '-' || sha1(l.dataset || trim(l.name) || trim(l.dob))
+       END AS entity_id
+FROM list_rows l LEFT JOIN datasets d ON d.name = l.dataset
+"""
+
+# Reference SQL (DuckDB dialect) for split_values.
+SPLIT_VALUES_SQL = """
+WITH c AS (
+    SELECT line_id, 'alias' AS "column", alias AS cell FROM list_rows
+    UNION ALL SELECT line_id, 'topics', topics FROM list_rows
+    UNION ALL SELECT line_id, 'program_ids', program_ids FROM list_rows
+),
+p AS (SELECT line_id, "column", list_filter(list_transform(string_split(cell, ';'), lambda x: trim(x)), lambda x: x <> '') AS parts FROM c)
+SELECT line_id, "column", CAST(generate_subscripts(parts, 1) AS INTEGER) AS pos, unnest(parts) AS value FROM p
+"""
+
+# Reference SQL (DuckDB dialect) for audit_columns.
+AUDIT_COLUMNS_SQL = """
+SELECT dataset, col AS "column", count(*) AS rows
+FROM (
+    SELECT dataset,
+           unnest(['rel_type', 'rel_other', 'rel_summary', 'rel_start', 'rel_end', 'listed_on']) AS col,
+           unnest([rel_type, rel_other, rel_summary, rel_start, rel_end, listed_on]) AS v
+    FROM list_rows
+)
+WHERE trim(v) <> ''
+GROUP BY ALL
+"""

@@ -255,3 +255,23 @@ HAVING bool_or(schema IN ('LegalEntity', 'Person', 'Organization', 'Company'))
    AND bool_or(prop = 'topics' AND value IN ('sanction', 'sanction.linked', 'debarment', 'export.control', 'crime',
        'crime.fin', 'poi', 'role.pep', 'role.rca', 'corp.disqual', 'role.oligarch'))
 """
+
+# Reference SQL (DuckDB dialect) for consolidate_names.
+CONSOLIDATE_NAMES_SQL = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+names AS (SELECT DISTINCT key, value AS name FROM rel WHERE prop = 'name'),
+weak AS (SELECT DISTINCT key, lower(value) AS lname FROM rel WHERE prop = 'weakAlias'),
+f AS (
+    SELECT n.key, n.name,
+           (w.lname IS NOT NULL AND (length(n.name) < 15 OR len(string_split_regex(trim(n.name), '\\s+')) <= 1)) AS weak
+    FROM names n LEFT JOIN weak w ON w.key = n.key AND w.lname = lower(n.name)
+),
+g AS (SELECT key, bool_and(weak) AS all_weak FROM f GROUP BY key),
+k AS (SELECT f.* FROM f JOIN g USING (key) WHERE NOT f.weak OR g.all_weak)
+SELECT key AS entity_id,
+       arg_min(name, (CASE WHEN name <> upper(name) AND name <> lower(name) THEN 0 ELSE 1 END, name)) AS name
+FROM k GROUP BY key, lower(name)
+"""

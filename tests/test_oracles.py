@@ -19,6 +19,13 @@ CASES = [
     (jobs.pending_reviews, history.PENDING_REVIEWS_SQL),
     (jobs.prune_judgements, resolution.PRUNE_JUDGEMENTS_SQL),
     (jobs.collapse_date_ranges, cleaning.COLLAPSE_DATE_RANGES_SQL),
+    (jobs.group_record_blocks, cleaning.GROUP_RECORD_BLOCKS_SQL),
+    (jobs.assign_ids, cleaning.ASSIGN_IDS_SQL),
+    (jobs.split_values, cleaning.SPLIT_VALUES_SQL),
+    (jobs.audit_columns, cleaning.AUDIT_COLUMNS_SQL),
+    (jobs.active_sanctions, domain.ACTIVE_SANCTIONS_SQL),
+    (reporting.issue_summary, quality.ISSUE_SUMMARY_SQL),
+    (jobs.consolidate_names, entities.CONSOLIDATE_NAMES_SQL),
 ]
 
 
