@@ -361,3 +361,27 @@ WITH n AS (
 )
 SELECT min(name) AS name FROM n WHERE length(name) > 3 GROUP BY lower(name)
 """
+
+# Reference SQL (DuckDB dialect) for load_search_index (the search table with nothing to upsert into).
+LOAD_SEARCH_INDEX_SQL = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+)
+SELECT key AS entity_id, max(schema) AS schema,
+       array_to_string(list_sort(list_distinct(list(dataset))), ', ') AS dataset,
+       max(value) FILTER (WHERE prop = 'name') AS name,
+       array_to_string(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'alias'))), '; ') AS alias,
+       max(value) FILTER (WHERE prop = 'firstName') AS first_name,
+       max(value) FILTER (WHERE prop = 'lastName') AS last_name,
+       max(value) FILTER (WHERE prop = 'birthDate') AS birth_date,
+       max(value) FILTER (WHERE prop = 'country') AS country,
+       max(value) FILTER (WHERE prop = 'nationality') AS nationality,
+       max(value) FILTER (WHERE prop = 'gender') AS gender,
+       array_to_string(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'address'))), '; ') AS address,
+       max(value) FILTER (WHERE prop = 'passportNumber') AS passport_number,
+       max(value) FILTER (WHERE prop = 'idNumber') AS id_number,
+       max(value) FILTER (WHERE prop = 'sourceUrl') AS source_url,
+       coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'topics'))), []) AS topics
+FROM rel GROUP BY key
+"""

@@ -364,3 +364,49 @@ SELECT dataset, count(*) AS pending, min(modified_at) AS oldest FROM reviews
 WHERE deleted_at IS NULL AND NOT accepted AND last_seen_version = (SELECT max(last_seen_version) FROM reviews)
 GROUP BY dataset
 """
+
+# Reference SQL (DuckDB dialect) for carry_first_seen at the run time 2025-05-26 06:00 UTC.
+CARRY_FIRST_SEEN_SQL = """
+WITH vs AS (SELECT DISTINCT version FROM statements),
+cv AS (SELECT max(version) AS v FROM vs),
+pv AS (SELECT max(version) AS v FROM vs WHERE version < (SELECT v FROM cv)),
+ids AS (SELECT DISTINCT id FROM statements WHERE version = (SELECT v FROM cv)),
+p AS (SELECT id, min(first_seen) AS fs FROM statements WHERE version = (SELECT v FROM pv) AND NOT external GROUP BY id)
+SELECT ids.id, coalesce(p.fs, TIMESTAMPTZ '2025-05-26 06:00:00+00') AS first_seen,
+       TIMESTAMPTZ '2025-05-26 06:00:00+00' AS last_seen, p.fs IS NOT NULL AS carried
+FROM ids LEFT JOIN p USING (id)
+"""
+
+# Reference SQL (DuckDB dialect) for dedupe_snapshot.
+DEDUPE_SNAPSHOT_SQL = """
+SELECT id, snapshot_date, incorporation_date, name, owners, directors FROM (
+    SELECT id, snapshot_date, legal_entity.incorporation_date AS incorporation_date, legal_entity.name AS name,
+           CAST(coalesce(len(ownerships), 0) AS INTEGER) AS owners,
+           CAST(coalesce(len(directorships), 0) AS INTEGER) AS directors,
+           row_number() OVER (PARTITION BY id, snapshot_date
+                              ORDER BY legal_entity.incorporation_date NULLS LAST, legal_entity.name NULLS LAST) AS rn
+    FROM registry_records
+) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB dialect) for publish_delta.
+PUBLISH_DELTA_SQL = """
+WITH vs AS (SELECT DISTINCT version FROM statements),
+cv AS (SELECT max(version) AS v FROM vs),
+pv AS (SELECT max(version) AS v FROM vs WHERE version < (SELECT v FROM cv)),
+cur AS (
+    SELECT coalesce(canonical_id, entity_id) AS key, list_sort(list_distinct(list(schema))) AS schemata,
+           coalesce(list_sort(list_distinct(list(prop || ':' || value) FILTER (WHERE prop <> 'id'))), []) AS props
+    FROM statements WHERE version = (SELECT v FROM cv) AND NOT external GROUP BY 1
+),
+prev AS (
+    SELECT coalesce(canonical_id, entity_id) AS key, list_sort(list_distinct(list(schema))) AS schemata,
+           coalesce(list_sort(list_distinct(list(prop || ':' || value) FILTER (WHERE prop <> 'id'))), []) AS props
+    FROM statements WHERE version = (SELECT v FROM pv) AND NOT external GROUP BY 1
+)
+SELECT coalesce(c.key, p.key) AS entity_id,
+       CASE WHEN p.key IS NULL THEN 'ADD' WHEN c.key IS NULL THEN 'DEL' ELSE 'MOD' END AS op,
+       c.schemata, c.props
+FROM cur c FULL OUTER JOIN prev p ON c.key = p.key
+WHERE p.key IS NULL OR c.key IS NULL OR c.schemata <> p.schemata OR c.props <> p.props
+"""

@@ -415,3 +415,14 @@ def read_dated_dumps(files: DataFrame) -> DataFrame:
     return dated.join(latest, "dataset", "left").select(
         "file_id", "dataset", "dump_date", F.coalesce(F.col("dump_date") == F.col("latest"), F.lit(False)).alias("is_latest")
     )
+
+# Reference SQL (DuckDB dialect) for read_dated_dumps.
+READ_DATED_DUMPS_SQL = """
+WITH d AS (
+    SELECT file_id, dataset,
+           TRY_CAST(nullif(regexp_extract(path, '(^|/)(\\d{4}-\\d{2}-\\d{2})(/|$)', 2), '') AS DATE) AS dump_date
+    FROM landed_files
+)
+SELECT file_id, dataset, dump_date, coalesce(dump_date = max(dump_date) OVER (PARTITION BY dataset), false) AS is_latest
+FROM d
+"""

@@ -2,9 +2,9 @@
 
 import pytest
 
-from entigraph.operators import cleaning, domain, entities, exports, history, quality, reports, resolution
+from entigraph.operators import cleaning, domain, entities, exports, history, quality, reports, resolution, search
 from entigraph.plans import jobs, reporting
-from entigraph.sources import statements
+from entigraph.sources import landed, statements
 
 from .helpers import duck, rows_of_spark, rows_of_sql
 
@@ -26,6 +26,16 @@ CASES = [
     (jobs.active_sanctions, domain.ACTIVE_SANCTIONS_SQL),
     (reporting.issue_summary, quality.ISSUE_SUMMARY_SQL),
     (jobs.consolidate_names, entities.CONSOLIDATE_NAMES_SQL),
+    (jobs.carry_first_seen, history.CARRY_FIRST_SEEN_SQL),
+    (jobs.dedupe_snapshot, history.DEDUPE_SNAPSHOT_SQL),
+    (jobs.publish_delta, history.PUBLISH_DELTA_SQL),
+    (jobs.read_dated_dumps, landed.READ_DATED_DUMPS_SQL),
+    (reporting.source_conflicts, search.SOURCE_CONFLICTS_SQL),
+    (reporting.issuer_isins, search.ISSUER_ISINS_SQL),
+    (reporting.new_listings, search.NEW_LISTINGS_SQL),
+    (reporting.load_search_index, exports.LOAD_SEARCH_INDEX_SQL),
+    (reporting.audit_entities, quality.AUDIT_ENTITIES_SQL),
+    (jobs.occupancy_status, domain.OCCUPANCY_STATUS_SQL),
 ]
 
 
