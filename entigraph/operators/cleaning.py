@@ -535,3 +535,23 @@ FROM (
 WHERE trim(v) <> ''
 GROUP BY ALL
 """
+
+# Reference SQL (DuckDB dialect) for build_addresses.
+BUILD_ADDRESSES_SQL = """
+WITH t AS (
+    SELECT line_id, trim(street) AS street, trim(postal_code) AS pc, trim(city) AS city, trim(country) AS country
+    FROM list_rows
+),
+p AS (
+    SELECT line_id, street, CASE WHEN lower(pc) LIKE 'po box%' THEN pc END AS po_box,
+           CASE WHEN lower(pc) LIKE 'po box%' THEN '' ELSE pc END AS pc, city, country
+    FROM t
+),
+f AS (
+    SELECT line_id, po_box, CASE WHEN length(country) = 2 THEN lower(country) END AS country,
+           concat_ws(', ', nullif(street, ''), nullif(po_box, ''), nullif(concat_ws(' ', nullif(pc, ''), nullif(city, '')), '')) AS "full"
+    FROM p
+)
+SELECT line_id, 'addr-' || sha1(coalesce(country, '') || lower("full")) AS address_id, "full", po_box, country
+FROM f WHERE "full" <> ''
+"""

@@ -36,6 +36,13 @@ CASES = [
     (reporting.load_search_index, exports.LOAD_SEARCH_INDEX_SQL),
     (reporting.audit_entities, quality.AUDIT_ENTITIES_SQL),
     (jobs.occupancy_status, domain.OCCUPANCY_STATUS_SQL),
+    (reporting.search_index, search.SEARCH_SQL),
+    (reporting.advanced_search, search.ADVANCED_SEARCH_SQL),
+    (reporting.source_counts, search.SOURCE_COUNTS_SQL),
+    (reporting.facet_values, search.FACET_VALUES_SQL),
+    (reporting.dataset_statistics, quality.DATASET_STATISTICS_SQL),
+    (reporting.suggest_assertions, quality.SUGGEST_ASSERTIONS_SQL),
+    (jobs.build_addresses, cleaning.BUILD_ADDRESSES_SQL),
 ]
 
 
