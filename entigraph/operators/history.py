@@ -6,7 +6,7 @@ full outer join shuffles one digest per entity instead of its whole content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import sorted_set
@@ -344,11 +344,30 @@ def detect_drift(files: DataFrame) -> DataFrame:
     return drift_from_digests(file_digests(files))
 
 
+def with_previous(df: DataFrame, group: str, chunk: Column, order: list[str], carry: list[str]) -> DataFrame:
+    """Add ``p``: a struct of the ``carry`` columns of the previous row of the same group.
+
+    Rows are ordered by ``order`` inside chunks of the group (``chunk`` must grow with
+    the order), so a group with a huge number of rows is spread over many window
+    partitions; the first row of a chunk takes the last row of the group's previous
+    chunk from a per-chunk summary (one small row per chunk).
+    """
+    d = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(group, "_chunk").orderBy(*order)
+    d = d.withColumn("_rn", F.row_number().over(w)).withColumn("_lag", F.lag(F.struct(*carry)).over(w))
+    last = d.groupBy(group, "_chunk").agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+    last = last.select(group, "_chunk", F.lag("_last").over(Window.partitionBy(group).orderBy("_chunk")).alias("_before"))
+    d = d.join(last, [group, "_chunk"])
+    return d.withColumn("p", F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_lag"))).drop(
+        "_chunk", "_rn", "_lag", "_before"
+    )
+
+
 def drift_from_digests(d: DataFrame) -> DataFrame:
-    """detect_drift over precomputed file digests."""
-    w = Window.partitionBy("path").orderBy("fetched_at", "file_id")
-    prev = F.lag(F.struct("file_id", "bytes_sha1", "text_sha1", "fetched_at")).over(w)
-    x = d.withColumn("p", prev).where(F.col("p").isNotNull() & (F.col("p.fetched_at") < F.col("fetched_at")))
+    """detect_drift over precomputed file digests (fetches of one path chunked by day)."""
+    day = F.floor(F.unix_seconds("fetched_at") / F.lit(86400))
+    x = with_previous(d, "path", day, ["fetched_at", "file_id"], ["file_id", "bytes_sha1", "text_sha1", "fetched_at"])
+    x = x.where(F.col("p").isNotNull() & (F.col("p.fetched_at") < F.col("fetched_at")))
     return x.select(
         "file_id",
         F.col("p.file_id").alias("previous_file_id"),
