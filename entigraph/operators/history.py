@@ -81,19 +81,55 @@ def entity_content(rel: DataFrame, exclude_props=()) -> DataFrame:
     return agg.withColumn("digest", digest)
 
 
+def empty_digest() -> Column:
+    """Digest of an entity with no content items."""
+    return F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("decimal(38,0)").alias("h"))
+
+
+def entity_digest(rel: DataFrame, exclude_props=(), with_schema: bool = True) -> DataFrame:
+    """(key, digest) per entity: count and sum of 64-bit hashes of its distinct content items.
+
+    Items are 'schema' markers (optional) and 'prop:value' strings (prop 'id' and
+    ``exclude_props`` left out).  The digest does not depend on order and is built by
+    partial aggregation, so no entity's content is ever gathered into one array.
+    """
+    st = with_key(rel)
+    keep = (F.col("prop") != "id") & ~F.col("prop").isin(*exclude_props) if exclude_props else F.col("prop") != "id"
+    prop_item = F.when(keep, F.concat(F.lit("p\u0001"), F.concat_ws(":", F.col("prop"), F.col("value"))))
+    parts = [prop_item]
+    if with_schema:
+        parts.append(F.concat(F.lit("s\u0001"), F.col("schema")))
+    items = st.select("key", F.explode(F.array(*parts)).alias("item")).where(F.col("item").isNotNull()).distinct()
+    return items.groupBy("key").agg(
+        F.struct(F.count("*").alias("n"), F.sum(F.xxhash64("item").cast("decimal(38,0)")).alias("h")).alias("digest")
+    )
+
+
+def entity_keys(rel: DataFrame) -> DataFrame:
+    return with_key(rel).select("key").distinct()
+
+
 def publish_delta(current: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """ADD, MOD and DEL records between two releases.  Rows: entity_id, op, schemata, props."""
-    cur = entity_content(current)
+    """ADD, MOD and DEL records between two releases.  Rows: entity_id, op, schemata, props.
+
+    Releases are compared by content digests; the content arrays are built only for
+    the entities that are added or modified.
+    """
     if previous is None:
+        cur = entity_content(current)
         return cur.select(F.col("key").alias("entity_id"), F.lit("ADD").alias("op"), "schemata", "props")
-    prev = entity_content(previous).select("key", F.col("digest").alias("prev_digest"))
+    cur = entity_digest(current)
+    prev = entity_digest(previous).withColumnRenamed("digest", "prev_digest")
     j = cur.join(prev, "key", "full")
     op = (
         F.when(F.col("prev_digest").isNull(), F.lit("ADD"))
         .when(F.col("digest").isNull(), F.lit("DEL"))
         .when(F.col("digest") != F.col("prev_digest"), F.lit("MOD"))
     )
-    return j.select(F.col("key").alias("entity_id"), op.alias("op"), "schemata", "props").where(F.col("op").isNotNull())
+    changes = j.select("key", op.alias("op")).where(F.col("op").isNotNull())
+    shown = changes.where(F.col("op") != "DEL").select("key")
+    content = entity_content(with_key(current).join(shown, "key", "left_semi").drop("key")).select("key", "schemata", "props")
+    return changes.join(content, "key", "left").select(F.col("key").alias("entity_id"), "op", "schemata", "props")
 
 
 def merge_aware_delta(current: DataFrame, previous: DataFrame) -> DataFrame:
@@ -102,8 +138,8 @@ def merge_aware_delta(current: DataFrame, previous: DataFrame) -> DataFrame:
     A previous-only ID that is now a referent of a current entity is merged away: it
     gives no row, and its survivor is MOD with the merged IDs.  Rows: entity_id, op, merged.
     """
-    cur = entity_content(current, VOLATILE_PROPS).select("key", "digest")
-    prev = entity_content(previous, VOLATILE_PROPS).select("key", F.col("digest").alias("prev_digest"))
+    cur = entity_digest(current, VOLATILE_PROPS)
+    prev = entity_digest(previous, VOLATILE_PROPS).withColumnRenamed("digest", "prev_digest")
     j = cur.join(prev, "key", "full")
     refs = with_key(current).select(F.col("key").alias("survivor"), F.col("entity_id").alias("key")).distinct()
     prev_only = j.where(F.col("digest").isNull()).select("key")
@@ -138,9 +174,11 @@ def target_delta(current: DataFrame, previous: DataFrame) -> DataFrame:
         .join(keys, "pid", "left")
         .select("pid", F.coalesce("via_ref", "via_key", "pid").alias("key"))
     )
-    content_cur = entity_content(current).select("key", F.sha1(F.to_json("props").cast("binary")).alias("c_cur"))
-    content_prev = entity_content(previous).select(
-        F.col("key").alias("pid"), F.sha1(F.to_json("props").cast("binary")).alias("c_prev")
+    content_cur = entity_keys(current).join(entity_digest(current, with_schema=False), "key", "left").select(
+        "key", F.coalesce("digest", empty_digest()).alias("c_cur")
+    )
+    content_prev = entity_keys(previous).join(entity_digest(previous, with_schema=False), "key", "left").select(
+        F.col("key").alias("pid"), F.coalesce("digest", empty_digest()).alias("c_prev")
     )
     grouped = (
         rekeyed.join(content_prev, "pid", "left")
@@ -166,8 +204,8 @@ def diff_runs(a: DataFrame, b: DataFrame, with_external: bool) -> DataFrame:
     """
     if not with_external:
         a, b = a.where(~F.col("external")), b.where(~F.col("external"))
-    ca = entity_content(a).select("key", "digest").withColumn("in_a", F.lit(True))
-    cb = entity_content(b).select("key", "digest").withColumn("in_b", F.lit(True))
+    ca = entity_digest(a).withColumn("in_a", F.lit(True))
+    cb = entity_digest(b).withColumn("in_b", F.lit(True))
     j = ca.join(cb, ["key", "digest"], "full")
     side = F.when(F.col("in_b").isNull(), F.lit("a_only")).when(F.col("in_a").isNull(), F.lit("b_only"))
     return (
