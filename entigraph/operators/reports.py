@@ -83,3 +83,64 @@ SELECT c.key AS entity_id, c.sanctions, CAST(dense_rank() OVER (ORDER BY c.sanct
        d.names, d.countries
 FROM counts c JOIN details d USING (key)
 """
+
+
+def sanctions_by_program(rel: DataFrame, programs: DataFrame) -> DataFrame:
+    """Sanctions per programme key with the parties they target and the lists citing them.
+
+    Rows: program_id, title, url, sanctions, targets, datasets (unknown keys keep a
+    null title and url).
+    """
+    st = with_key(rel).where(F.col("schema") == "Sanction")
+    per = st.select(
+        "key",
+        "dataset",
+        F.when(F.col("prop") == "programId", F.col("value")).alias("program_id"),
+        F.when(F.col("prop") == "entity", F.col("value")).alias("target"),
+    )
+    progs = per.where(F.col("program_id").isNotNull()).select("key", "program_id").distinct()
+    targets = per.where(F.col("target").isNotNull()).select("key", "target").distinct()
+    lists = per.select("key", "dataset").distinct()
+    counted = (
+        progs.join(targets, "key", "left")
+        .groupBy("program_id")
+        .agg(F.count_distinct("key").alias("sanctions"), F.count_distinct("target").alias("targets"))
+    )
+    cited = progs.join(lists, "key").groupBy("program_id").agg(sorted_set("dataset").alias("datasets"))
+    meta = F.broadcast(programs.select(F.col("key").alias("program_id"), "title", "url"))
+    return counted.join(cited, "program_id").join(meta, "program_id", "left").select(
+        "program_id", "title", "url", "sanctions", "targets", "datasets"
+    )
+
+
+def delta_by_dataset(delta: DataFrame, current: DataFrame, previous: DataFrame) -> DataFrame:
+    """Added, modified and deleted entities per dataset between two releases.
+
+    ``delta`` holds (entity_id, op); an entity counts for every dataset it has rows
+    in (the current release for ADD and MOD, the previous one for DEL).
+    Rows: dataset, op, entities.
+    """
+    cur = with_key(current).select(F.col("key").alias("entity_id"), "dataset").distinct()
+    prev = with_key(previous).select(F.col("key").alias("entity_id"), "dataset").distinct()
+    shown = delta.where(F.col("op") != "DEL").join(cur, "entity_id")
+    gone = delta.where(F.col("op") == "DEL").join(prev, "entity_id")
+    return shown.unionByName(gone).groupBy("dataset", "op").agg(F.count("*").alias("entities"))
+
+
+# Reference SQL (DuckDB dialect) for sanctions_by_program.
+SANCTIONS_BY_PROGRAM_SQL = """
+WITH s AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external AND schema = 'Sanction'
+),
+progs AS (SELECT DISTINCT key, value AS program_id FROM s WHERE prop = 'programId'),
+targets AS (SELECT DISTINCT key, value AS target FROM s WHERE prop = 'entity'),
+lists AS (SELECT DISTINCT key, dataset FROM s),
+counted AS (
+    SELECT p.program_id, count(DISTINCT p.key) AS sanctions, count(DISTINCT t.target) AS targets
+    FROM progs p LEFT JOIN targets t USING (key) GROUP BY p.program_id
+),
+cited AS (SELECT p.program_id, list_sort(list_distinct(list(l.dataset))) AS datasets FROM progs p JOIN lists l USING (key) GROUP BY 1)
+SELECT c.program_id, g.title, g.url, c.sanctions, c.targets, d.datasets
+FROM counted c JOIN cited d USING (program_id) LEFT JOIN programs g ON g.key = c.program_id
+"""

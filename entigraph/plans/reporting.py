@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import entities, exports, graph, quality, search
+from ..operators import entities, exports, graph, history, quality, reports, search
 from ..operators.history import write_statements
 from ..operators.clusters import resolve_clusters
 from ..runtime import Tables
@@ -250,3 +250,15 @@ def analyze_graph_topics(spark: SparkSession, root: str) -> DataFrame:
 def pep_influence(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return graph.pep_influence(stmts.latest(t.statements), t.positions, AS_OF_TEXT)
+
+
+def sanctions_by_program(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.sanctions_by_program(stmts.latest(t.statements), t.programs)
+
+
+def delta_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    st = Tables(spark, root).statements
+    vs = stmts.versions(st)
+    cur, prev = stmts.release(st, vs[-1], False), stmts.release(st, vs[-2], False)
+    return reports.delta_by_dataset(history.publish_delta(cur, prev).select("entity_id", "op"), cur, prev)

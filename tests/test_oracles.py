@@ -43,6 +43,7 @@ CASES = [
     (reporting.dataset_statistics, quality.DATASET_STATISTICS_SQL),
     (reporting.suggest_assertions, quality.SUGGEST_ASSERTIONS_SQL),
     (jobs.build_addresses, cleaning.BUILD_ADDRESSES_SQL),
+    (reporting.sanctions_by_program, reports.SANCTIONS_BY_PROGRAM_SQL),
 ]
 
 
