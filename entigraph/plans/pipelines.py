@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clusters, crawl, enrich, entities, history, ingest, landed_ingest, matching, release, resolution, state
 from ..runtime import Tables, scratch_path
-from ..sources import landed
+from ..sources import landed, workbooks
 from ..sources import statements as stmts
 from .jobs import AS_OF, PEPS_SCOPE, SANCTIONS_SCOPE
 
@@ -136,3 +136,7 @@ def ingest_sanctions_list(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     prefixes = t.datasets.select(F.col("name").alias("dataset"), "prefix")
     return landed_ingest.ingest_sanctions_list(t.landed_files, prefixes)
+
+
+def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    return workbooks.read_workbooks(Tables(spark, root).landed_files).rows
