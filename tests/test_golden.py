@@ -260,3 +260,24 @@ def test_record_blocks_across_chunks(spark, chunk):
         (1, "f1", "A", 1), (2, "f1", "A", 2), (3, "f1", "B", 1), (4, "f1", "A-2", 1),
         (5, "f1", "A-2", 2), (6, "f1", "C", 1), (7, "f1", "C", 2), (8, "f2", "A", 1),
     ]
+
+
+def test_resolve_countries(spark):
+    from entigraph.operators.graph import resolve_countries
+
+    claims = spark.createDataFrame(
+        [
+            ("t1", "partOf", "r1", None),
+            ("r1", "country", "c1", None),
+            ("t2", "partOf", "c3", None),
+            ("t2", "jurisdiction", "c2", None),
+            ("t3", "partOf", "t4", None),
+            ("t4", "partOf", "t3", None),
+            ("t5", "country", "c4", "2001-01-01"),
+            ("t5", "partOf", "c5", None),
+        ],
+        "item string, link string, target string, end_date string",
+    )
+    countries = spark.createDataFrame([(c, c.upper()) for c in ("c1", "c2", "c3", "c4", "c5")], "item string, code string")
+    got = {r["item"]: r["country"] for r in resolve_countries(claims, countries).collect()}
+    assert got == {"t1": "C1", "r1": "C1", "t2": "C2", "t5": "C5"}
