@@ -555,3 +555,59 @@ f AS (
 SELECT line_id, 'addr-' || sha1(coalesce(country, '') || lower("full")) AS address_id, "full", po_box, country
 FROM f WHERE "full" <> ''
 """
+
+# Matching of country cells against 'type.country' rules, shared by the two lookup queries.
+_COUNTRY_MATCHES = """
+WITH rules AS (SELECT * FROM lookup_rules WHERE lookup = 'type.country'),
+cells AS (SELECT line_id, trim(country) AS v FROM list_rows),
+hits AS (
+    SELECT c.line_id, c.v, r.rule_id, r.priority, r."values" AS vals
+    FROM cells c JOIN rules r ON CASE
+        WHEN r.kind = 'match' THEN (CASE WHEN r.lowercase THEN lower(c.v) = lower(r.pattern) ELSE c.v = r.pattern END)
+        WHEN r.kind = 'contains' THEN (CASE WHEN r.lowercase THEN contains(lower(c.v), lower(r.pattern)) ELSE contains(c.v, r.pattern) END)
+        WHEN r.kind = 'regex' THEN (CASE WHEN r.lowercase THEN regexp_matches(lower(c.v), lower(r.pattern)) ELSE regexp_matches(c.v, r.pattern) END)
+        ELSE false END
+),
+win AS (SELECT line_id, arg_min(rule_id, (-priority, rule_id)) AS rule_id FROM hits GROUP BY line_id)
+"""
+
+# Reference SQL (DuckDB dialect) for apply_lookups on country cells.
+APPLY_LOOKUPS_SQL = _COUNTRY_MATCHES + """
+SELECT DISTINCT c.line_id, v.value, w.rule_id
+FROM cells c JOIN win w USING (line_id) JOIN rules r ON r.rule_id = w.rule_id, unnest(r."values") AS v(value)
+UNION
+SELECT c.line_id, c.v, CAST(NULL AS BIGINT) FROM cells c WHERE c.line_id NOT IN (SELECT line_id FROM win)
+"""
+
+# Reference SQL (DuckDB dialect) for lookup_coverage on country cells.
+LOOKUP_COVERAGE_SQL = _COUNTRY_MATCHES + """
+SELECT 'unused_rule' AS kind, pattern AS value, CAST(0 AS BIGINT) AS rows
+FROM rules WHERE rule_id NOT IN (SELECT rule_id FROM win)
+UNION ALL
+SELECT 'unmatched_value', v, count(*) FROM cells
+WHERE line_id NOT IN (SELECT line_id FROM win) AND v <> ''
+  AND NOT (regexp_full_match(lower(v), '[a-z]{2}') OR lower(v) = 'suhh')
+GROUP BY v
+"""
+
+# Reference SQL (DuckDB dialect) for extract_wallets.
+EXTRACT_WALLETS_SQL = """
+WITH p(ord, currency, pat) AS (VALUES
+    (0, 'ETH', '0x[a-fA-F0-9]{40}'),
+    (1, 'BTC', 'bc1[a-zA-HJ-NP-Z0-9]{25,39}'),
+    (2, 'BTC', '[13][a-km-zA-HJ-NP-Z1-9]{25,39}'),
+    (3, 'DASH', 'X[1-9A-HJ-NP-Za-km-z]{33}'),
+    (4, 'XMR', '4[0-9AB][1-9A-HJ-NP-Za-km-z]{93}'),
+    (5, 'XRP', 'r[0-9a-zA-Z]{24,34}'),
+    (6, 'LTC', 'ltc1[a-zA-HJ-NP-Z0-9]{25,39}'),
+    (7, 'LTC', '[LM3][a-km-zA-HJ-NP-Z1-9]{25,39}'),
+    (8, 'BCH', 'bitcoincash:q[a-z0-9]{41}'),
+    (9, 'DOGE', 'D[5-9A-HJ-NP-U][1-9A-HJ-NP-Za-km-z]{32}'),
+    (10, 'TRON', 'T[1-9A-HJ-NP-Za-km-z]{33}')
+),
+hits AS (
+    SELECT l.line_id, unnest(regexp_extract_all(l.notes, p.pat)) AS address, p.ord, p.currency
+    FROM list_rows l CROSS JOIN p
+)
+SELECT line_id, address, arg_max(currency, ord) AS currency FROM hits GROUP BY line_id, address
+"""

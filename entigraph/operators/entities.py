@@ -275,3 +275,34 @@ SELECT key AS entity_id,
        arg_min(name, (CASE WHEN name <> upper(name) AND name <> lower(name) THEN 0 ELSE 1 END, name)) AS name
 FROM k GROUP BY key, lower(name)
 """
+
+# Reference SQL (DuckDB dialect) for adjacency.
+ADJACENCY_SQL = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+refs AS (
+    SELECT DISTINCT key, prop, value, schema FROM rel
+    WHERE prop_type = 'entity' AND value IN (SELECT key FROM rel)
+)
+SELECT key AS id, prop, value AS other_id, false AS inverted FROM refs
+UNION
+SELECT value, CASE
+    WHEN prop = 'entity' THEN 'sanctions'
+    WHEN prop = 'holder' AND schema = 'Passport' THEN 'identification'
+    WHEN prop = 'holder' AND schema = 'CryptoWallet' THEN 'cryptoWallets'
+    WHEN prop = 'holder' AND schema = 'Occupancy' THEN 'positionOccupancies'
+    WHEN prop = 'post' THEN 'occupancies'
+    WHEN prop = 'owner' THEN 'ownershipOwner'
+    WHEN prop = 'asset' THEN 'ownershipAsset'
+    WHEN prop = 'director' THEN 'directorshipDirector'
+    WHEN prop = 'organization' THEN 'directorshipOrganization'
+    WHEN prop = 'person' THEN 'familyPerson'
+    WHEN prop = 'relative' THEN 'familyRelative'
+    WHEN prop = 'subject' THEN 'unknownLinkSubject'
+    WHEN prop = 'object' THEN 'unknownLinkTo'
+    WHEN prop = 'issuer' THEN 'securities'
+    ELSE prop END, key, true
+FROM refs
+"""

@@ -418,3 +418,26 @@ WHERE deleted_at IS NULL AND (
     OR (source NOT IN (SELECT u FROM used) AND NOT starts_with(source, 'NK-'))
     OR (target NOT IN (SELECT u FROM used) AND NOT starts_with(target, 'NK-')))
 """
+
+# Reference SQL (DuckDB dialect) for merge_on_identifier on registrationNumber.
+MERGE_ON_IDENTIFIER_SQL = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+v AS (SELECT DISTINCT key, trim(value) AS v FROM rel WHERE prop = 'registrationNumber'),
+least_key AS (SELECT v, min(key) AS target FROM v GROUP BY v HAVING count(*) >= 2),
+counting AS (
+    SELECT least(source, target) AS a, greatest(source, target) AS b,
+           arg_max(judgement, (created_at, id)) AS judgement
+    FROM judgements WHERE deleted_at IS NULL GROUP BY 1, 2
+)
+SELECT DISTINCT v.key AS source, l.target, 'positive' AS judgement
+FROM v JOIN least_key l USING (v)
+WHERE v.key <> l.target
+  AND NOT (regexp_full_match(v.key, 'Q[0-9]+') AND regexp_full_match(l.target, 'Q[0-9]+'))
+  AND NOT EXISTS (
+      SELECT 1 FROM counting c
+      WHERE c.a = least(v.key, l.target) AND c.b = greatest(v.key, l.target) AND c.judgement = 'negative'
+  )
+"""

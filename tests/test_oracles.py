@@ -44,6 +44,14 @@ CASES = [
     (reporting.suggest_assertions, quality.SUGGEST_ASSERTIONS_SQL),
     (jobs.build_addresses, cleaning.BUILD_ADDRESSES_SQL),
     (reporting.sanctions_by_program, reports.SANCTIONS_BY_PROGRAM_SQL),
+    (jobs.adjacency, entities.ADJACENCY_SQL),
+    (reporting.self_references, quality.SELF_REFERENCES_SQL),
+    (jobs.apply_lookups, cleaning.APPLY_LOOKUPS_SQL),
+    (jobs.lookup_coverage, cleaning.LOOKUP_COVERAGE_SQL),
+    (jobs.extract_wallets, cleaning.EXTRACT_WALLETS_SQL),
+    (reporting.company_names, search.COMPANY_NAMES_SQL),
+    (reporting.name_country_variants, search.NAME_COUNTRY_VARIANTS_SQL),
+    (jobs.merge_on_identifier, resolution.MERGE_ON_IDENTIFIER_SQL),
 ]
 
 
