@@ -98,3 +98,59 @@ def canonical_of(df: DataFrame, mapping: DataFrame, col: str, out: str) -> DataF
         .withColumn(out, F.coalesce(F.col("__m_c"), F.col(col)))
         .drop("__m_id", "__m_c")
     )
+
+
+# Duplicate clusters as SQL CTEs (DuckDB dialect): reachability over live positive
+# judgements, then the cluster ID rule.  Used by the reference SQL below.
+_CLUSTERS = """
+WITH RECURSIVE counting AS (
+    SELECT least(source, target) AS a, greatest(source, target) AS b, arg_max(judgement, (created_at, id)) AS j
+    FROM judgements WHERE deleted_at IS NULL GROUP BY 1, 2
+),
+edges AS (
+    SELECT a AS x, b AS y FROM counting WHERE j = 'positive'
+    UNION SELECT b, a FROM counting WHERE j = 'positive'
+),
+reach(node, other) AS (
+    SELECT x, x FROM edges
+    UNION SELECT r.node, e.y FROM reach r JOIN edges e ON e.x = r.other
+),
+comp AS (SELECT node, min(other) AS comp FROM reach GROUP BY node),
+ids AS (
+    SELECT comp, coalesce(
+        max(node) FILTER (WHERE starts_with(node, 'NK-')),
+        arg_min(node, TRY_CAST(substr(node, 2) AS DECIMAL(38, 0))) FILTER (WHERE regexp_full_match(node, 'Q[0-9]+')),
+        min(node)) AS canonical_id
+    FROM comp GROUP BY comp
+),
+mapping AS (SELECT c.node AS entity_id, i.canonical_id FROM comp c JOIN ids i USING (comp) WHERE c.node <> i.canonical_id),
+members AS (
+    SELECT canonical_id, entity_id AS member FROM mapping
+    UNION SELECT DISTINCT canonical_id, canonical_id FROM mapping
+)"""
+
+# Reference SQL (DuckDB dialect) for resolve_clusters.
+RESOLVE_CLUSTERS_SQL = _CLUSTERS + "\nSELECT entity_id, canonical_id FROM mapping\n"
+
+# Reference SQL (DuckDB dialect) for explode_clusters of NK-9xUmbZ4qhdLVbLTXqoVAyZ at 2025-05-26 06:00 UTC.
+EXPLODE_CLUSTERS_SQL = _CLUSTERS + """,
+m AS (
+    SELECT member FROM members WHERE canonical_id = 'NK-9xUmbZ4qhdLVbLTXqoVAyZ'
+    UNION SELECT 'NK-9xUmbZ4qhdLVbLTXqoVAyZ'
+)
+SELECT DISTINCT id, TIMESTAMPTZ '2025-05-26 06:00:00+00' AS deleted_at FROM judgements
+WHERE deleted_at IS NULL AND (source IN (SELECT member FROM m) OR target IN (SELECT member FROM m))
+"""
+
+# Reference SQL (DuckDB dialect) for audit_clusters.
+AUDIT_CLUSTERS_SQL = _CLUSTERS + """,
+rel AS (SELECT * FROM statements WHERE version = (SELECT max(version) FROM statements))
+SELECT canonical_id AS cluster_id, 'missing_member' AS problem, member AS detail FROM members
+WHERE NOT starts_with(member, 'NK-') AND member NOT IN (SELECT entity_id FROM rel)
+UNION ALL
+SELECT canonical_id, 'several_qids', array_to_string(list_sort(list(member)), ',') FROM members
+WHERE regexp_full_match(member, 'Q[0-9]+') GROUP BY canonical_id HAVING count(*) >= 2
+UNION ALL
+SELECT m.canonical_id, 'same_dataset', r.dataset FROM members m JOIN (SELECT DISTINCT entity_id, dataset FROM rel) r
+ON r.entity_id = m.member GROUP BY m.canonical_id, r.dataset HAVING count(DISTINCT m.member) >= 2
+"""

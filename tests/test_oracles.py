@@ -2,7 +2,7 @@
 
 import pytest
 
-from entigraph.operators import cleaning, domain, entities, exports, history, quality, reports, resolution, search
+from entigraph.operators import cleaning, clusters, domain, entities, exports, history, quality, reports, resolution, search
 from entigraph.plans import jobs, reporting
 from entigraph.sources import landed, statements
 
@@ -52,6 +52,9 @@ CASES = [
     (reporting.company_names, search.COMPANY_NAMES_SQL),
     (reporting.name_country_variants, search.NAME_COUNTRY_VARIANTS_SQL),
     (jobs.merge_on_identifier, resolution.MERGE_ON_IDENTIFIER_SQL),
+    (jobs.resolve_clusters, clusters.RESOLVE_CLUSTERS_SQL),
+    (jobs.explode_clusters, clusters.EXPLODE_CLUSTERS_SQL),
+    (jobs.audit_clusters, clusters.AUDIT_CLUSTERS_SQL),
 ]
 
 
