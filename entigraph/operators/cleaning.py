@@ -611,3 +611,21 @@ hits AS (
 )
 SELECT line_id, address, arg_max(currency, ord) AS currency FROM hits GROUP BY line_id, address
 """
+
+# Reference SQL (DuckDB dialect) for normalize_numbers.
+NORMALIZE_NUMBERS_SQL = """
+WITH s AS (
+    SELECT DISTINCT id, value FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND prop_type = 'number'
+),
+p AS (SELECT id, value, trim(value) AS v, regexp_extract(trim(value), '^(-?[0-9][0-9,]*(\\.[0-9]+)?)', 1) AS lead FROM s),
+q AS (SELECT *, TRY_CAST(replace(lead, ',', '') AS DECIMAL(38, 10)) AS d, trim(substr(v, length(lead) + 1)) AS rest FROM p)
+SELECT id, value,
+       CASE WHEN lead = '' THEN NULL
+            WHEN d = floor(d) THEN CAST(CAST(floor(d) AS HUGEINT) AS VARCHAR)
+            ELSE CAST(CAST(round_even(d, 2) AS DECIMAL(38, 2)) AS VARCHAR) END AS number,
+       CASE WHEN lead = '' THEN NULL
+            WHEN lower(rest) IN ('ton', 'tons', 'tonne', 'tonnes') THEN 't'
+            WHEN rest <> '' THEN rest END AS unit
+FROM q
+"""

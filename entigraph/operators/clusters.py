@@ -154,3 +154,27 @@ UNION ALL
 SELECT m.canonical_id, 'same_dataset', r.dataset FROM members m JOIN (SELECT DISTINCT entity_id, dataset FROM rel) r
 ON r.entity_id = m.member GROUP BY m.canonical_id, r.dataset HAVING count(DISTINCT m.member) >= 2
 """
+
+# Reference SQL (DuckDB dialect) for superseded_rows of the provisional journal list.
+SUPERSEDED_ROWS_SQL = _CLUSTERS + """,
+walk(scope, node, path) AS (
+    SELECT name, name, [name] FROM datasets
+    UNION ALL
+    SELECT w.scope, c.child, list_append(w.path, c.child)
+    FROM walk w JOIN (SELECT name, unnest(children) AS child FROM datasets WHERE kind = 'collection') c ON c.name = w.node
+    WHERE NOT list_contains(w.path, c.child)
+),
+leaves AS (
+    SELECT DISTINCT w.scope, w.node AS dataset FROM walk w JOIN datasets d ON d.name = w.node
+    WHERE d.kind IN ('source', 'external')
+),
+ents AS (SELECT DISTINCT entity_id, dataset FROM statements WHERE version = (SELECT max(version) FROM statements)),
+cl AS (SELECT e.entity_id, e.dataset, coalesce(m.canonical_id, e.entity_id) AS cluster FROM ents e LEFT JOIN mapping m USING (entity_id)),
+off AS (
+    SELECT cluster, list_sort(list_distinct(list(dataset))) AS official FROM cl
+    WHERE dataset IN (SELECT dataset FROM leaves WHERE scope = 'sanctions') AND dataset <> 'mr_provisional_journal'
+    GROUP BY cluster
+)
+SELECT DISTINCT c.entity_id, c.cluster AS canonical_id, o.official
+FROM cl c JOIN off o USING (cluster) WHERE c.dataset = 'mr_provisional_journal'
+"""

@@ -55,6 +55,10 @@ CASES = [
     (jobs.resolve_clusters, clusters.RESOLVE_CLUSTERS_SQL),
     (jobs.explode_clusters, clusters.EXPLODE_CLUSTERS_SQL),
     (jobs.audit_clusters, clusters.AUDIT_CLUSTERS_SQL),
+    (jobs.superseded_rows, clusters.SUPERSEDED_ROWS_SQL),
+    (jobs.build_sanctions, domain.BUILD_SANCTIONS_SQL),
+    (jobs.build_identifications, domain.BUILD_IDENTIFICATIONS_SQL),
+    (jobs.normalize_numbers, cleaning.NORMALIZE_NUMBERS_SQL),
 ]
 
 
