@@ -306,3 +306,17 @@ SELECT value, CASE
     ELSE prop END, key, true
 FROM refs
 """
+
+# Reference SQL (DuckDB dialect) for consolidate_dates.
+CONSOLIDATE_DATES_SQL = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+v AS (SELECT DISTINCT key AS entity_id, prop, value FROM rel WHERE prop_type = 'date')
+SELECT * FROM v a
+WHERE NOT EXISTS (
+    SELECT 1 FROM v b
+    WHERE b.entity_id = a.entity_id AND b.prop = a.prop AND length(b.value) > length(a.value) AND starts_with(b.value, a.value)
+)
+"""

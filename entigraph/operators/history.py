@@ -467,3 +467,26 @@ SELECT coalesce(c.key, p.key) AS entity_id,
 FROM cur c FULL OUTER JOIN prev p ON c.key = p.key
 WHERE p.key IS NULL OR c.key IS NULL OR c.schemata <> p.schemata OR c.props <> p.props
 """
+
+# Reference SQL (DuckDB dialect) for sync_position_state.
+SYNC_POSITION_STATE_SQL = """
+WITH rel AS (SELECT * FROM statements WHERE version = (SELECT max(version) FROM statements) AND NOT external),
+seen AS (
+    SELECT entity_id, min(value) FILTER (WHERE prop = 'name') AS s_caption,
+           coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'country'))), []) AS s_countries,
+           coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'topics'))), []) AS s_topics
+    FROM rel WHERE schema = 'Position' GROUP BY entity_id
+),
+cur AS (
+    SELECT entity_id, arg_max({'caption': caption, 'countries': countries, 'is_pep': is_pep, 'topics': topics}, (created_at, id)) AS r
+    FROM positions WHERE deleted_at IS NULL GROUP BY entity_id
+)
+SELECT coalesce(s.entity_id, c.entity_id) AS entity_id,
+       CASE WHEN s.entity_id IS NOT NULL THEN s.s_caption ELSE c.r.caption END AS caption,
+       CASE WHEN s.entity_id IS NOT NULL THEN s.s_countries ELSE c.r.countries END AS countries,
+       CASE WHEN c.entity_id IS NOT NULL AND c.r.is_pep IS NOT NULL THEN c.r.is_pep END AS is_pep,
+       CASE WHEN c.entity_id IS NOT NULL AND c.r.is_pep IS NOT NULL THEN c.r.topics
+            WHEN s.entity_id IS NOT NULL THEN s.s_topics ELSE c.r.topics END AS topics,
+       CASE WHEN c.entity_id IS NULL THEN 'new' WHEN s.entity_id IS NULL THEN 'unseen' ELSE 'updated' END AS status
+FROM seen s FULL OUTER JOIN cur c ON s.entity_id = c.entity_id
+"""

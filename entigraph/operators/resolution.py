@@ -441,3 +441,52 @@ WHERE v.key <> l.target
       WHERE c.a = least(v.key, l.target) AND c.b = greatest(v.key, l.target) AND c.judgement = 'negative'
   )
 """
+
+# Edge records as SQL CTEs (DuckDB dialect), shared by the reference SQL below.
+_EDGES = """
+WITH rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+e AS (
+    SELECT key, schema,
+        list_distinct(list(value) FILTER (WHERE prop = CASE schema WHEN 'Ownership' THEN 'owner'
+            WHEN 'Directorship' THEN 'director' WHEN 'Family' THEN 'person' ELSE 'subject' END)) AS a,
+        list_distinct(list(value) FILTER (WHERE prop = CASE schema WHEN 'Ownership' THEN 'asset'
+            WHEN 'Directorship' THEN 'organization' WHEN 'Family' THEN 'relative' ELSE 'object' END)) AS b,
+        coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'startDate'))), []) AS starts,
+        coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'endDate'))), []) AS ends,
+        coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = CASE schema WHEN 'Ownership' THEN 'percentage'
+            WHEN 'Directorship' THEN 'role' WHEN 'Family' THEN 'relationship' ELSE 'role' END))), []) AS extra
+    FROM rel WHERE schema IN ('Ownership', 'Directorship', 'Family', 'UnknownLink') GROUP BY key, schema
+),
+s AS (
+    SELECT key, schema,
+        CASE WHEN schema IN ('Family', 'UnknownLink') THEN least(a[1], b[1]) ELSE a[1] END AS src,
+        CASE WHEN schema IN ('Family', 'UnknownLink') THEN greatest(a[1], b[1]) ELSE b[1] END AS dst,
+        starts, ends, extra
+    FROM e WHERE len(a) = 1 AND len(b) = 1
+)"""
+
+# Reference SQL (DuckDB dialect) for dedupe_edges.
+DEDUPE_EDGES_SQL = _EDGES + """,
+g AS (SELECT schema, src, dst, starts, ends, extra, min(key) AS target FROM s GROUP BY ALL HAVING count(*) >= 2)
+SELECT s.key AS source, g.target, 'positive' AS judgement
+FROM s JOIN g USING (schema, src, dst, starts, ends, extra) WHERE s.key <> g.target
+"""
+
+# Reference SQL (DuckDB dialect) for merge_open_edges.
+MERGE_OPEN_EDGES_SQL = _EDGES + """,
+o AS (
+    SELECT *, CASE WHEN schema = 'Directorship' THEN extra END AS role FROM s
+    WHERE schema IN ('Ownership', 'Directorship') AND len(starts) = 1
+),
+g AS (
+    SELECT schema, src, dst, role, starts[1] AS start, list_distinct(list(key)) AS keys,
+           count(DISTINCT key) FILTER (WHERE len(ends) = 0) AS open_n,
+           count(DISTINCT key) FILTER (WHERE len(ends) = 1) AS closed_n
+    FROM o GROUP BY schema, src, dst, role, starts[1]
+)
+SELECT list_max(keys) AS source, list_min(keys) AS target, 'positive' AS judgement
+FROM g WHERE len(keys) = 2 AND open_n = 1 AND closed_n = 1
+"""

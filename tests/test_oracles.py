@@ -59,6 +59,10 @@ CASES = [
     (jobs.build_sanctions, domain.BUILD_SANCTIONS_SQL),
     (jobs.build_identifications, domain.BUILD_IDENTIFICATIONS_SQL),
     (jobs.normalize_numbers, cleaning.NORMALIZE_NUMBERS_SQL),
+    (jobs.consolidate_dates, entities.CONSOLIDATE_DATES_SQL),
+    (jobs.dedupe_edges, resolution.DEDUPE_EDGES_SQL),
+    (jobs.merge_open_edges, resolution.MERGE_OPEN_EDGES_SQL),
+    (jobs.sync_position_state, history.SYNC_POSITION_STATE_SQL),
 ]
 
 
