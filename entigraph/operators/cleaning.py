@@ -629,3 +629,26 @@ SELECT id, value,
             WHEN rest <> '' THEN rest END AS unit
 FROM q
 """
+
+# Reference SQL (DuckDB dialect) for build_names.
+BUILD_NAMES_SQL = """
+WITH o AS (SELECT unnest(ownerships) AS o FROM registry_records),
+d AS (SELECT unnest(directorships) AS d FROM registry_records),
+people AS (
+    SELECT o.owner.person AS p FROM o WHERE o.owner.person IS NOT NULL
+    UNION ALL SELECT d.director FROM d WHERE d.director IS NOT NULL
+),
+ranked AS (
+    SELECT p.id AS person_id, p.name AS name, p.first_name AS first_name, p.father_name AS father_name, p.last_name AS last_name,
+           row_number() OVER (PARTITION BY p.id ORDER BY p.seen_date DESC NULLS LAST, p.name ASC NULLS FIRST,
+               p.first_name ASC NULLS FIRST, p.father_name ASC NULLS FIRST, p.last_name ASC NULLS FIRST) AS rn
+    FROM people WHERE p.id IS NOT NULL
+),
+t AS (
+    SELECT person_id, nullif(trim(name), '') AS n, nullif(trim(first_name), '') AS f,
+           nullif(trim(father_name), '') AS fa, nullif(trim(last_name), '') AS l
+    FROM ranked WHERE rn = 1
+)
+SELECT person_id, coalesce(n, nullif(concat_ws(' ', f, fa, l), '')) AS name, f AS first_name, fa AS father_name, l AS last_name
+FROM t
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from entigraph.operators import cleaning, clusters, domain, entities, exports, history, quality, reports, resolution, search
+from entigraph.operators import cleaning, clusters, domain, entities, exports, graph, history, quality, reports, resolution, search
 from entigraph.plans import jobs, reporting
 from entigraph.sources import landed, statements
 
@@ -63,6 +63,8 @@ CASES = [
     (jobs.dedupe_edges, resolution.DEDUPE_EDGES_SQL),
     (jobs.merge_open_edges, resolution.MERGE_OPEN_EDGES_SQL),
     (jobs.sync_position_state, history.SYNC_POSITION_STATE_SQL),
+    (jobs.build_names, cleaning.BUILD_NAMES_SQL),
+    (reporting.analyze_graph_topics, graph.ANALYZE_GRAPH_TOPICS_SQL),
 ]
 
 
