@@ -490,3 +490,57 @@ g AS (
 SELECT list_max(keys) AS source, list_min(keys) AS target, 'positive' AS judgement
 FROM g WHERE len(keys) = 2 AND open_n = 1 AND closed_n = 1
 """
+
+
+def _lattice_sql() -> str:
+    """The schema lattice as two SQL value lists: descendant masks and mask names."""
+    masks = ", ".join(f"('{s}', {lattice.descendant_mask(s)})" for s in lattice.all_schemata())
+    names = ", ".join(f"({m}, '{s}')" for m, s in sorted(lattice.mask_to_schema().items()))
+    return f"schema_masks(schema, mask) AS (VALUES {masks}), mask_names(mask, schema) AS (VALUES {names})"
+
+
+# Reference SQL (DuckDB dialect) for candidate_pairs (top 10,000).
+CANDIDATE_PAIRS_SQL = (
+    "WITH " + _lattice_sql() + """,
+rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+ents AS (
+    SELECT k.key, n.schema, k.mask FROM (
+        SELECT r.key, bit_and(m.mask) AS mask FROM rel r JOIN schema_masks m ON m.schema = r.schema GROUP BY r.key
+    ) k JOIN mask_names n ON n.mask = k.mask
+    WHERE n.schema IN ('Person', 'Company', 'Organization', 'LegalEntity', 'Vessel')
+),
+pieces AS (
+    SELECT key, unnest(regexp_split_to_array(lower(value), '[^\\p{L}\\p{N}]+')) AS piece FROM rel WHERE prop = 'name'
+),
+tokens AS (
+    SELECT DISTINCT key, 'np' AS field, 'np:' || piece AS token FROM pieces WHERE length(piece) BETWEEN 3 AND 30
+    UNION
+    SELECT DISTINCT key, 'i', 'i:' || regexp_replace(lower(value), '\\s+', '', 'g') FROM rel WHERE prop_type = 'identifier'
+),
+t AS (SELECT * FROM tokens WHERE key IN (SELECT key FROM ents)),
+freq AS (SELECT field, token, count(*) AS n FROM t GROUP BY field, token),
+ranked AS (
+    SELECT field, token, row_number() OVER (PARTITION BY field ORDER BY n DESC, token) AS rk,
+           count(*) OVER (PARTITION BY field) AS d
+    FROM freq
+),
+stop AS (
+    SELECT field, token FROM ranked
+    WHERE rk <= floor(d * CASE field WHEN 'np' THEN 1 ELSE 0 END / 100)
+),
+kept AS (SELECT t.* FROM t WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.field = t.field AND s.token = t.token)),
+w AS (
+    SELECT k.key, k.token, (CASE k.field WHEN 'np' THEN 5.0 ELSE 10.0 END) / count(*) OVER (PARTITION BY k.key, k.field) AS weight,
+           e.mask
+    FROM kept k JOIN ents e USING (key)
+)
+SELECT l.key AS left_id, r.key AS right_id, round(sum(l.weight + r.weight), 6) AS score
+FROM w l JOIN w r ON l.token = r.token AND l.key > r.key AND (l.mask & r.mask) <> 0
+GROUP BY l.key, r.key
+ORDER BY score DESC, left_id, right_id
+LIMIT 10000
+"""
+)

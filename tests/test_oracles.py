@@ -65,6 +65,7 @@ CASES = [
     (jobs.sync_position_state, history.SYNC_POSITION_STATE_SQL),
     (jobs.build_names, cleaning.BUILD_NAMES_SQL),
     (reporting.analyze_graph_topics, graph.ANALYZE_GRAPH_TOPICS_SQL),
+    (jobs.candidate_pairs, resolution.CANDIDATE_PAIRS_SQL),
 ]
 
 
