@@ -544,3 +544,99 @@ ORDER BY score DESC, left_id, right_id
 LIMIT 10000
 """
 )
+
+# Reference SQL (DuckDB dialect) for promote_schema.
+PROMOTE_SCHEMA_SQL = (
+    "WITH " + _lattice_sql() + """,
+rel AS (SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements WHERE version = (SELECT max(version) FROM statements)),
+k AS (SELECT r.key, bit_and(m.mask) AS mask FROM rel r JOIN schema_masks m ON m.schema = r.schema GROUP BY r.key)
+SELECT k.key AS entity_id, n.schema, n.schema IS NULL AS conflict FROM k LEFT JOIN mask_names n ON n.mask = k.mask
+"""
+)
+
+# Reference SQL (DuckDB dialect) for assemble_entities.
+ASSEMBLE_ENTITIES_SQL = (
+    "WITH " + _lattice_sql() + """,
+rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+k AS (SELECT r.key, bit_and(m.mask) AS mask FROM rel r JOIN schema_masks m ON m.schema = r.schema GROUP BY r.key),
+nm AS (SELECT key, value, count(DISTINCT dataset || chr(1) || entity_id) AS n FROM rel WHERE prop = 'name' GROUP BY key, value),
+cap AS (SELECT key, arg_min(value, (-n, value)) AS name_caption FROM nm GROUP BY key),
+props AS (SELECT key, prop, list_sort(list_distinct(list(value))) AS vals FROM rel WHERE prop <> 'id' GROUP BY key, prop),
+pm AS (SELECT key, map_from_entries(list((prop, vals) ORDER BY prop)) AS properties, min(list_min(vals)) AS least_value FROM props GROUP BY key),
+head AS (
+    SELECT key, list_sort(list_distinct(list(dataset))) AS datasets,
+           list_sort(list_distinct(list(entity_id) FILTER (WHERE entity_id <> key))) AS referents,
+           min(first_seen) AS first_seen, max(last_seen) AS last_seen
+    FROM rel GROUP BY key
+)
+SELECT head.key AS id, n.schema, coalesce(cap.name_caption, pm.least_value) AS caption,
+       coalesce(pm.properties, MAP {}) AS properties, head.datasets, coalesce(head.referents, []) AS referents,
+       head.first_seen, head.last_seen
+FROM head JOIN k USING (key) JOIN mask_names n ON n.mask = k.mask LEFT JOIN cap USING (key) LEFT JOIN pm USING (key)
+"""
+)
+
+# Reference SQL (DuckDB dialect) for match_candidates: sanctions index, PEP subjects, k = 75.
+MATCH_CANDIDATES_SQL = (
+    "WITH RECURSIVE " + _lattice_sql() + """,
+walk(scope, node, path) AS (
+    SELECT name, name, [name] FROM datasets
+    UNION ALL
+    SELECT w.scope, c.child, list_append(w.path, c.child)
+    FROM walk w JOIN (SELECT name, unnest(children) AS child FROM datasets WHERE kind = 'collection') c ON c.name = w.node
+    WHERE NOT list_contains(w.path, c.child)
+),
+leaves AS (
+    SELECT DISTINCT w.scope, w.node AS dataset FROM walk w JOIN datasets d ON d.name = w.node
+    WHERE d.kind IN ('source', 'external')
+),
+rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+ents AS (
+    SELECT k.key, k.mask FROM (
+        SELECT r.key, bit_and(m.mask) AS mask FROM rel r JOIN schema_masks m ON m.schema = r.schema GROUP BY r.key
+    ) k JOIN mask_names n ON n.mask = k.mask
+    WHERE n.schema IN ('Person', 'Company', 'Organization', 'LegalEntity', 'Vessel')
+),
+idx_keys AS (SELECT DISTINCT key FROM rel WHERE dataset IN (SELECT dataset FROM leaves WHERE scope = 'sanctions')),
+sub_keys AS (SELECT DISTINCT key FROM rel WHERE dataset IN (SELECT dataset FROM leaves WHERE scope = 'peps')),
+pieces AS (
+    SELECT key, unnest(regexp_split_to_array(lower(value), '[^\\p{L}\\p{N}]+')) AS piece FROM rel WHERE prop = 'name'
+),
+tokens AS (
+    SELECT DISTINCT key, 'np' AS field, 'np:' || piece AS token FROM pieces WHERE length(piece) BETWEEN 3 AND 30
+    UNION
+    SELECT DISTINCT key, 'i', 'i:' || regexp_replace(lower(value), '\\s+', '', 'g') FROM rel WHERE prop_type = 'identifier'
+),
+it AS (SELECT * FROM tokens WHERE key IN (SELECT key FROM ents) AND key IN (SELECT key FROM idx_keys)),
+freq AS (SELECT field, token, count(*) AS n FROM it GROUP BY field, token),
+ranked AS (
+    SELECT field, token, row_number() OVER (PARTITION BY field ORDER BY n DESC, token) AS rk,
+           count(*) OVER (PARTITION BY field) AS d
+    FROM freq
+),
+stop AS (SELECT field, token FROM ranked WHERE rk <= floor(d * CASE field WHEN 'np' THEN 1 ELSE 0 END / 100)),
+kept AS (SELECT it.* FROM it WHERE NOT EXISTS (SELECT 1 FROM stop s WHERE s.field = it.field AND s.token = it.token)),
+w AS (
+    SELECT k.key, k.token, (CASE k.field WHEN 'np' THEN 5.0 ELSE 10.0 END) / count(*) OVER (PARTITION BY k.key, k.field) AS weight,
+           e.mask
+    FROM kept k JOIN ents e USING (key)
+),
+st AS (
+    SELECT t.key, t.token, e.mask FROM tokens t JOIN ents e USING (key) WHERE t.key IN (SELECT key FROM sub_keys)
+),
+scored AS (
+    SELECT s.key AS subject_id, w.key AS candidate_id, round(sum(w.weight), 6) AS score
+    FROM st s JOIN w ON w.token = s.token AND s.key <> w.key AND (s.mask & w.mask) <> 0
+    GROUP BY 1, 2
+)
+SELECT subject_id, candidate_id, score, CAST(rank AS INTEGER) AS rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject_id ORDER BY score DESC, candidate_id) AS rank FROM scored
+) WHERE rank <= 75
+"""
+)

@@ -66,6 +66,9 @@ CASES = [
     (jobs.build_names, cleaning.BUILD_NAMES_SQL),
     (reporting.analyze_graph_topics, graph.ANALYZE_GRAPH_TOPICS_SQL),
     (jobs.candidate_pairs, resolution.CANDIDATE_PAIRS_SQL),
+    (jobs.promote_schema, resolution.PROMOTE_SCHEMA_SQL),
+    (jobs.assemble_entities, resolution.ASSEMBLE_ENTITIES_SQL),
+    (jobs.match_candidates, resolution.MATCH_CANDIDATES_SQL),
 ]
 
 
