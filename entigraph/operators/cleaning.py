@@ -652,3 +652,45 @@ t AS (
 SELECT person_id, coalesce(n, nullif(concat_ws(' ', f, fa, l), '')) AS name, f AS first_name, fa AS father_name, l AS last_name
 FROM t
 """
+
+# Parsed date values of the dob and listed_on cells, as SQL CTEs (DuckDB dialect).
+_PARSED_DATES = """
+WITH c AS (
+    SELECT line_id, 'dob' AS "column", trim(dob) AS original FROM list_rows
+    UNION ALL SELECT line_id, 'listed_on', trim(listed_on) FROM list_rows
+),
+t AS (
+    SELECT *, replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(replace(original,
+        'Januar', 'Jan'), 'Februar', 'Feb'), 'März', 'Mar'), 'April', 'Apr'), 'Mai', 'May'), 'Juni', 'Jun'),
+        'Juli', 'Jul'), 'August', 'Aug'), 'September', 'Sep'), 'Oktober', 'Oct'), 'November', 'Nov'), 'Dezember', 'Dec') AS g
+    FROM c WHERE original <> ''
+),
+p AS (
+    SELECT *, CASE
+        WHEN regexp_full_match(g, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(g, '%Y-%m-%d') IS NOT NULL THEN g
+        WHEN regexp_full_match(g, '\\d{4}-(0[1-9]|1[0-2])') THEN g
+        WHEN regexp_full_match(g, '\\d{4}') THEN g
+        WHEN regexp_full_match(g, '\\d{1,2}/\\d{1,2}/\\d{4}') AND try_strptime(g, '%d/%m/%Y') IS NOT NULL
+            THEN strftime(try_strptime(g, '%d/%m/%Y'), '%Y-%m-%d')
+        WHEN regexp_full_match(g, '\\d{1,2}\\. [A-Za-z]{3} \\d{4}') AND try_strptime(g, '%d. %b %Y') IS NOT NULL
+            THEN strftime(try_strptime(g, '%d. %b %Y'), '%Y-%m-%d')
+        WHEN regexp_full_match(g, '\\d{1,2}\\.\\d{1,2}\\.\\d{4}') AND try_strptime(g, '%d.%m.%Y') IS NOT NULL
+            THEN strftime(try_strptime(g, '%d.%m.%Y'), '%Y-%m-%d')
+        WHEN regexp_full_match(g, '\\d{1,6}') AND CAST(g AS INTEGER) BETWEEN 4000 AND 100000
+            THEN strftime(DATE '1899-12-30' + CAST(g AS INTEGER), '%Y-%m-%d')
+        END AS one
+    FROM t
+),
+y AS (
+    SELECT line_id, "column", original,
+           list_distinct(list_filter(regexp_extract_all(g, '[0-9]+'), lambda x: length(x) = 4 AND CAST(x AS INTEGER) BETWEEN 1800 AND 2100)) AS years
+    FROM p WHERE one IS NULL
+),
+parsed AS (
+    SELECT line_id, "column", one AS value, original FROM p WHERE one IS NOT NULL
+    UNION ALL SELECT line_id, "column", unnest(years), original FROM y WHERE len(years) > 0
+    UNION ALL SELECT line_id, "column", NULL, original FROM y WHERE len(years) = 0
+)"""
+
+# Reference SQL (DuckDB dialect) for normalize_dates.
+NORMALIZE_DATES_SQL = _PARSED_DATES + "\nSELECT DISTINCT line_id, \"column\", value, original FROM parsed\n"

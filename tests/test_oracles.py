@@ -69,6 +69,8 @@ CASES = [
     (jobs.promote_schema, resolution.PROMOTE_SCHEMA_SQL),
     (jobs.assemble_entities, resolution.ASSEMBLE_ENTITIES_SQL),
     (jobs.match_candidates, resolution.MATCH_CANDIDATES_SQL),
+    (jobs.normalize_dates, cleaning.NORMALIZE_DATES_SQL),
+    (jobs.recent_enforcements, domain.RECENT_ENFORCEMENTS_SQL),
 ]
 
 
