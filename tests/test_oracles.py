@@ -71,6 +71,9 @@ CASES = [
     (jobs.match_candidates, resolution.MATCH_CANDIDATES_SQL),
     (jobs.normalize_dates, cleaning.NORMALIZE_DATES_SQL),
     (jobs.recent_enforcements, domain.RECENT_ENFORCEMENTS_SQL),
+    (reporting.list_gap, search.LIST_GAP_SQL),
+    (reporting.sanction_timeline, search.SANCTION_TIMELINE_SQL),
+    (reporting.link_paths, graph.LINK_PATHS_SQL),
 ]
 
 
