@@ -490,3 +490,69 @@ SELECT coalesce(s.entity_id, c.entity_id) AS entity_id,
        CASE WHEN c.entity_id IS NULL THEN 'new' WHEN s.entity_id IS NULL THEN 'unseen' ELSE 'updated' END AS status
 FROM seen s FULL OUTER JOIN cur c ON s.entity_id = c.entity_id
 """
+
+# Reference SQL (DuckDB dialect) for diff_runs between the middle and the greatest release.
+DIFF_RUNS_SQL = """
+WITH vs AS (SELECT DISTINCT version FROM statements),
+bv AS (SELECT max(version) AS v FROM vs),
+av AS (SELECT max(version) AS v FROM vs WHERE version < (SELECT v FROM bv)),
+two AS (SELECT * FROM statements WHERE version = (SELECT v FROM av) OR version = (SELECT v FROM bv)),
+base AS (
+    SELECT true AS with_external, version, coalesce(canonical_id, entity_id) AS key, schema, prop, value FROM two
+    UNION ALL
+    SELECT false, version, coalesce(canonical_id, entity_id), schema, prop, value FROM two WHERE NOT external
+),
+c AS (
+    SELECT with_external, version, key, list_sort(list_distinct(list(schema))) AS sch,
+           coalesce(list_sort(list_distinct(list(prop || ':' || value) FILTER (WHERE prop <> 'id'))), []) AS props
+    FROM base GROUP BY ALL
+),
+a AS (SELECT * FROM c WHERE version = (SELECT v FROM av)),
+b AS (SELECT * FROM c WHERE version = (SELECT v FROM bv))
+SELECT DISTINCT a.with_external, a.key AS entity_id, 'a_only' AS side FROM a
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.with_external = a.with_external AND b.key = a.key AND b.sch = a.sch AND b.props = a.props)
+UNION
+SELECT DISTINCT b.with_external, b.key, 'b_only' FROM b
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.with_external = b.with_external AND a.key = b.key AND a.sch = b.sch AND a.props = b.props)
+"""
+
+# Reference SQL (DuckDB dialect) for merge_aware_delta.
+MERGE_AWARE_DELTA_SQL = """
+WITH vs AS (SELECT DISTINCT version FROM statements),
+cv AS (SELECT max(version) AS v FROM vs),
+pv AS (SELECT max(version) AS v FROM vs WHERE version < (SELECT v FROM cv)),
+cur AS (
+    SELECT coalesce(canonical_id, entity_id) AS key, list_sort(list_distinct(list(schema))) AS sch,
+           coalesce(list_sort(list_distinct(list(prop || ':' || value)
+               FILTER (WHERE prop NOT IN ('id', 'topics', 'position', 'education', 'modifiedAt')))), []) AS props
+    FROM statements WHERE version = (SELECT v FROM cv) AND NOT external GROUP BY 1
+),
+prev AS (
+    SELECT coalesce(canonical_id, entity_id) AS key, list_sort(list_distinct(list(schema))) AS sch,
+           coalesce(list_sort(list_distinct(list(prop || ':' || value)
+               FILTER (WHERE prop NOT IN ('id', 'topics', 'position', 'education', 'modifiedAt')))), []) AS props
+    FROM statements WHERE version = (SELECT v FROM pv) AND NOT external GROUP BY 1
+),
+refs AS (
+    SELECT DISTINCT coalesce(canonical_id, entity_id) AS survivor, entity_id
+    FROM statements WHERE version = (SELECT v FROM cv) AND NOT external
+),
+prev_only AS (SELECT key FROM prev WHERE key NOT IN (SELECT key FROM cur)),
+merged AS (
+    SELECT r.survivor AS key, list_sort(list_distinct(list(p.key))) AS merged
+    FROM prev_only p JOIN refs r ON r.entity_id = p.key GROUP BY r.survivor
+),
+gone AS (SELECT key FROM prev_only WHERE key IN (SELECT entity_id FROM refs)),
+allk AS (SELECT key FROM cur UNION SELECT key FROM prev),
+ops AS (
+    SELECT a.key AS entity_id,
+           CASE WHEN c.key IS NOT NULL AND m.key IS NOT NULL THEN 'MOD'
+                WHEN p.key IS NULL THEN 'ADD'
+                WHEN c.key IS NULL THEN 'DEL'
+                WHEN c.sch <> p.sch OR c.props <> p.props THEN 'MOD' END AS op,
+           coalesce(m.merged, []) AS merged
+    FROM allk a LEFT JOIN cur c USING (key) LEFT JOIN prev p USING (key) LEFT JOIN merged m USING (key)
+    WHERE a.key NOT IN (SELECT key FROM gone)
+)
+SELECT * FROM ops WHERE op IS NOT NULL
+"""

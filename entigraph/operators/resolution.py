@@ -492,7 +492,7 @@ FROM g WHERE len(keys) = 2 AND open_n = 1 AND closed_n = 1
 """
 
 
-def _lattice_sql() -> str:
+def lattice_sql() -> str:
     """The schema lattice as two SQL value lists: descendant masks and mask names."""
     masks = ", ".join(f"('{s}', {lattice.descendant_mask(s)})" for s in lattice.all_schemata())
     names = ", ".join(f"({m}, '{s}')" for m, s in sorted(lattice.mask_to_schema().items()))
@@ -501,7 +501,7 @@ def _lattice_sql() -> str:
 
 # Reference SQL (DuckDB dialect) for candidate_pairs (top 10,000).
 CANDIDATE_PAIRS_SQL = (
-    "WITH " + _lattice_sql() + """,
+    "WITH " + lattice_sql() + """,
 rel AS (
     SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
     WHERE version = (SELECT max(version) FROM statements) AND NOT external
@@ -547,7 +547,7 @@ LIMIT 10000
 
 # Reference SQL (DuckDB dialect) for promote_schema.
 PROMOTE_SCHEMA_SQL = (
-    "WITH " + _lattice_sql() + """,
+    "WITH " + lattice_sql() + """,
 rel AS (SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements WHERE version = (SELECT max(version) FROM statements)),
 k AS (SELECT r.key, bit_and(m.mask) AS mask FROM rel r JOIN schema_masks m ON m.schema = r.schema GROUP BY r.key)
 SELECT k.key AS entity_id, n.schema, n.schema IS NULL AS conflict FROM k LEFT JOIN mask_names n ON n.mask = k.mask
@@ -556,7 +556,7 @@ SELECT k.key AS entity_id, n.schema, n.schema IS NULL AS conflict FROM k LEFT JO
 
 # Reference SQL (DuckDB dialect) for assemble_entities.
 ASSEMBLE_ENTITIES_SQL = (
-    "WITH " + _lattice_sql() + """,
+    "WITH " + lattice_sql() + """,
 rel AS (
     SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
     WHERE version = (SELECT max(version) FROM statements) AND NOT external
@@ -581,7 +581,7 @@ FROM head JOIN k USING (key) JOIN mask_names n ON n.mask = k.mask LEFT JOIN cap
 
 # Reference SQL (DuckDB dialect) for match_candidates: sanctions index, PEP subjects, k = 75.
 MATCH_CANDIDATES_SQL = (
-    "WITH RECURSIVE " + _lattice_sql() + """,
+    "WITH RECURSIVE " + lattice_sql() + """,
 walk(scope, node, path) AS (
     SELECT name, name, [name] FROM datasets
     UNION ALL

@@ -74,6 +74,9 @@ CASES = [
     (reporting.list_gap, search.LIST_GAP_SQL),
     (reporting.sanction_timeline, search.SANCTION_TIMELINE_SQL),
     (reporting.link_paths, graph.LINK_PATHS_SQL),
+    (jobs.diff_runs, history.DIFF_RUNS_SQL),
+    (jobs.merge_aware_delta, history.MERGE_AWARE_DELTA_SQL),
+    (reporting.expand_matches, graph.EXPAND_MATCHES_SQL),
 ]
 
 
