@@ -694,3 +694,36 @@ parsed AS (
 
 # Reference SQL (DuckDB dialect) for normalize_dates.
 NORMALIZE_DATES_SQL = _PARSED_DATES + "\nSELECT DISTINCT line_id, \"column\", value, original FROM parsed\n"
+
+# Reference SQL (DuckDB dialect) for clean_statements.
+CLEAN_STATEMENTS_SQL = """
+WITH rules AS (SELECT * FROM lookup_rules WHERE lookup = 'type.country'),
+s AS (SELECT DISTINCT ON (id) * FROM statements WHERE version = (SELECT max(version) FROM statements) ORDER BY id),
+c AS (SELECT id, prop_type, value AS input, original_value, lower(trim(value)) AS cv FROM s),
+hits AS (
+    SELECT c.id, r.rule_id, r.priority, r."values" AS vals
+    FROM c JOIN rules r ON CASE
+        WHEN r.kind = 'match' THEN (CASE WHEN r.lowercase THEN c.cv = lower(r.pattern) ELSE c.cv = r.pattern END)
+        WHEN r.kind = 'contains' THEN (CASE WHEN r.lowercase THEN contains(c.cv, lower(r.pattern)) ELSE contains(c.cv, r.pattern) END)
+        WHEN r.kind = 'regex' THEN (CASE WHEN r.lowercase THEN regexp_matches(c.cv, lower(r.pattern)) ELSE regexp_matches(c.cv, r.pattern) END)
+        ELSE false END
+),
+win AS (SELECT id, arg_min(vals, (-priority, rule_id)) AS vals FROM hits GROUP BY id),
+x AS (
+    SELECT c.*, CASE WHEN w.id IS NULL THEN c.cv ELSE w.vals[1] END AS looked,
+           nfc_normalize(trim(regexp_replace(c.input, '\\s+', ' ', 'g'))) AS nm
+    FROM c LEFT JOIN win w USING (id)
+),
+y AS (
+    SELECT *, CASE prop_type
+        WHEN 'name' THEN CASE WHEN regexp_matches(nm, '\\p{L}') THEN nm END
+        WHEN 'country' THEN CASE WHEN regexp_full_match(looked, '[a-z]{2}') OR looked IN ('suhh', 'zz') THEN looked END
+        WHEN 'date' THEN nullif(regexp_extract(trim(input), '^(\\d{4}(-\\d{2}(-\\d{2})?)?)', 1), '')
+        ELSE trim(input) END AS value
+    FROM x
+)
+SELECT id, prop_type, value,
+       CASE WHEN value IS NULL OR value <> input THEN input ELSE original_value END AS original_value,
+       (value IS NULL AND input IS NOT NULL) AS rejected
+FROM y
+"""

@@ -77,6 +77,9 @@ CASES = [
     (jobs.diff_runs, history.DIFF_RUNS_SQL),
     (jobs.merge_aware_delta, history.MERGE_AWARE_DELTA_SQL),
     (reporting.expand_matches, graph.EXPAND_MATCHES_SQL),
+    (jobs.clean_statements, cleaning.CLEAN_STATEMENTS_SQL),
+    (reporting.check_assertions, quality.CHECK_ASSERTIONS_SQL),
+    (reporting.catalog_summary, quality.CATALOG_SUMMARY_SQL),
 ]
 
 
