@@ -556,3 +556,46 @@ ops AS (
 )
 SELECT * FROM ops WHERE op IS NOT NULL
 """
+
+# Reference SQL (DuckDB dialect) for target_delta.
+TARGET_DELTA_SQL = """
+WITH vs AS (SELECT DISTINCT version FROM statements),
+cv AS (SELECT max(version) AS v FROM vs),
+pv AS (SELECT max(version) AS v FROM vs WHERE version < (SELECT v FROM cv)),
+cur AS (SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements WHERE version = (SELECT v FROM cv) AND NOT external),
+prev AS (SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements WHERE version = (SELECT v FROM pv) AND NOT external),
+cur_t AS (
+    SELECT key FROM cur GROUP BY key
+    HAVING bool_or(schema IN ('LegalEntity', 'Person', 'Organization', 'Company'))
+       AND bool_or(prop = 'topics' AND value IN ('sanction', 'sanction.linked', 'debarment', 'export.control', 'crime',
+           'crime.fin', 'poi', 'role.pep', 'role.rca', 'corp.disqual', 'role.oligarch'))
+),
+prev_t AS (
+    SELECT key AS pid FROM prev GROUP BY key
+    HAVING bool_or(schema IN ('LegalEntity', 'Person', 'Organization', 'Company'))
+       AND bool_or(prop = 'topics' AND value IN ('sanction', 'sanction.linked', 'debarment', 'export.control', 'crime',
+           'crime.fin', 'poi', 'role.pep', 'role.rca', 'corp.disqual', 'role.oligarch'))
+),
+refs AS (SELECT entity_id AS pid, min(key) AS via_ref FROM cur GROUP BY entity_id),
+keys AS (SELECT DISTINCT key FROM cur),
+rekeyed AS (
+    SELECT p.pid, coalesce(r.via_ref, k.key, p.pid) AS key
+    FROM prev_t p LEFT JOIN refs r ON r.pid = p.pid LEFT JOIN keys k ON k.key = p.pid
+),
+ccur AS (SELECT key, coalesce(list_sort(list_distinct(list(prop || ':' || value) FILTER (WHERE prop <> 'id'))), []) AS c FROM cur GROUP BY key),
+cprev AS (SELECT key AS pid, coalesce(list_sort(list_distinct(list(prop || ':' || value) FILTER (WHERE prop <> 'id'))), []) AS c FROM prev GROUP BY key),
+g AS (SELECT key, count(*) AS n, min(pid) AS pid1 FROM rekeyed GROUP BY key),
+x AS (
+    SELECT coalesce(ct.key, g.key) AS key, ct.key IS NOT NULL AS is_cur, g.n, g.pid1
+    FROM cur_t ct FULL OUTER JOIN g ON g.key = ct.key
+),
+ops AS (
+    SELECT x.key AS entity_id, CASE
+        WHEN x.is_cur AND x.n IS NULL THEN 'ADD'
+        WHEN NOT x.is_cur THEN 'DEL'
+        WHEN x.n >= 2 OR x.pid1 <> x.key THEN 'MERGED'
+        WHEN coalesce(cp.c, []) <> coalesce(cc.c, []) THEN 'MOD' END AS op
+    FROM x LEFT JOIN ccur cc ON cc.key = x.key LEFT JOIN cprev cp ON cp.pid = x.pid1
+)
+SELECT * FROM ops WHERE op IS NOT NULL
+"""

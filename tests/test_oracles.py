@@ -80,6 +80,8 @@ CASES = [
     (jobs.clean_statements, cleaning.CLEAN_STATEMENTS_SQL),
     (reporting.check_assertions, quality.CHECK_ASSERTIONS_SQL),
     (reporting.catalog_summary, quality.CATALOG_SUMMARY_SQL),
+    (jobs.build_occupancies, domain.BUILD_OCCUPANCIES_SQL),
+    (jobs.target_delta, history.TARGET_DELTA_SQL),
 ]
 
 
