@@ -727,3 +727,51 @@ SELECT id, prop_type, value,
        (value IS NULL AND input IS NOT NULL) AS rejected
 FROM y
 """
+
+# Reference SQL (DuckDB dialect) for clean_notes (strip_brackets off).
+CLEAN_NOTES_SQL = """
+WITH pats AS (
+    SELECT coalesce(list(pattern ORDER BY priority DESC, rule_id), []) AS p
+    FROM lookup_rules WHERE lookup = 'notes' AND kind = 'regex'
+),
+n AS (
+    SELECT l.line_id, list_reduce(list_prepend(l.notes, pats.p), lambda acc, x: regexp_replace(acc, x, '', 'g')) AS a
+    FROM list_rows l, pats
+),
+m AS (SELECT line_id, trim(regexp_replace(regexp_replace(a, 'https?://\\S+', ' ', 'g'), '\\s+', ' ', 'g')) AS note FROM n)
+SELECT line_id, note FROM m WHERE note IS NOT NULL AND note <> ''
+"""
+
+# Reference SQL (DuckDB dialect) for validate_identifiers.
+VALIDATE_IDENTIFIERS_SQL = """
+WITH s AS (
+    SELECT DISTINCT ON (id) id, prop, value FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND prop IN ('imoNumber', 'isin') ORDER BY id
+),
+imo AS (
+    SELECT id, prop, value, regexp_extract(upper(regexp_replace(value, '\\s+', '', 'g')), '^(?:IMO)?([0-9]{7})$', 1) AS d FROM s
+    WHERE prop = 'imoNumber'
+),
+isin AS (
+    SELECT id, prop, value, upper(value) AS v,
+           array_to_string(list_transform(string_split(upper(value), ''),
+               lambda c: CASE WHEN regexp_full_match(c, '[A-Z]') THEN CAST(ascii(c) - 55 AS VARCHAR) ELSE c END), '') AS digits
+    FROM s WHERE prop = 'isin'
+),
+checked AS (
+    SELECT id, prop, value,
+           d <> '' AND (7 * CAST(d[1] AS INT) + 6 * CAST(d[2] AS INT) + 5 * CAST(d[3] AS INT) + 4 * CAST(d[4] AS INT)
+               + 3 * CAST(d[5] AS INT) + 2 * CAST(d[6] AS INT)) % 10 = CAST(d[7] AS INT) AS valid,
+           'IMO' || d AS norm
+    FROM imo
+    UNION ALL
+    SELECT id, prop, value,
+           regexp_full_match(v, '[A-Z]{2}[A-Z0-9]{9}[0-9]')
+           AND list_sum(list_transform(range(1, length(digits) + 1), lambda i: CASE
+               WHEN i % 2 = 0 THEN (CAST(substr(reverse(digits), i, 1) AS INT) * 2) // 10 + (CAST(substr(reverse(digits), i, 1) AS INT) * 2) % 10
+               ELSE CAST(substr(reverse(digits), i, 1) AS INT) END)) % 10 = 0 AS valid,
+           v AS norm
+    FROM isin
+)
+SELECT id, prop, value, CASE WHEN valid THEN norm ELSE value END AS normalised, coalesce(valid, false) AS valid FROM checked
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import sha1_hex
 from ..runtime import Output, issues_frame
+from ..sources.landed import READ_JSON_RECORDS_SQL
 
 
 def ingest_ownership_statements(records: DataFrame) -> Output:
@@ -104,3 +105,28 @@ def ownership_statements_to_entities(links: DataFrame, records: DataFrame, prefi
         ).alias("p"),
     ).select("entity_id", "schema", "p.prop", "p.value")
     return party_rows.unionByName(link_rows.where(F.col("value").isNotNull())).distinct()
+
+# Reference SQL (DuckDB dialect) for ingest_ownership_statements.
+INGEST_OWNERSHIP_STATEMENTS_SQL = "WITH recs AS (" + READ_JSON_RECORDS_SQL + """),
+r AS (SELECT file_id, statement_id, statement_type, CAST(record AS JSON) AS js FROM recs),
+ents AS (SELECT DISTINCT file_id, statement_id FROM r WHERE statement_type = 'entityStatement'),
+known AS (SELECT DISTINCT file_id, statement_id FROM r WHERE statement_type = 'personStatement' AND js ->> 'personType' = 'knownPerson'),
+own AS (
+    SELECT file_id, statement_id, js ->> '$.subject.describedByEntityStatement' AS asset_ref,
+           js ->> '$.interestedParty.describedByPersonStatement' AS person_ref,
+           js ->> '$.interestedParty.describedByEntityStatement' AS entity_ref,
+           CAST(js -> 'interests' AS JSON[]) AS interests
+    FROM r WHERE statement_type = 'ownershipOrControlStatement'
+),
+ok AS (
+    SELECT o.*, CASE WHEN k.statement_id IS NOT NULL THEN o.person_ref WHEN e2.statement_id IS NOT NULL THEN o.entity_ref END AS owner_ref
+    FROM own o
+    JOIN ents e1 ON e1.file_id = o.file_id AND e1.statement_id = o.asset_ref
+    LEFT JOIN known k ON k.file_id = o.file_id AND k.statement_id = o.person_ref
+    LEFT JOIN ents e2 ON e2.file_id = o.file_id AND e2.statement_id = o.entity_ref
+),
+i AS (SELECT file_id, statement_id, owner_ref, asset_ref, unnest(interests) AS it FROM ok WHERE owner_ref IS NOT NULL)
+SELECT file_id, statement_id, owner_ref, asset_ref, it ->> 'type' AS interest_type,
+       CAST(it -> '$.share.exact' AS DOUBLE) AS share, it ->> 'startDate' AS start_date
+FROM i
+"""

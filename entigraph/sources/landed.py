@@ -426,3 +426,34 @@ WITH d AS (
 SELECT file_id, dataset, dump_date, coalesce(dump_date = max(dump_date) OVER (PARTITION BY dataset), false) AS is_latest
 FROM d
 """
+
+# Lines of landed files of one type as a SQL CTE (DuckDB dialect); {mime} is filled in.
+_LINES_SQL = """
+WITH f AS (SELECT file_id, decode(content) AS text FROM landed_files WHERE mime_type = '{mime}'),
+l AS (
+    SELECT file_id, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no, unnest(lines) AS raw
+    FROM (SELECT file_id, string_split(text, chr(10)) AS lines FROM f)
+),
+lines AS (SELECT file_id, line_no, regexp_replace(raw, '\\r$', '') AS line FROM l)"""
+
+# Reference SQL (DuckDB dialect) for read_fixed_width.
+READ_FIXED_WIDTH_SQL = _LINES_SQL.replace("{mime}", "text/plain") + """,
+k AS (
+    SELECT *, substr(line, 9, 1) AS t FROM lines
+    WHERE line_no > 1 AND NOT starts_with(line, '99999999') AND substr(line, 9, 1) IN ('1', '2') AND length(line) >= 9
+)
+SELECT file_id, line_no, t AS record_type, nullif(trim(substr(line, 1, 8)), '') AS record_id,
+       CASE WHEN t = '1' THEN nullif(trim(substr(line, 10, 160)), '') END AS name,
+       CASE WHEN t = '2' THEN nullif(trim(substr(line, 10, 12)), '') END AS person_no,
+       CASE WHEN t = '2' THEN nullif(trim(substr(line, 22, 50)), '') END AS last_name,
+       CASE WHEN t = '2' THEN nullif(trim(substr(line, 72, 50)), '') END AS first_name,
+       CASE WHEN t = '2' THEN nullif(trim(substr(line, 122, 8)), '') END AS birth_date
+FROM k
+"""
+
+# Reference SQL (DuckDB dialect) for read_json_records.
+READ_JSON_RECORDS_SQL = _LINES_SQL.replace("{mime}", "application/x-ndjson") + """
+SELECT file_id, line_no, CAST(line AS JSON) ->> 'statementID' AS statement_id,
+       CAST(line AS JSON) ->> 'statementType' AS statement_type, line AS record
+FROM lines WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+"""

@@ -2,8 +2,8 @@
 
 import pytest
 
-from entigraph.operators import cleaning, clusters, domain, entities, exports, graph, history, quality, reports, resolution, search
-from entigraph.plans import jobs, reporting
+from entigraph.operators import cleaning, clusters, domain, entities, exports, graph, history, ingest, quality, reports, resolution, search
+from entigraph.plans import jobs, pipelines, reporting
 from entigraph.sources import landed, statements
 
 from .helpers import duck, rows_of_spark, rows_of_sql
@@ -82,6 +82,11 @@ CASES = [
     (reporting.catalog_summary, quality.CATALOG_SUMMARY_SQL),
     (jobs.build_occupancies, domain.BUILD_OCCUPANCIES_SQL),
     (jobs.target_delta, history.TARGET_DELTA_SQL),
+    (jobs.read_fixed_width, landed.READ_FIXED_WIDTH_SQL),
+    (jobs.read_json_records, landed.READ_JSON_RECORDS_SQL),
+    (pipelines.ingest_ownership_statements, ingest.INGEST_OWNERSHIP_STATEMENTS_SQL),
+    (jobs.clean_notes, cleaning.CLEAN_NOTES_SQL),
+    (jobs.validate_identifiers, cleaning.VALIDATE_IDENTIFIERS_SQL),
 ]
 
 
