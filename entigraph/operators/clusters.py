@@ -178,3 +178,11 @@ off AS (
 SELECT DISTINCT c.entity_id, c.cluster AS canonical_id, o.official
 FROM cl c JOIN off o USING (cluster) WHERE c.dataset = 'mr_provisional_journal'
 """
+
+# Reference SQL (DuckDB dialect) for canonicalize.
+CANONICALIZE_SQL = _CLUSTERS + """,
+s AS (SELECT DISTINCT id, entity_id, prop, prop_type, value FROM statements WHERE version = (SELECT max(version) FROM statements))
+SELECT s.id, s.entity_id, coalesce(m1.canonical_id, s.entity_id) AS canonical_id, s.prop,
+       CASE WHEN s.prop_type = 'entity' THEN coalesce(m2.canonical_id, s.value) ELSE s.value END AS value
+FROM s LEFT JOIN mapping m1 ON m1.entity_id = s.entity_id LEFT JOIN mapping m2 ON m2.entity_id = s.value
+"""

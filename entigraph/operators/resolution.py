@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lattice
 from ..runtime import cut_lineage
+from .clusters import _CLUSTERS as CLUSTERS_CTE
 from .clusters import QID, cluster_members, counting_judgements
 from .entities import with_key
 
@@ -640,3 +641,24 @@ SELECT subject_id, candidate_id, score, CAST(rank AS INTEGER) AS rank FROM (
 ) WHERE rank <= 75
 """
 )
+
+# Reference SQL (DuckDB dialect) for blocking_recall: blocking keyed by source entity IDs.
+BLOCKING_RECALL_SQL = (
+    CLUSTERS_CTE
+    + ",\npairs AS ("
+    + CANDIDATE_PAIRS_SQL.replace("coalesce(canonical_id, entity_id) AS key", "entity_id AS key")
+    + """),
+present AS (SELECT DISTINCT entity_id FROM statements WHERE version = (SELECT max(version) FROM statements) AND NOT external),
+mem AS (SELECT * FROM members WHERE member IN (SELECT entity_id FROM present)),
+big AS (SELECT canonical_id FROM mem GROUP BY canonical_id HAVING count(*) >= 2),
+inc AS (SELECT * FROM mem WHERE canonical_id IN (SELECT canonical_id FROM big)),
+tp AS (
+    SELECT p.left_id, p.right_id FROM pairs p
+    JOIN inc l ON l.member = p.left_id JOIN inc r ON r.member = p.right_id AND r.canonical_id = l.canonical_id
+),
+found AS (SELECT left_id AS m FROM tp UNION SELECT right_id FROM tp)
+SELECT count(*) AS ids_in_clusters, count(*) FILTER (WHERE member IN (SELECT m FROM found)) AS ids_found,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE member IN (SELECT m FROM found)) / count(*) END AS recall
+FROM inc
+"""
+)
