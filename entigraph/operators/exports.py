@@ -385,3 +385,48 @@ SELECT key AS entity_id, max(schema) AS schema,
        coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'topics'))), []) AS topics
 FROM rel GROUP BY key
 """
+
+
+def _assemble_sql() -> str:
+    from .resolution import ASSEMBLE_ENTITIES_SQL
+
+    return ASSEMBLE_ENTITIES_SQL
+
+
+def _cell_sql(values: str) -> str:
+    """SQL (DuckDB dialect) for an export cell over a list expression."""
+    cleaned = f"list_transform(coalesce({values}, []), lambda x: replace(trim(x), ';', ','))"
+    kept = f"list_filter({cleaned}, lambda x: x IS NOT NULL AND x <> '')"
+    return f"coalesce(array_to_string(list_sort(list_distinct({kept})), ';'), '')"
+
+
+# Reference SQL (DuckDB dialect) for export_maritime.
+EXPORT_MARITIME_SQL = (
+    "WITH ents AS (" + _assemble_sql() + """),
+rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+tv AS (
+    SELECT key, list(value) FILTER (WHERE prop_type = 'country' AND prop <> 'flag') AS cn, list(value) FILTER (WHERE prop = 'flag') AS fl
+    FROM rel GROUP BY key
+),
+v AS (
+    SELECT e.*, tv.cn, tv.fl,
+           list_distinct(list_filter(list_transform(coalesce(map_extract_value(e.properties, 'imoNumber'), []), lambda x: trim(x)), lambda x: x <> '')) AS imos
+    FROM ents e LEFT JOIN tv ON tv.key = e.id WHERE e.schema = 'Vessel'
+)
+SELECT 'VESSEL' AS type, coalesce(caption, '') AS caption, replace(unnest(CASE WHEN len(imos) > 0 THEN imos ELSE [''] END), ';', ',') AS imo,
+       """ + _cell_sql("list_filter(map_extract_value(properties, 'topics'), lambda t: t IN ('sanction', 'sanction.linked', 'debarment', "
+                      "'export.control', 'crime', 'crime.fin', 'poi', 'role.pep', 'role.rca', 'corp.disqual', 'role.oligarch'))") + """ AS risk,
+       """ + _cell_sql("cn") + """ AS countries,
+       """ + _cell_sql("fl") + """ AS flag,
+       """ + _cell_sql("map_extract_value(properties, 'mmsi')") + """ AS mmsi,
+       id,
+       """ + _cell_sql("map_extract_value(properties, 'sourceUrl')") + """ AS url,
+       """ + _cell_sql("datasets") + """ AS datasets,
+       """ + _cell_sql("list_filter(list_concat(coalesce(map_extract_value(properties, 'name'), []), "
+                      "coalesce(map_extract_value(properties, 'alias'), [])), lambda x: x <> coalesce(caption, ''))") + """ AS aliases
+FROM v
+"""
+)

@@ -89,6 +89,7 @@ CASES = [
     (jobs.validate_identifiers, cleaning.VALIDATE_IDENTIFIERS_SQL),
     (jobs.canonicalize, clusters.CANONICALIZE_SQL),
     (jobs.blocking_recall, resolution.BLOCKING_RECALL_SQL),
+    (reporting.export_maritime, exports.EXPORT_MARITIME_SQL),
 ]
 
 
