@@ -430,3 +430,60 @@ SELECT 'VESSEL' AS type, coalesce(caption, '') AS caption, replace(unnest(CASE W
 FROM v
 """
 )
+
+# Reference SQL (DuckDB dialect) for export_simple_targets.
+EXPORT_SIMPLE_TARGETS_SQL = (
+    "WITH ents AS (" + _assemble_sql() + """),
+rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+t AS (
+    SELECT key FROM rel GROUP BY key
+    HAVING bool_or(schema IN ('LegalEntity', 'Person', 'Organization', 'Company'))
+       AND bool_or(prop = 'topics' AND value IN ('sanction', 'sanction.linked', 'debarment', 'export.control', 'crime',
+           'crime.fin', 'poi', 'role.pep', 'role.rca', 'corp.disqual', 'role.oligarch'))
+),
+tv AS (
+    SELECT key, list(value) FILTER (WHERE prop_type = 'country') AS tc, list(value) FILTER (WHERE prop_type = 'address') AS ta,
+           list(value) FILTER (WHERE prop_type = 'identifier' AND prop <> 'programId') AS ti,
+           list(value) FILTER (WHERE prop_type = 'phone') AS tp, list(value) FILTER (WHERE prop_type = 'email') AS te
+    FROM rel GROUP BY key
+),
+sanc AS (
+    SELECT key, list_distinct(list(value) FILTER (WHERE prop = 'entity')) AS targets,
+           coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'program'))), []) AS program,
+           coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'reason'))), []) AS reason,
+           coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'status'))), []) AS status,
+           coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'startDate'))), []) AS sdate,
+           coalesce(list_sort(list_distinct(list(value) FILTER (WHERE prop = 'endDate'))), []) AS edate,
+           coalesce(list(value) FILTER (WHERE prop = 'programId'), []) AS pids
+    FROM rel WHERE schema = 'Sanction' GROUP BY key
+),
+sd AS (SELECT unnest(targets) AS tkey, array_to_string(program || reason || status || sdate || edate, ' - ') AS descr, pids FROM sanc),
+pt AS (SELECT tkey, list(descr) AS s_desc, flatten(list(pids)) AS s_programs FROM sd GROUP BY tkey),
+addr AS (SELECT key AS addr_id, value AS afull FROM rel WHERE schema = 'Address' AND prop = 'full'),
+la AS (SELECT r.key AS tkey, list(a.afull) AS l_addr FROM rel r JOIN addr a ON a.addr_id = r.value WHERE r.prop = 'addressEntity' GROUP BY r.key),
+b AS (
+    SELECT e.id, e.schema, e.caption, e.properties, e.datasets, e.first_seen, e.last_seen,
+           tv.tc, tv.ta, tv.ti, tv.tp, tv.te, pt.s_desc, pt.s_programs, la.l_addr
+    FROM t JOIN ents e ON e.id = t.key LEFT JOIN tv ON tv.key = e.id LEFT JOIN pt ON pt.tkey = e.id LEFT JOIN la ON la.tkey = e.id
+)
+SELECT id, schema, coalesce(caption, '') AS name,
+       """ + _cell_sql("list_filter(coalesce(map_extract_value(properties, 'name'), []) || coalesce(map_extract_value(properties, 'alias'), []), "
+                      "lambda x: x <> coalesce(caption, ''))") + """ AS aliases,
+       """ + _cell_sql("map_extract_value(properties, 'birthDate')") + """ AS birth_date,
+       """ + _cell_sql("tc") + """ AS countries,
+       """ + _cell_sql("coalesce(ta, []) || coalesce(l_addr, [])") + """ AS addresses,
+       """ + _cell_sql("ti") + """ AS identifiers,
+       """ + _cell_sql("s_desc") + """ AS sanctions,
+       """ + _cell_sql("tp") + """ AS phones,
+       """ + _cell_sql("te") + """ AS emails,
+       """ + _cell_sql("coalesce(map_extract_value(properties, 'programId'), []) || coalesce(s_programs, [])") + """ AS program_ids,
+       """ + _cell_sql("datasets") + """ AS dataset,
+       strftime(first_seen, '%Y-%m-%dT%H:%M:%S') AS first_seen,
+       strftime(last_seen, '%Y-%m-%dT%H:%M:%S') AS last_seen,
+       strftime(last_seen, '%Y-%m-%dT%H:%M:%S') AS last_change
+FROM b
+"""
+)

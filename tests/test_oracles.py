@@ -90,6 +90,7 @@ CASES = [
     (jobs.canonicalize, clusters.CANONICALIZE_SQL),
     (jobs.blocking_recall, resolution.BLOCKING_RECALL_SQL),
     (reporting.export_maritime, exports.EXPORT_MARITIME_SQL),
+    (reporting.export_simple_targets, exports.EXPORT_SIMPLE_TARGETS_SQL),
 ]
 
 
