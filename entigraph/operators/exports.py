@@ -487,3 +487,34 @@ SELECT id, schema, coalesce(caption, '') AS name,
 FROM b
 """
 )
+
+# Reference SQL (DuckDB dialect) for export_securities.
+EXPORT_SECURITIES_SQL = (
+    "WITH ents AS (" + _assemble_sql() + """),
+rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+orgs AS (
+    SELECT * FROM ents WHERE schema IN ('Organization', 'Company', 'LegalEntity')
+      AND list_contains(coalesce(map_extract_value(properties, 'topics'), []), 'sanction')
+),
+sec AS (
+    SELECT unnest(coalesce(map_extract_value(properties, 'issuer'), [])) AS oid, map_extract_value(properties, 'isin') AS isins
+    FROM ents WHERE schema = 'Security'
+),
+iss AS (SELECT oid, list_distinct(flatten(list(isins))) AS issued FROM sec WHERE isins IS NOT NULL GROUP BY oid),
+ctry AS (SELECT key, list_sort(list_distinct(list(value))) AS countries FROM rel WHERE prop_type = 'country' GROUP BY key),
+j AS (
+    SELECT o.id, o.caption, coalesce(map_extract_value(o.properties, 'isin'), []) AS own, coalesce(i.issued, []) AS issued,
+           o.datasets, coalesce(c.countries, []) AS countries
+    FROM orgs o LEFT JOIN iss i ON i.oid = o.id LEFT JOIN ctry c ON c.key = o.id
+)
+SELECT id, replace(caption, ';', ',') AS caption,
+       list_transform(list_sort(list_distinct(own || issued)), lambda x: replace(x, ';', ',')) AS isins,
+       list_transform(list_sort(own), lambda x: replace(x, ';', ',')) AS own_isins,
+       list_transform(datasets, lambda x: replace(x, ';', ',')) AS datasets,
+       list_transform(countries, lambda x: replace(x, ';', ',')) AS countries
+FROM j WHERE len(list_distinct(own || issued)) > 0
+"""
+)

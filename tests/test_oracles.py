@@ -91,6 +91,7 @@ CASES = [
     (jobs.blocking_recall, resolution.BLOCKING_RECALL_SQL),
     (reporting.export_maritime, exports.EXPORT_MARITIME_SQL),
     (reporting.export_simple_targets, exports.EXPORT_SIMPLE_TARGETS_SQL),
+    (reporting.export_securities, exports.EXPORT_SECURITIES_SQL),
 ]
 
 
