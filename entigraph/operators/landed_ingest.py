@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import sha1_hex
@@ -23,7 +23,9 @@ def ingest_landed_files(files: DataFrame) -> DataFrame:
         "file_id", F.lit("html").alias("format"), F.col("row_no").cast("long").alias("record_no"), F.col("header").alias("field"), "value"
     )
     xml = landed.read_xml_records(files).rows
-    xml_rows = xml.withColumn("record_no", F.monotonically_increasing_id()).select(
+    # Record numbers must not depend on partitioning, so a recomputed task numbers them alike.
+    in_file = Window.partitionBy("file_id").orderBy("subject_id", "type", "name", "birthdate")
+    xml_rows = xml.withColumn("record_no", F.row_number().over(in_file).cast("long")).select(
         "file_id",
         F.lit("xml").alias("format"),
         "record_no",
