@@ -14,6 +14,7 @@ from ..functions import dates, identifiers, rules as R
 from ..functions.unicode import nfc
 from ..functions.text import sha1_hex, squash
 from ..runtime import Output, issues_frame
+from ..sources.statements import one_per_id
 
 # Columns of a sanctions list row that the list mapping reads, and bookkeeping columns.
 MAPPED_COLUMNS = (
@@ -130,7 +131,7 @@ def clean_statements(st: DataFrame, rules: DataFrame) -> Output:
     original_value, rejected.
     """
     rs = R.load_rules(rules, "type.country")
-    one = st.dropDuplicates(["id"])
+    one = one_per_id(st)
     raw = F.col("value")
     name_v = nfc(squash(raw))
     name_v = F.when(F.regexp_like(name_v, F.lit(r"\p{L}")), name_v)
@@ -175,7 +176,7 @@ def validate_identifiers(st: DataFrame) -> Output:
 
     Rows: id, prop, value, normalised, valid.
     """
-    one = st.where(F.col("prop").isin("imoNumber", "isin")).dropDuplicates(["id"])
+    one = one_per_id(st.where(F.col("prop").isin("imoNumber", "isin")))
     imo_ok, imo_norm = identifiers.imo_parts(F.col("value"))
     isin_ok, isin_norm = identifiers.isin_parts(F.col("value"))
     valid = F.when(F.col("prop") == "imoNumber", imo_ok).otherwise(isin_ok)
@@ -239,7 +240,7 @@ def normalize_numbers(st: DataFrame) -> Output:
     Whole numbers stay whole; others are rounded half-even to two decimals.  Ton
     spellings become 't'.  Rows: id, value, number, unit.
     """
-    one = st.where(F.col("prop_type") == "number").dropDuplicates(["id"])
+    one = one_per_id(st.where(F.col("prop_type") == "number"))
     v = F.trim(F.col("value"))
     lead = F.regexp_extract(v, r"^(-?[0-9][0-9,]*(?:\.[0-9]+)?)", 1)
     rest = F.trim(F.substr(v, F.length(lead) + 1, F.length(v)))
@@ -698,7 +699,10 @@ NORMALIZE_DATES_SQL = _PARSED_DATES + "\nSELECT DISTINCT line_id, \"column\", va
 # Reference SQL (DuckDB dialect) for clean_statements.
 CLEAN_STATEMENTS_SQL = """
 WITH rules AS (SELECT * FROM lookup_rules WHERE lookup = 'type.country'),
-s AS (SELECT DISTINCT ON (id) * FROM statements WHERE version = (SELECT max(version) FROM statements) ORDER BY id),
+s AS (
+    SELECT DISTINCT ON (id) * FROM statements WHERE version = (SELECT max(version) FROM statements)
+    ORDER BY id, entity_id NULLS FIRST, canonical_id NULLS FIRST, prop NULLS FIRST, prop_type NULLS FIRST, schema NULLS FIRST, value NULLS FIRST, original_value NULLS FIRST, dataset NULLS FIRST, origin NULLS FIRST, lang NULLS FIRST, external NULLS FIRST, first_seen NULLS FIRST, last_seen NULLS FIRST, version NULLS FIRST
+),
 c AS (SELECT id, prop_type, value AS input, original_value, lower(trim(value)) AS cv FROM s),
 hits AS (
     SELECT c.id, r.rule_id, r.priority, r."values" AS vals

@@ -16,6 +16,7 @@ from ..functions import dates
 from ..functions import rules as R
 from ..functions.text import sha1_hex, squash
 from ..runtime import Output, issues_frame
+from ..sources.statements import one_per_id
 from .cleaning import build_addresses, clean_notes, normalize_dates, split_values, with_entity_ids
 from .domain import build_occupancies, build_sanctions
 
@@ -58,7 +59,7 @@ def to_statements(triples: DataFrame, version: str, as_of: datetime, origin: str
     The statement ID hashes dataset, entity, property, value and the external flag.
     """
     ts = F.lit(as_of).cast("timestamp")
-    return triples.select(
+    out = triples.select(
         sha1_hex(F.col("dataset"), F.col("entity_id"), F.col("prop"), F.col("value"), F.lit("false")).alias("id"),
         "entity_id",
         F.lit(None).cast("string").alias("canonical_id"),
@@ -74,7 +75,8 @@ def to_statements(triples: DataFrame, version: str, as_of: datetime, origin: str
         ts.alias("first_seen"),
         ts.alias("last_seen"),
         F.lit(version).alias("version"),
-    ).dropDuplicates(["id"])
+    )
+    return one_per_id(out)
 
 
 def _triple(df: DataFrame, schema: Column, prop: str, value: Column, original: Column | None = None) -> DataFrame:

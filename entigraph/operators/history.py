@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import sorted_set
+from ..sources.statements import one_per_id
 from .entities import select_targets, with_key
 
 # Properties left out of the merge-aware change feed because they change on every run.
@@ -21,7 +22,7 @@ def write_statements(rel: DataFrame, mapping: DataFrame) -> DataFrame:
 
     All copied columns of a row come from one input row with that id.
     """
-    one = rel.dropDuplicates(["id"])
+    one = one_per_id(rel)
     m = mapping.select(F.col("entity_id").alias("_m"), F.col("canonical_id").alias("_c"))
     out = one.join(m, F.col("entity_id") == F.col("_m"), "left")
     return out.select(

@@ -196,7 +196,7 @@ def resolve_clusters(spark: SparkSession, root: str) -> DataFrame:
 def canonicalize(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     mapping = clusters.resolve_clusters(t.judgements)
-    one = stmts.latest(t.statements, None).dropDuplicates(["id"])
+    one = stmts.one_per_id(stmts.latest(t.statements, None))
     out = clusters.canonical_of(one, mapping, "entity_id", "canonical_id2")
     out = clusters.canonical_of(out, mapping, "value", "mapped_value")
     return out.select(

@@ -130,3 +130,13 @@ SELECT DISTINCT w.scope, w.node AS dataset
 FROM walk w JOIN datasets d ON d.name = w.node
 WHERE d.kind IN ('source', 'external')
 """
+
+
+def one_per_id(st: DataFrame, key: str = "id") -> DataFrame:
+    """One row per statement id: the least row of the id, compared column by column.
+
+    Unlike keeping the first row seen, the choice does not depend on task order, so a
+    recomputed task after a lost executor picks the same row.
+    """
+    others = [c for c in st.columns if c != key]
+    return st.groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, "_row.*")

@@ -95,15 +95,9 @@ CASES = [
 ]
 
 
-# Jobs that keep one arbitrary row per statement id.
-ONE_ROW_PER_ID = {"canonicalize"}
-
-
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_dir, job, sql, folder):
-    if folder == "odd" and job.__name__ in ONE_ROW_PER_ID:
-        pytest.skip("the odd tables reuse statement ids for different rows; which row is kept is open")
     path = f"{data_dir}/{folder}"
     df = job(spark, path)
     got = rows_of_spark(df)
