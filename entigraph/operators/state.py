@@ -47,7 +47,8 @@ def registry_tables(records: DataFrame) -> DataFrame:
         .unionByName(latest.select(F.explode("directorships.director").alias("p")))
         .where(F.col("p.id").isNotNull())
         .groupBy(F.col("p.id").alias("id"))
-        .agg(F.max_by("p", "p.seen_date").alias("p"))
+        .agg(F.max(F.struct(F.col("p.seen_date").alias("seen"), F.col("p").alias("p"))).alias("best"))
+        .select("id", F.col("best.p").alias("p"))
         .select(F.lit("persons").alias("table"), "id", F.to_json("p").alias("record"))
     )
     owner_les = latest.select(F.explode("ownerships.owner.legal_entity").alias("e")).where(F.col("e.id").isNotNull())
@@ -55,7 +56,8 @@ def registry_tables(records: DataFrame) -> DataFrame:
         latest.select(F.col("legal_entity").alias("e"))
         .unionByName(owner_les)
         .groupBy(F.col("e.id").alias("id"))
-        .agg(F.max_by("e", "e.seen_date").alias("e"))
+        .agg(F.max(F.struct(F.col("e.seen_date").alias("seen"), F.col("e").alias("e"))).alias("best"))
+        .select("id", F.col("best.e").alias("e"))
         .select(F.lit("legal_entities").alias("table"), "id", F.to_json("e").alias("record"))
     )
     return own.unionByName(dirs).unionByName(succ).unionByName(people).unionByName(les)
