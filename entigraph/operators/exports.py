@@ -14,6 +14,7 @@ from ..functions import lattice
 from ..functions.text import RISK_TOPICS, cell, sorted_set, squash, utc_text
 from .entities import prop_values, with_key
 
+
 def _empty():
     return F.array().cast("array<string>")
 
@@ -91,6 +92,7 @@ def export_simple_targets(ent: DataFrame, rel: DataFrame, targets: DataFrame) ->
         .join(per_target.withColumnRenamed("tkey", "id"), "id", "left")
         .join(linked.withColumnRenamed("tkey", "id"), "id", "left")
     )
+
     def arr(c):
         return F.coalesce(F.col(c), _empty())
 
@@ -164,6 +166,7 @@ def export_securities(ent: DataFrame, rel: DataFrame) -> DataFrame:
     j = orgs.join(issued, "id", "left").join(countries, "id", "left")
     own = prop_values(j, "isin")
     allv = F.array_sort(F.array_distinct(F.concat(own, F.coalesce("issued", _empty()))))
+
     def fix(a):
         return F.transform(a, _semi)
 
