@@ -76,8 +76,8 @@ def stopwords(tokens: DataFrame, pct: dict[str, float] = FIELD_STOP_PCT) -> Data
             taken += t
         f = freq.where(F.col("field") == field)
         above = f.where(F.col("n") > threshold).select("field", "token")
-        ties = f.where(F.col("n") == threshold).orderBy("token").limit(rest).select("field", "token")
-        parts.append(above.unionByName(ties))
+        ties = least_tokens(f.where(F.col("n") == threshold).select("token"), rest).withColumn("field", F.lit(field))
+        parts.append(above.unionByName(ties.select("field", "token")))
     if not parts:
         return spark.createDataFrame([], "field string, token string")
     out = parts[0]
@@ -86,6 +86,47 @@ def stopwords(tokens: DataFrame, pct: dict[str, float] = FIELD_STOP_PCT) -> Data
     return out
 
 
+def least_tokens(tokens: DataFrame, n: int, small: int = 100_000) -> DataFrame:
+    """The ``n`` least distinct values of column ``token``, exactly.
+
+    Tokens are narrowed by prefix: each step counts the tokens per next prefix
+    character inside the current boundary bucket (a histogram no larger than the
+    alphabet), keeps every bucket below the boundary whole and descends into the
+    boundary bucket.  Only a bucket of at most ``small`` tokens is sorted, so no
+    single task orders a whole field.  Rows: token.
+    """
+    chosen = []
+    cand = tokens.select("token")
+    remaining = n
+    depth = 1
+    while remaining > 0:
+        total = cand.count()
+        if total <= remaining:
+            chosen.append(cand)
+            break
+        if total <= small:
+            chosen.append(cand.orderBy("token").limit(remaining))
+            break
+        prefix = F.substr(F.col("token"), F.lit(1), F.lit(depth))
+        hist = sorted((r["p"], r["c"]) for r in cand.groupBy(prefix.alias("p")).agg(F.count("*").alias("c")).collect())
+        below = 0
+        for p, c in hist:
+            if below + c >= remaining:
+                if below:
+                    chosen.append(cand.where(prefix < F.lit(p)))
+                remaining -= below
+                cand = cand.where(prefix == F.lit(p))
+                break
+            below += c
+        depth += 1
+    if not chosen:
+        return tokens.sparkSession.createDataFrame([], "token string")
+    out = chosen[0]
+    for c in chosen[1:]:
+        out = out.unionByName(c)
+    return out
+
+
 def term_weights(tokens: DataFrame, stop: DataFrame, boost: dict[str, float] = FIELD_BOOST) -> DataFrame:
     """Kept tokens with weight = boost / kept tokens of that entity in that field.
 

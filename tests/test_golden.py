@@ -281,3 +281,18 @@ def test_resolve_countries(spark):
     countries = spark.createDataFrame([(c, c.upper()) for c in ("c1", "c2", "c3", "c4", "c5")], "item string, code string")
     got = {r["item"]: r["country"] for r in resolve_countries(claims, countries).collect()}
     assert got == {"t1": "C1", "r1": "C1", "t2": "C2", "t5": "C5"}
+
+
+@pytest.mark.parametrize("n,small", [(0, 2), (1, 2), (7, 2), (13, 3), (40, 5), (40, 1000)])
+def test_least_tokens_matches_sorting(spark, n, small):
+    import random
+
+    from entigraph.operators.resolution import least_tokens
+
+    rng = random.Random(7)
+    # Made-up tokens with shared prefixes, short prefixes of longer tokens and non-ASCII letters.
+    alphabet = ["a", "b", "é", "z", "0", ":"]
+    tokens = sorted({"np:" + "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 5))) for _ in range(60)})
+    df = spark.createDataFrame([(t,) for t in tokens], "token string")
+    got = sorted(r["token"] for r in least_tokens(df, n, small).collect())
+    assert got == tokens[:n]
