@@ -521,3 +521,24 @@ SELECT id, replace(caption, ';', ',') AS caption,
 FROM j WHERE len(list_distinct(own || issued)) > 0
 """
 )
+
+# Reference SQL (DuckDB dialect) for export_entities; lines compare as parsed JSON.
+EXPORT_ENTITIES_SQL = (
+    "WITH ents AS (" + _assemble_sql() + """),
+rel AS (
+    SELECT *, coalesce(canonical_id, entity_id) AS key FROM statements
+    WHERE version = (SELECT max(version) FROM statements) AND NOT external
+),
+t AS (
+    SELECT key FROM rel GROUP BY key
+    HAVING bool_or(schema IN ('LegalEntity', 'Person', 'Organization', 'Company'))
+       AND bool_or(prop = 'topics' AND value IN ('sanction', 'sanction.linked', 'debarment', 'export.control', 'crime',
+           'crime.fin', 'poi', 'role.pep', 'role.rca', 'corp.disqual', 'role.oligarch'))
+)
+SELECT e.id, CAST(to_json({
+    'id': e.id, 'schema': e.schema, 'caption': e.caption, 'properties': e.properties, 'datasets': e.datasets,
+    'referents': e.referents, 'first_seen': strftime(e.first_seen, '%Y-%m-%dT%H:%M:%S'),
+    'last_seen': strftime(e.last_seen, '%Y-%m-%dT%H:%M:%S'), 'target': t.key IS NOT NULL}) AS VARCHAR) AS line
+FROM ents e LEFT JOIN t ON t.key = e.id
+"""
+)

@@ -103,3 +103,17 @@ def test_matches_reference_sql(spark, data_dir, job, sql, folder):
     got = rows_of_spark(df)
     want = rows_of_sql(duck(path), sql, df.columns)
     assert got == want
+
+
+def _parsed(line):
+    import json
+
+    return {k: v for k, v in json.loads(line).items() if v is not None}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_entities_as_parsed_json(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    got = {r["id"]: _parsed(r["line"]) for r in reporting.export_entities(spark, path).collect()}
+    want = {i: _parsed(line) for i, line in duck(path).sql(exports.EXPORT_ENTITIES_SQL).fetchall()}
+    assert got == want
