@@ -69,3 +69,40 @@ def test_fold_snapshots_matches_day_by_day_fold(spark, data_dir, folder):
         for r in jobs.fold_snapshots(spark, path).collect()
     }
     assert got == want
+
+
+SUFFIXES = ("LLC", "Ltd.", "JSC", "GmbH", "S.A.", "Inc.", "PJSC", "OOO", "Limited")
+
+
+def split_name(name, rules):
+    import re
+
+    if name in rules:
+        return list(rules[name]), False
+    if " and " in name or " & " in name or " + " in name:
+        return [name], True
+    alt = "|".join(re.escape(s) for s in SUFFIXES)
+    text = re.sub(rf",(\s*)(?=(?:{alt})(?![A-Za-z]))", r"\1", name)
+    parts = [p.strip() for p in text.split(",") if p.strip()]
+    has_suffix = [bool(re.search(rf"(?:^|\s)(?:{alt})(?![A-Za-z])", p)) for p in parts]
+    if not parts or (len(parts) == 2 and not any(has_suffix) and not any(" " in p for p in parts)):
+        return [name], False
+    return parts, False
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_party_names_matches_plain_python(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    rows = pq.read_table(os.path.join(path, "list_rows.parquet")).to_pylist()
+    rules = {
+        r["pattern"]: r["values"]
+        for r in sorted(pq.read_table(os.path.join(path, "lookup_rules.parquet")).to_pylist(), key=lambda r: (-r["priority"], r["rule_id"]), reverse=True)
+        if r["lookup"] == "names" and r["kind"] == "match"
+    }
+    want = set()
+    for r in rows:
+        if r["name"] and r["name"].strip() and r["type"].strip().lower() != "person":
+            parts, _ = split_name(r["name"], rules)
+            want |= {(r["line_id"], i + 1, p) for i, p in enumerate(parts)}
+    got = {(r["line_id"], r["part_no"], r["name"]) for r in jobs.split_party_names(spark, path).collect()}
+    assert got == want
