@@ -106,3 +106,47 @@ def test_split_party_names_matches_plain_python(spark, data_dir, folder):
             want |= {(r["line_id"], i + 1, p) for i, p in enumerate(parts)}
     got = {(r["line_id"], r["part_no"], r["name"]) for r in jobs.split_party_names(spark, path).collect()}
     assert got == want
+
+
+def _html_cells(html_text):
+    """Header slugs and data rows of the first table, by splitting on tag starts."""
+    import html as htmllib
+    import re
+
+    def text(fragment):
+        return " ".join(htmllib.unescape(re.sub(r"<[^>]*>", "", fragment)).split())
+
+    def slug(s):
+        return re.sub(r"[^a-z0-9]+", "_", s.lower()).strip("_")
+
+    m = re.search(r"<table\b[^>]*>(.*?)(</table>|$)", html_text, re.S | re.I)
+    if not m:
+        return None, []
+    rows = re.split(r"<tr\b[^>]*>", m.group(1), flags=re.I)[1:]
+    parsed = []
+    for row in rows:
+        row = re.split(r"</tr>", row, flags=re.I)[0]
+        cells = re.split(r"<(t[dh])\b[^>]*>", row, flags=re.I)
+        parsed.append([(cells[i].lower(), text(re.split(r"</t[dh]>", cells[i + 1], flags=re.I)[0])) for i in range(1, len(cells), 2)])
+    if not parsed:
+        return None, []
+    return [slug(t) for _, t in parsed[0]], parsed[1:]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_html_tables_match_regex_split(spark, data_dir, folder):
+    path = os.path.join(data_dir, folder)
+    files = pq.read_table(os.path.join(path, "landed_files.parquet")).to_pylist()
+    want = set()
+    for f in files:
+        if f["mime_type"] != "text/html":
+            continue
+        headers, rows = _html_cells(bytes(f["content"]).decode(f["encoding"] or "utf-8", errors="replace"))
+        if headers is None or any(h == "" for h in headers):
+            continue
+        for i, row in enumerate(rows, start=1):
+            tds = [t for kind, t in row if kind == "td"]
+            if len(tds) == len(headers):
+                want |= {(f["file_id"], i, h, v or None) for h, v in zip(headers, tds)}
+    got = {(r["file_id"], r["row_no"], r["header"], r["value"]) for r in jobs.extract_html_tables(spark, path).collect()}
+    assert got == want
