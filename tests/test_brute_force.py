@@ -150,3 +150,52 @@ def test_html_tables_match_regex_split(spark, data_dir, folder):
                 want |= {(f["file_id"], i, h, v or None) for h, v in zip(headers, tds)}
     got = {(r["file_id"], r["row_no"], r["header"], r["value"]) for r in jobs.extract_html_tables(spark, path).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_detect_drift_matches_plain_python(spark, data_dir, folder):
+    import hashlib
+    import re
+
+    path = os.path.join(data_dir, folder)
+    files = pq.read_table(os.path.join(path, "landed_files.parquet")).to_pylist()
+    by_path = {}
+    for f in files:
+        by_path.setdefault(f["path"], []).append(f)
+    want = set()
+    for fetches in by_path.values():
+        for f in fetches:
+            earlier = [g for g in fetches if g["fetched_at"] < f["fetched_at"]]
+            if not earlier:
+                continue
+            p = max(earlier, key=lambda g: (g["fetched_at"], g["file_id"]))
+
+            def norm(b):
+                return re.sub(r"\s+", "", bytes(b).decode("utf-8", errors="replace").lower())
+
+            want.add((
+                f["file_id"], p["file_id"], f["path"],
+                hashlib.sha1(bytes(f["content"])).digest() != hashlib.sha1(bytes(p["content"])).digest(),
+                norm(f["content"]) != norm(p["content"]),
+            ))
+    got = {tuple(r) for r in jobs.detect_drift(spark, path).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_read_delimited_matches_plain_python(spark, data_dir, folder):
+    import csv
+    import io
+
+    path = os.path.join(data_dir, folder)
+    want = set()
+    for f in pq.read_table(os.path.join(path, "landed_files.parquet")).to_pylist():
+        if f["mime_type"] != "text/csv":
+            continue
+        text = bytes(f["content"]).decode(f["encoding"] or "utf-8", errors="replace")
+        lines = [rec for rec in csv.reader(io.StringIO(text, newline="")) if rec]
+        header = lines[0] if lines else []
+        for n, rec in enumerate(lines[1:], start=1):
+            want |= {(f["file_id"], n, c, v) for c, v in zip(header, rec)}
+    got = {tuple(r) for r in jobs.read_delimited(spark, path).collect()}
+    assert got == want
