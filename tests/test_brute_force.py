@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from entigraph.plans import jobs
+from entigraph.plans import jobs, reporting
 
 
 def _dedupe(records):
@@ -199,3 +199,55 @@ def test_read_delimited_matches_plain_python(spark, data_dir, folder):
             want |= {(f["file_id"], n, c, v) for c, v in zip(header, rec)}
     got = {tuple(r) for r in jobs.read_delimited(spark, path).collect()}
     assert got == want
+
+
+def test_approx_value_cardinality_within_bounds(spark, data_dir):
+    from .helpers import duck
+
+    path = os.path.join(data_dir, "sf0.1")
+    exact = {
+        (d, p): (n, rows)
+        for d, p, n, rows in duck(path).sql(
+            "SELECT dataset, prop, count(DISTINCT value), count(*) FROM statements "
+            "WHERE version = (SELECT max(version) FROM statements) GROUP BY ALL"
+        ).fetchall()
+    }
+    got = {(r["dataset"], r["prop"]): (r["distinct_values"], r["rows"]) for r in reporting.approx_value_cardinality(spark, path).collect()}
+    assert set(got) == set(exact)
+    close = sum(1 for k, (est, rows) in got.items() if abs(est - exact[k][0]) <= 0.05 * exact[k][0] and rows == exact[k][1])
+    assert close >= 0.95 * len(got)
+    assert all(est >= 1 for est, _ in got.values())
+
+
+def test_approx_value_lengths_within_bounds(spark, data_dir):
+    from .helpers import duck
+
+    path = os.path.join(data_dir, "sf0.1")
+    lengths = {}
+    for pt, n in duck(path).sql(
+        "SELECT prop_type, length(value) FROM (SELECT DISTINCT ON (id) * FROM statements "
+        "WHERE version = (SELECT max(version) FROM statements) ORDER BY id)"
+    ).fetchall():
+        lengths.setdefault(pt, []).append(n)
+    for r in reporting.approx_value_lengths(spark, path).collect():
+        xs = sorted(lengths[r["prop_type"]])
+        assert r["max"] == xs[-1]
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            true_rank = q * len(xs)
+            ranks = [i for i, x in enumerate(xs, start=1) if x == r[col]]
+            assert ranks and min(abs(i - true_rank) for i in ranks) <= 0.01 * len(xs) + 1
+
+
+def test_approx_frequent_tokens_within_bounds(spark, data_dir):
+    from entigraph.operators.resolution import entity_tokens, matchable_entities
+    from entigraph.sources import statements as stmts
+
+    path = os.path.join(data_dir, "sf0.1")
+    rel = stmts.latest(spark.read.parquet(os.path.join(path, "statements.parquet")))
+    toks = entity_tokens(rel).where("field = 'np'").join(matchable_entities(rel).select("key"), "key", "left_semi")
+    exact = {r["token"]: r["n"] for r in toks.groupBy("token").count().withColumnRenamed("count", "n").collect()}
+    total = sum(exact.values())
+    got = {r["token"]: r["entities"] for r in reporting.approx_frequent_tokens(spark, path).collect()}
+    assert all(t in got for t, n in exact.items() if n >= 0.001 * total)
+    assert all(exact[t] >= 0.0005 * total for t in got)
+    assert all(abs(got[t] - exact[t]) <= 0.0001 * total for t in got)
