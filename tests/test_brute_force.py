@@ -251,3 +251,61 @@ def test_approx_frequent_tokens_within_bounds(spark, data_dir):
     assert all(t in got for t, n in exact.items() if n >= 0.001 * total)
     assert all(exact[t] >= 0.0005 * total for t in got)
     assert all(abs(got[t] - exact[t]) <= 0.0001 * total for t in got)
+
+
+def _lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, start=1):
+        cur = [i]
+        for j, cb in enumerate(b, start=1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_suggest_by_name_matches_plain_python(spark, data_dir, folder):
+    import re
+
+    from .helpers import duck
+
+    path = os.path.join(data_dir, folder)
+    rows = duck(path).sql(
+        "SELECT coalesce(canonical_id, entity_id) AS key, schema, prop, value FROM statements "
+        "WHERE version = (SELECT max(version) FROM statements) AND NOT external"
+    ).fetchall()
+    people = {k for k, s, _, _ in rows if s == "Person"}
+    names, countries, words = {}, {}, {}
+    for k, _, p, v in rows:
+        if k not in people:
+            continue
+        if p == "name":
+            names.setdefault(k, set()).add(v.lower())
+            words.setdefault(k, set()).update(w for w in re.split(r"[^\w]+|[\d_]+", v.lower()) if len(w) >= 3)
+        if p in ("nationality", "country"):
+            countries.setdefault(k, set()).add(v)
+    judged = {
+        tuple(sorted((s, t)))
+        for s, t in duck(path).sql("SELECT source, target FROM judgements WHERE deleted_at IS NULL").fetchall()
+    }
+    keys = sorted(people)
+    want = {}
+    for i, a in enumerate(keys):
+        for b in keys[:i]:
+            if not (countries.get(a, set()) & countries.get(b, set())) or not (words.get(a, set()) & words.get(b, set())):
+                continue
+            if tuple(sorted((a, b))) in judged:
+                continue
+            best = max(1 - _lev(x, y) / max(len(x), len(y)) for x in names[a] for y in names[b])
+            if round(best, 6) > 0.6:
+                want[(a, b)] = round(best, 6)
+    got = {(r["left_id"], r["right_id"]): r["score"] for r in jobs.suggest_by_name(spark, path).collect()}
+    assert got == want
+
+
+def test_screen_stream_equals_batch(spark, sf001):
+    from entigraph.plans import streams
+
+    got = {tuple(r) for r in streams.stream_screen_subjects(spark, sf001).collect()}
+    want = {tuple(r) for r in jobs.match_candidates(spark, sf001).collect()}
+    assert got == want
