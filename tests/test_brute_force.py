@@ -309,3 +309,71 @@ def test_screen_stream_equals_batch(spark, sf001):
     got = {tuple(r) for r in streams.stream_screen_subjects(spark, sf001).collect()}
     want = {tuple(r) for r in jobs.match_candidates(spark, sf001).collect()}
     assert got == want
+
+
+def _landed(data_dir, folder, mime):
+    path = os.path.join(data_dir, folder)
+    return path, [f for f in pq.read_table(os.path.join(path, "landed_files.parquet")).to_pylist() if f["mime_type"] == mime]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_read_archives_matches_zipfile(spark, data_dir, folder):
+    import io
+    import zipfile
+
+    path, files = _landed(data_dir, folder, "application/zip")
+    want = set()
+    for f in files:
+        try:
+            with zipfile.ZipFile(io.BytesIO(bytes(f["content"]))) as zf:
+                for info in zf.infolist():
+                    if not info.is_dir():
+                        data = zf.read(info)
+                        want.add((f["file_id"], info.filename, len(data), data.decode("utf-8", errors="replace")))
+        except zipfile.BadZipFile:
+            pass
+    got = {tuple(r) for r in jobs.read_archives(spark, path).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_read_xml_records_matches_regex_split(spark, data_dir, folder):
+    import re
+
+    path, files = _landed(data_dir, folder, "application/xml")
+    want = []
+    for f in files:
+        text = re.sub(r"<!--.*?-->", "", bytes(f["content"]).decode("utf-8"), flags=re.S)
+        for attrs, body in re.findall(r"<(?:\w+:)?subject\b([^>]*)>(.*?)</(?:\w+:)?subject>", text, flags=re.S):
+            a = dict(re.findall(r'(\w+)="([^"]*)"', attrs))
+            name = re.search(r"<(?:\w+:)?name\b[^>]*>(.*?)</(?:\w+:)?name>", body, flags=re.S)
+            birth = re.search(r"<(?:\w+:)?birthdate\b[^>]*>(.*?)</(?:\w+:)?birthdate>", body, flags=re.S)
+            regs = tuple(
+                (dict(re.findall(r'(\w+)="([^"]*)"', r)).get("programme"), dict(re.findall(r'(\w+)="([^"]*)"', r)).get("start"))
+                for r in re.findall(r"<(?:\w+:)?regulation\b([^>]*)/?>", body)
+            )
+            want.append((f["file_id"], a.get("id"), a.get("type"), name.group(1).strip() if name else None,
+                         birth.group(1).strip() if birth else None, regs))
+    got = [
+        (r["file_id"], r["subject_id"], r["type"], r["name"], r["birthdate"], tuple((g["programme"], g["start"]) for g in r["regulations"]))
+        for r in jobs.read_xml_records(spark, path).collect()
+    ]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_links_match_regex_split(spark, data_dir, folder):
+    import html as htmllib
+    import re
+
+    path, files = _landed(data_dir, folder, "text/html")
+    want = {}
+    for f in files:
+        text = bytes(f["content"]).decode(f["encoding"] or "utf-8", errors="replace")
+        links = [
+            (" ".join(htmllib.unescape(re.sub(r"<[^>]*>", "", label)).split()), htmllib.unescape(href))
+            for href, label in re.findall(r'<a\b[^>]*\bhref="([^"]*)"[^>]*>(.*?)</a>', text, flags=re.S | re.I)
+        ]
+        want[f["file_id"]] = links
+    got = {r["file_id"]: [(l["label"], l["href"]) for l in r["links"]] for r in jobs.extract_page_content(spark, path).collect()}
+    assert got == want
