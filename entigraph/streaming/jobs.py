@@ -63,25 +63,51 @@ def issue_counts(spark: SparkSession, issues_path: str, state_dir: str) -> DataF
     return spark.read.parquet(out).select("dataset", "level", "window_start", "count")
 
 
-def cluster_updates(spark: SparkSession, judgements_path: str, state_dir: str) -> DataFrame:
+def cluster_updates(
+    spark: SparkSession, judgements_path: str, state_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep the duplicate-cluster mapping current while judgements arrive.
 
     Each batch lands in the judgement log under its batch id (a replay overwrites
-    the same folder), and the mapping is recomputed from the whole log, so arrival
-    order, late decisions and soft deletes give exactly the batch result.
-    Rows: entity_id, canonical_id.
+    the same folder).  Only the clusters the batch touches are recomputed: the
+    clusters of every ID a new judgement names.  That is exact, because a judgement
+    can only change the component of its own two IDs, and no positive judgement
+    links a touched cluster to an untouched one.  Arrival order, late decisions and
+    soft deletes therefore give exactly the batch result.  Each batch writes the
+    whole mapping under its batch id.  Rows: entity_id, canonical_id.
     """
-    src = table_stream(spark, judgements_path)
+    src = table_stream(spark, judgements_path, max_files_per_trigger)
     log = os.path.join(state_dir, "log")
     out = os.path.join(state_dir, "mapping")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(log, f"batch={batch_id}"))
         j = spark.read.parquet(log).drop("batch")
-        resolve_clusters(j).write.mode("overwrite").parquet(out)
+        old = _latest_batch(spark, out, below=batch_id)
+        if old is None:
+            mapping = resolve_clusters(j)
+        else:
+            ends = batch.select(F.col("source").alias("n")).unionByName(batch.select(F.col("target").alias("n"))).distinct()
+            hit = (
+                old.join(ends, old["entity_id"] == ends["n"], "left_semi").select("canonical_id")
+                .unionByName(old.join(ends, old["canonical_id"] == ends["n"], "left_semi").select("canonical_id"))
+                .distinct()
+            )
+            touched = old.join(hit, "canonical_id", "left_semi")
+            affected = (
+                ends.unionByName(touched.select(F.col("entity_id").alias("n")))
+                .unionByName(touched.select(F.col("canonical_id").alias("n")))
+                .distinct()
+            )
+            local = j.join(affected, j["source"] == affected["n"], "left_semi").unionByName(
+                j.join(affected, j["target"] == affected["n"], "left_semi")
+            ).distinct()
+            kept = old.join(affected, old["entity_id"] == affected["n"], "left_anti")
+            mapping = kept.unionByName(resolve_clusters(local))
+        mapping.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     run(src, state_dir, write)
-    return spark.read.parquet(out)
+    return _latest_batch(spark, out)
 
 
 def file_drift(spark: SparkSession, files_path: str, state_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -53,3 +54,22 @@ def test_scorer_held_out_quality(spark, data_dir):
     means = {r["label"]: r["m"] for r in out.groupBy("label").agg(F.avg("probability").alias("m")).collect()}
     assert auc >= 0.8
     assert means[1.0] > means[0.0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cluster_stream_over_many_batches_equals_batch(spark, data_dir, folder):
+    import random
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data_dir, folder, "judgements.parquet"))
+    rows = list(range(table.num_rows))
+    random.Random(3).shuffle(rows)
+    src = tempfile.mkdtemp(prefix="stream-judgements-")
+    for k in range(5):
+        pq.write_table(table.take(rows[k::5]), os.path.join(src, f"part-{k}.parquet"))
+    state = tempfile.mkdtemp(prefix="stream-clusters-many-")
+    got = streams.cluster_updates(spark, src, state, max_files_per_trigger=1)
+    want = clusters.resolve_clusters(spark.read.parquet(os.path.join(data_dir, folder, "judgements.parquet")))
+    assert rows_of_spark(got.select("entity_id", "canonical_id")) == rows_of_spark(want)
+    assert spark.read.parquet(os.path.join(state, "mapping")).select("batch").distinct().count() == 5
