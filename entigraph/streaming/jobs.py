@@ -110,23 +110,30 @@ def cluster_updates(
     return _latest_batch(spark, out)
 
 
-def file_drift(spark: SparkSession, files_path: str, state_dir: str) -> DataFrame:
+def file_drift(spark: SparkSession, files_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag re-fetched files whose bytes or text changed, as files arrive in any order.
 
-    Only digests are kept per file; 'earlier' means a smaller fetch time, not an
-    earlier arrival, so the drift table is recomputed over all digests seen.
+    Only digests are kept per file.  'Earlier' means a smaller fetch time, not an
+    earlier arrival, so the drift rows of every path a batch touches are recomputed
+    from all digests of those paths; other paths keep their rows.  Each batch writes
+    the whole result under its batch id.
     Rows: file_id, previous_file_id, path, bytes_changed, text_changed.
     """
-    src = table_stream(spark, files_path)
+    src = table_stream(spark, files_path, max_files_per_trigger)
     log = os.path.join(state_dir, "digests")
     out = os.path.join(state_dir, "drift")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         file_digests(batch).write.mode("overwrite").parquet(os.path.join(log, f"batch={batch_id}"))
-        drift_from_digests(spark.read.parquet(log).drop("batch")).write.mode("overwrite").parquet(out)
+        digests = spark.read.parquet(log).drop("batch")
+        paths = batch.select("path").distinct()
+        fresh = drift_from_digests(digests.join(paths, "path", "left_semi"))
+        old = _latest_batch(spark, out, below=batch_id)
+        current = fresh if old is None else old.join(paths, "path", "left_anti").unionByName(fresh)
+        current.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
 
     run(src, state_dir, write)
-    return spark.read.parquet(out)
+    return _latest_batch(spark, out)
 
 
 def screen_subjects(

@@ -73,3 +73,21 @@ def test_cluster_stream_over_many_batches_equals_batch(spark, data_dir, folder):
     want = clusters.resolve_clusters(spark.read.parquet(os.path.join(data_dir, folder, "judgements.parquet")))
     assert rows_of_spark(got.select("entity_id", "canonical_id")) == rows_of_spark(want)
     assert spark.read.parquet(os.path.join(state, "mapping")).select("batch").distinct().count() == 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_drift_stream_over_many_batches_equals_batch(spark, data_dir, folder):
+    import random
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(data_dir, folder, "landed_files.parquet"))
+    rows = list(range(table.num_rows))
+    random.Random(5).shuffle(rows)
+    src = tempfile.mkdtemp(prefix="stream-files-")
+    for k in range(4):
+        pq.write_table(table.take(rows[k::4]), os.path.join(src, f"part-{k}.parquet"))
+    state = tempfile.mkdtemp(prefix="stream-drift-many-")
+    got = streams.file_drift(spark, src, state, max_files_per_trigger=1)
+    want = history.detect_drift(spark.read.parquet(os.path.join(data_dir, folder, "landed_files.parquet")))
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
