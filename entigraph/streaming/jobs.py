@@ -137,7 +137,14 @@ def file_drift(spark: SparkSession, files_path: str, state_dir: str, max_files_p
 
 
 def screen_subjects(
-    spark: SparkSession, statements_path: str, index: DataFrame, is_subject, version: str, state_dir: str, k: int = 75
+    spark: SparkSession,
+    statements_path: str,
+    index: DataFrame,
+    is_subject,
+    version: str,
+    state_dir: str,
+    k: int = 75,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Screen subjects arriving as statements against a fixed index.
 
@@ -147,7 +154,9 @@ def screen_subjects(
     all their rows, and their rows in the result are replaced.
     Rows: subject_id, candidate_id, score, rank.
     """
-    src = table_stream(spark, statements_path).where((F.col("version") == F.lit(version)) & ~F.col("external"))
+    src = table_stream(spark, statements_path, max_files_per_trigger).where(
+        (F.col("version") == F.lit(version)) & ~F.col("external")
+    )
     log = os.path.join(state_dir, "log")
     results = os.path.join(state_dir, "results")
     idx_path = os.path.join(state_dir, "index")

@@ -91,3 +91,36 @@ def test_drift_stream_over_many_batches_equals_batch(spark, data_dir, folder):
     got = streams.file_drift(spark, src, state, max_files_per_trigger=1)
     want = history.detect_drift(spark.read.parquet(os.path.join(data_dir, folder, "landed_files.parquet")))
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_screen_stream_over_many_batches_equals_batch(spark, sf001):
+    import random
+
+    import pyarrow.parquet as pq
+
+    from entigraph.operators.resolution import build_index
+    from entigraph.plans import jobs
+
+    table = pq.read_table(os.path.join(sf001, "statements.parquet"))
+    rows = list(range(table.num_rows))
+    random.Random(11).shuffle(rows)
+    src = tempfile.mkdtemp(prefix="stream-statements-")
+    for k in range(4):
+        pq.write_table(table.take(rows[k::4]), os.path.join(src, f"part-{k}.parquet"))
+    st = spark.read.parquet(os.path.join(sf001, "statements.parquet"))
+    version = stmts.greatest_version(st)
+    rel = stmts.release(st, version, False)
+    datasets = spark.read.parquet(os.path.join(sf001, "datasets.parquet"))
+    sanctions = stmts.scope_leaves(datasets, "sanctions")
+    peps = [r[0] for r in stmts.scope_leaves(datasets, "peps").collect()]
+    index_keys = rel.join(sanctions, "dataset", "left_semi").select(stmts.entity_key().alias("key")).distinct()
+
+    def is_subject(seen):
+        return seen.where(F.col("dataset").isin(peps)).select(stmts.entity_key().alias("key")).distinct()
+
+    state = tempfile.mkdtemp(prefix="stream-screen-many-")
+    got = streams.screen_subjects(
+        spark, src, build_index(rel, index_keys), is_subject, version, state, max_files_per_trigger=1
+    )
+    want = jobs.match_candidates(spark, sf001)
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
