@@ -43,14 +43,14 @@ def run(stream: DataFrame, state_dir: str, on_batch, output_mode: str = "append"
     q.awaitTermination()
 
 
-def issue_counts(spark: SparkSession, issues_path: str, state_dir: str) -> DataFrame:
+def issue_counts(spark: SparkSession, issues_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running issue counts per dataset, level and UTC hour; late issues still count.
 
     The hourly aggregate lives in the stream's state store (no watermark, so nothing
     is dropped as late); each trigger rewrites the complete, small result table.
     Rows: dataset, level, window_start, count.
     """
-    src = table_stream(spark, issues_path)
+    src = table_stream(spark, issues_path, max_files_per_trigger)
     agg = src.groupBy(F.window("timestamp", "1 hour").start.alias("window_start"), "dataset", "level").agg(
         F.count("*").alias("count")
     )

@@ -124,3 +124,19 @@ def test_screen_stream_over_many_batches_equals_batch(spark, sf001):
     )
     want = jobs.match_candidates(spark, sf001)
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_issue_count_stream_over_many_batches_equals_batch(spark, sf001):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(sf001, "issues.parquet"))
+    # Newest issues first, so later batches carry issues of hours already counted.
+    order = sorted(range(table.num_rows), key=lambda i: table.column("timestamp")[i].as_py(), reverse=True)
+    src = tempfile.mkdtemp(prefix="stream-issues-src-")
+    for k in range(4):
+        pq.write_table(table.take(order[k * len(order) // 4:(k + 1) * len(order) // 4]), os.path.join(src, f"part-{k}.parquet"))
+    state = tempfile.mkdtemp(prefix="stream-issues-many-")
+    got = streams.issue_counts(spark, src, state, max_files_per_trigger=1)
+    issues = spark.read.parquet(os.path.join(sf001, "issues.parquet"))
+    want = issues.groupBy("dataset", "level", F.date_trunc("hour", "timestamp").alias("window_start")).agg(F.count("*").alias("count"))
+    assert rows_of_spark(got) == rows_of_spark(want.select("dataset", "level", "window_start", "count"))
