@@ -190,3 +190,16 @@ SELECT s.id, s.entity_id, coalesce(m1.canonical_id, s.entity_id) AS canonical_id
        CASE WHEN s.prop_type = 'entity' THEN coalesce(m2.canonical_id, s.value) ELSE s.value END AS value
 FROM s LEFT JOIN mapping m1 ON m1.entity_id = s.entity_id LEFT JOIN mapping m2 ON m2.entity_id = s.value
 """
+
+# Reference SQL (DuckDB dialect) for write_statements: the least row per id, canonical IDs from the clusters.
+WRITE_STATEMENTS_SQL = _CLUSTERS + """,
+s AS (
+    SELECT DISTINCT ON (id) * FROM statements WHERE version = (SELECT max(version) FROM statements)
+    ORDER BY id, entity_id NULLS FIRST, canonical_id NULLS FIRST, prop NULLS FIRST, prop_type NULLS FIRST,
+        schema NULLS FIRST, value NULLS FIRST, original_value NULLS FIRST, dataset NULLS FIRST, origin NULLS FIRST,
+        lang NULLS FIRST, external NULLS FIRST, first_seen NULLS FIRST, last_seen NULLS FIRST, version NULLS FIRST
+)
+SELECT s.id, s.entity_id, coalesce(m.canonical_id, s.entity_id) AS canonical_id, s.prop, s.prop_type, s.schema, s.value,
+       s.dataset, s.external, s.origin, s.first_seen, s.last_seen
+FROM s LEFT JOIN mapping m ON m.entity_id = s.entity_id
+"""

@@ -92,6 +92,7 @@ CASES = [
     (reporting.export_maritime, exports.EXPORT_MARITIME_SQL),
     (reporting.export_simple_targets, exports.EXPORT_SIMPLE_TARGETS_SQL),
     (reporting.export_securities, exports.EXPORT_SECURITIES_SQL),
+    (jobs.write_statements, clusters.WRITE_STATEMENTS_SQL),
 ]
 
 
