@@ -703,3 +703,43 @@ SELECT count(*) AS ids_in_clusters, count(*) FILTER (WHERE member IN (SELECT m F
 FROM inc
 """
 )
+
+# Reference SQL (DuckDB dialect) for export_statements.
+EXPORT_STATEMENTS_SQL = CLUSTERS_CTE + ", " + lattice_sql() + """,
+s AS (
+    SELECT DISTINCT ON (id) * FROM statements WHERE version = (SELECT max(version) FROM statements)
+    ORDER BY id, entity_id NULLS FIRST, canonical_id NULLS FIRST, prop NULLS FIRST, prop_type NULLS FIRST,
+        schema NULLS FIRST, value NULLS FIRST, original_value NULLS FIRST, dataset NULLS FIRST, origin NULLS FIRST,
+        lang NULLS FIRST, external NULLS FIRST, first_seen NULLS FIRST, last_seen NULLS FIRST, version NULLS FIRST
+),
+w AS (
+    SELECT s.id, s.entity_id, coalesce(m.canonical_id, s.entity_id) AS canonical_id, s.prop, s.prop_type, s.schema, s.value,
+           s.dataset, s.external, s.first_seen, s.last_seen
+    FROM s LEFT JOIN mapping m ON m.entity_id = s.entity_id
+),
+r AS (SELECT *, canonical_id AS key FROM w WHERE NOT external),
+k AS (SELECT r.key, bit_and(sm.mask) AS mask FROM r JOIN schema_masks sm ON sm.schema = r.schema GROUP BY r.key),
+kept AS (SELECT k.key FROM k JOIN mask_names n ON n.mask = k.mask),
+nm AS (SELECT DISTINCT key, value AS name FROM r WHERE prop = 'name'),
+weak AS (SELECT DISTINCT key, lower(value) AS lname FROM r WHERE prop = 'weakAlias'),
+f AS (
+    SELECT nm.key, nm.name,
+           (weak.lname IS NOT NULL AND (length(nm.name) < 15 OR len(string_split_regex(trim(nm.name), '\\s+')) <= 1)) AS is_weak
+    FROM nm LEFT JOIN weak ON weak.key = nm.key AND weak.lname = lower(nm.name)
+),
+g AS (SELECT key, bool_and(is_weak) AS all_weak FROM f GROUP BY key),
+cn AS (
+    SELECT f.key, arg_min(f.name, (CASE WHEN f.name <> upper(f.name) AND f.name <> lower(f.name) THEN 0 ELSE 1 END, f.name)) AS name
+    FROM f JOIN g USING (key) WHERE NOT f.is_weak OR g.all_weak GROUP BY f.key, lower(f.name)
+),
+dv AS (SELECT DISTINCT key, prop, value FROM r WHERE prop_type = 'date'),
+cd AS (
+    SELECT * FROM dv a WHERE NOT EXISTS (
+        SELECT 1 FROM dv b WHERE b.key = a.key AND b.prop = a.prop AND length(b.value) > length(a.value) AND starts_with(b.value, a.value)
+    )
+)
+SELECT w.id, w.canonical_id, w.entity_id, w.prop, w.value, w.dataset, w.first_seen, w.last_seen FROM w
+WHERE w.canonical_id IN (SELECT key FROM kept)
+  AND (w.prop_type <> 'name' OR EXISTS (SELECT 1 FROM cn WHERE cn.key = w.canonical_id AND cn.name = w.value))
+  AND (w.prop_type <> 'date' OR EXISTS (SELECT 1 FROM cd WHERE cd.key = w.canonical_id AND cd.prop = w.prop AND cd.value = w.value))
+"""

@@ -93,6 +93,7 @@ CASES = [
     (reporting.export_simple_targets, exports.EXPORT_SIMPLE_TARGETS_SQL),
     (reporting.export_securities, exports.EXPORT_SECURITIES_SQL),
     (jobs.write_statements, clusters.WRITE_STATEMENTS_SQL),
+    (reporting.export_statements, resolution.EXPORT_STATEMENTS_SQL),
 ]
 
 
