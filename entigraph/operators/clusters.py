@@ -1,10 +1,8 @@
 """Duplicate clusters from the resolver log.
 
-Clusters are connected components of live positive judgements.  Components are
-found by min-label propagation with pointer jumping: every round each node takes the
-least label among itself and its neighbours, then jumps to its label's label.  Each
-round is a pair of shuffle joins; the label table is checkpointed to the shared
-checkpoint folder so lineage stays short and a lost executor recomputes one round.
+Clusters are connected components of live positive judgements, found by contracting
+stars.  A round is a few shuffle joins; its links are written to the shared checkpoint
+folder, so lineage stays short and a lost executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..runtime import cut_lineage
+from ..runtime import stored
 
 QID = r"^Q[0-9]+$"
 
@@ -31,34 +29,35 @@ def counting_judgements(j: DataFrame) -> DataFrame:
     return best.select("a", "b", "w.judgement", "w.id", "w.created_at")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, comp) for every node of an undirected edge list (src, dst); comp = least node."""
-    e = edges.select(F.col("src"), F.col("dst")).where(F.col("src") != F.col("dst"))
-    sym = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    sym = cut_lineage(sym)
-    labels = sym.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
-        F.col("src").alias("node"), "label"
-    )
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        nbr = (
-            sym.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("l")), "dst")
-            .groupBy("src")
-            .agg(F.min("l").alias("m"))
-        )
-        step = labels.join(nbr.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        jump = step.alias("x").join(
-            step.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left"
-        )
-        new = jump.select("node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            return labels.select("node", F.col("label").alias("comp"))
-    raise RuntimeError("connected components did not converge")
+def _hook(pairs: DataFrame) -> DataFrame:
+    """Link every neighbour ``v`` of ``u`` to the least node around ``u``."""
+    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
+    return pairs.join(least.select("u", F.least("u", "m").alias("m")), "u")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, comp) for every node of an undirected edge list (src, dst); comp = least node.
+
+    Alternating star contraction: a round first links each node's greater neighbours to
+    the least node around it, then its lesser neighbours.  Chains halve in every round, so
+    the number of rounds grows with the logarithm of the longest chain and needs no cap.
+    Nulls and links of a node to itself are ignored.
+    """
+    links = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    links = stored(links.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("u") != F.col("v"))).distinct(), "links")
+    seen = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _hook(both).where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _hook(large)
+        small = small.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(small.select("u", F.col("m").alias("v")))
+        links = stored(small.where(F.col("u") != F.col("v")).distinct(), "links")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+    roots = links.select(F.col("v").alias("node")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("comp")).unionByName(roots.select("node", F.col("node").alias("comp")))
 
 
 def resolve_clusters(j: DataFrame) -> DataFrame:
