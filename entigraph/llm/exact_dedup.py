@@ -27,7 +27,7 @@ def normalised(text: Column) -> Column:
 
 def _slot(key: Column, depth: int) -> Column:
     """The leading ``depth`` bits of a 64-bit key."""
-    return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned(F.shiftrightunsigned(key, 1), 63 - depth)
 
 
 def directory(keys: DataFrame, capacity: int) -> tuple[int, list[tuple[int, int]]]:

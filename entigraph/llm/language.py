@@ -142,3 +142,9 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
                 yield pa.record_batch([*own.columns, pa.array(names, pa.string()), pa.array(odds)], names=schema.names)
 
     return rows.mapInArrow(score, schema)
+
+
+def drop_unidentified(docs: DataFrame, model: Model, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is found with a probability of at least ``least``."""
+    found = predict(docs, model, text_col).where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least))
+    return found.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])

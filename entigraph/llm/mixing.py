@@ -112,3 +112,8 @@ def mix(
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), *[c.alias(k) for k, c in leaf.items()], count_words(F.col(text_col)).alias("n_tokens"))
     used = rows.join(plan, names).withColumn("epochs", (F.col("whole") + F.when(place <= F.col("last"), 1).otherwise(0)).cast("int"))
     return used.where("epochs > 0").select("row", *names, "n_tokens", "epochs")
+
+
+def repeat_by_epochs(mixed: DataFrame) -> DataFrame:
+    """The documents of a mix, each as often as it is to be used."""
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "epochs"))).select("row.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import Tables
-from . import exact_dedup, language, mixing, quality, tokenization
+from . import exact_dedup, language, mixing, ngram_join, quality, tokenization
 
 #: Short source names are hand-picked collections; the rest is crawled text.
 DOMAIN = F.when(F.regexp_like("source", F.lit(r"^src[0-9]$")), "curated").otherwise("crawled")
@@ -58,3 +58,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SentencePiece tokens of every document, and whether they decode to the same text."""
     return tokenization.encode_documents(Tables(spark, folder).documents)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near duplicates of each other, directly or through others."""
+    return ngram_join.find_near_duplicates(Tables(spark, folder).documents)
