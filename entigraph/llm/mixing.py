@@ -9,6 +9,8 @@ epochs and, of one more epoch in seeded order, the documents up to its token bud
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,25 +54,20 @@ def plan_budgets(supply: DataFrame, levels: Sequence[str], weights: Mapping[tupl
         found = F.lit(1.0)
         for path, w in sorted(weights.items(), key=lambda x: sum(p is not None for p in x[0])):
             if len(path) == depth:
-                same = [F.col(c) == p for c, p in zip(levels, path, strict=False) if p is not None]
-                found = F.when(F.expr("true") if not same else same[0] if len(same) == 1 else _all(same), F.lit(float(w))).otherwise(found)
+                same = reduce(and_, [F.col(c) == p for c, p in zip(levels, path, strict=False) if p is not None])
+                found = F.when(same, F.lit(float(w))).otherwise(found)
         return found
 
     leaves = supply.where("supply > 0").withColumn("capacity", F.col("supply").cast("double") * max_epochs)
-    top = leaves.agg(F.sum("supply").cast("double").alias("have"))
-    parents = top.select((F.lit(float(total)) if total is not None else F.col("have")).alias("total"), F.lit(0).alias("root"))
+    if total is None:
+        total = leaves.agg(F.sum("supply")).first()[0] or 0
+    parents = None
     for depth in range(1, len(levels) + 1):
-        path, above = list(levels[:depth]), ["root", *levels[: depth - 1]]
-        nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumns({"root": F.lit(0), "weight": weight(depth), "node": F.col(path[-1])})
-        parents = _share(nodes.join(parents, above), above).select("root", *path, F.col("budget").alias("total"))
-    return leaves.join(parents.drop("root"), list(levels)).select(*levels, "supply", F.col("total").alias("budget"))
-
-
-def _all(conditions: list[Column]) -> Column:
-    both = conditions[0]
-    for c in conditions[1:]:
-        both = both & c
-    return both
+        path, above = list(levels[:depth]), list(levels[: depth - 1])
+        nodes = leaves.groupBy(*path).agg(F.sum("capacity").alias("capacity")).withColumns({"weight": weight(depth), "node": F.col(path[-1])})
+        nodes = nodes.withColumn("total", F.lit(float(total))) if parents is None else nodes.join(parents, above)
+        parents = _share(nodes, above).select(*path, F.col("budget").alias("total"))
+    return leaves.join(parents, list(levels)).select(*levels, "supply", F.col("total").alias("budget"))
 
 
 def mix(

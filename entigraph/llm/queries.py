@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import Tables
-from . import exact_dedup, language, mixing, ngram_join, quality, tokenization
+from . import exact_dedup, language, licenses, mixing, neighbours, ngram_join, quality, tokenization
 
 #: Short source names are hand-picked collections; the rest is crawled text.
 DOMAIN = F.when(F.regexp_like("source", F.lit(r"^src[0-9]$")), "curated").otherwise("crawled")
@@ -63,3 +63,13 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near duplicates of each other, directly or through others."""
     return ngram_join.find_near_duplicates(Tables(spark, folder).documents)
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names or quotes, and where."""
+    return licenses.find_licenses(Tables(spark, folder).documents)
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return neighbours.find_neighbours(Tables(spark, folder).embeddings, F.col("vec_id") % 50 == 0)
