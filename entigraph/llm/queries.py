@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import Tables
-from . import exact_dedup, language, licenses, mixing, neighbours, ngram_join, quality, tokenization
+from . import exact_dedup, language, licenses, mixing, neighbours, ngram_join, privacy, quality, tokenization
 
 #: Short source names are hand-picked collections; the rest is crawled text.
 DOMAIN = F.when(F.regexp_like("source", F.lit(r"^src[0-9]$")), "curated").otherwise("crawled")
@@ -73,3 +73,17 @@ def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     return neighbours.find_neighbours(Tables(spark, folder).embeddings, F.col("vec_id") % 50 == 0)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or words that give it away."""
+    def places(spans):
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    def count(kind):
+        return F.size(F.filter("direct", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = privacy.find_personal_data(Tables(spark, folder).documents)
+    counts = [count(kind) for kind in privacy.PATTERNS]
+    base = F.array_join(places(F.col("direct")), ",")
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), F.array_join(places(F.concat("direct", "terms")), ",").alias("spans"))
