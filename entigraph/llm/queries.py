@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import Tables
-from . import exact_dedup, language, licenses, mixing, neighbours, ngram_join, privacy, quality, tokenization
+from . import exact_dedup, language, licenses, mixing, neighbours, ngram_join, privacy, quality, repeats, tokenization
 
 #: Short source names are hand-picked collections; the rest is crawled text.
 DOMAIN = F.when(F.regexp_like("source", F.lit(r"^src[0-9]$")), "curated").otherwise("crawled")
@@ -87,3 +87,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count(kind) for kind in privacy.PATTERNS]
     base = F.array_join(places(F.col("direct")), ",")
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), F.array_join(places(F.concat("direct", "terms")), ",").alias("spans"))
+
+
+def find_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages of 200 bytes or more that occur elsewhere too."""
+    return repeats.find_repeats(Tables(spark, folder).documents).drop("spans")

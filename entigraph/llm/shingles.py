@@ -17,7 +17,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 
 
 def _inverse(odd: int) -> np.uint64:
@@ -44,7 +44,7 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
     first, last = edge[::2], edge[1::2]
     up, down = powers(len(data) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * up[:-1])])
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[data] * up[:-1])])
     word = mix((sums[last] - sums[first]) * down[first])
     owner = np.searchsorted(np.cumsum(sizes + 1), first, side="right")
     count = np.bincount(owner, minlength=len(texts))
