@@ -59,7 +59,8 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.col(text_col).cast("string")
     words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("body"), words_of(text).alias("words"))
     pairs = words.select("id", "body", F.posexplode(_pairs(F.col("words"))).alias("place", "pair"))
-    votes = pairs.join(_templates(docs), "pair").groupBy("id", "body", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
+    # The templates are the constants above, so every task can hold them.
+    votes = pairs.join(F.broadcast(_templates(docs)), "pair").groupBy("id", "body", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
     diagonals = votes.agg(F.collect_set("at").alias("ats"))
 
     order = Window.partitionBy("id", "body", "template").orderBy("diagonal")
