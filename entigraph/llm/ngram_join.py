@@ -28,7 +28,7 @@ from .shingles import shingle_sets
 from .tokenization import slices
 
 #: Texts and shingles that share one group of column blocks, characters hashed at once, rows of a row block.
-CHUNK_TEXTS, CHUNK_SHINGLES, AT_ONCE, ROWS = 60_000, 2_000_000, 1_000_000, 2_000
+CHUNK_TEXTS, CHUNK_SHINGLES, AT_ONCE, ROWS = 60_000, 1_000_000, 500_000, 2_000
 #: An n-gram is known by its column block and this many bits.
 _LOW, _HIGH = np.uint64(32), np.uint64(40)
 

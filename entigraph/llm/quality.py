@@ -76,10 +76,10 @@ class Forest:
         trees = np.arange(len(self.feature))
         node = np.zeros((len(stats), len(trees)), np.int64)
         rows = np.arange(len(stats))[:, None]
-        while len(trees) and node[0, 0] < self.feature.shape[1] if len(stats) else False:
+        for _ in range(self.feature.shape[1].bit_length()):
             node = 2 * node + 1 + (stats[rows, self.feature[trees, node]] > self.threshold[trees, node])
-        margin = self.start + (self.leaf[trees, node - self.feature.shape[1]].sum(axis=1) if len(trees) else 0.0)
-        return 1 / (1 + np.exp(-np.broadcast_to(margin, len(stats))))
+        margin = self.start + self.leaf[trees, node - self.feature.shape[1]].sum(axis=1)
+        return 1 / (1 + np.exp(-margin))
 
 
 def grow(stats: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 4, bins: int = 64, rate: float = 0.15, ridge: float = 2.0) -> Forest:
@@ -128,7 +128,7 @@ def fit(measured: DataFrame, labels: DataFrame, most: int = 25_000, id_col: str
     """Learn from about ``most`` rows of each label.  Null labels and labels of unknown documents don't count."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     rows = bounded_sample(known, "id", most, "label").join(measured, "id").orderBy("id", "label").select("stats", "label").toPandas()
-    stats = np.array(rows["stats"].tolist()).reshape(len(rows), -1)
+    stats = np.array(rows["stats"].tolist()).reshape(len(rows), len(statistics("")))
     return grow(stats, rows["label"].to_numpy(float))
 
 
@@ -138,7 +138,7 @@ def score(measured: DataFrame, forest: Forest) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            stats = np.asarray(batch.column(1).flatten()).reshape(batch.num_rows, -1)
+            stats = np.asarray(batch.column(1).flatten()).reshape(batch.num_rows, len(statistics("")))
             yield pa.record_batch([batch.column(0), pa.array(forest.score(stats))], names=schema.names)
 
     return measured.select("id", "stats").mapInArrow(run, schema)

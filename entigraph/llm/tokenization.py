@@ -22,7 +22,7 @@ from .pieces import MARKER, OWN_MARKER, Pieces, lattice, load_pieces
 PIECE_FILE = "piece_bpe_32k.model"
 _UNIT = re.compile(rb" *[^ ]+| +")
 #: Segmented units that a task keeps for reuse, and bytes of text that it works on at once.
-KEPT_UNITS, AT_ONCE = 700_000, 4_000_000
+KEPT_UNITS, AT_ONCE = 400_000, 2_000_000
 
 
 def default_model() -> str:
