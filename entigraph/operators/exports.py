@@ -286,8 +286,10 @@ def nest_entities(ent: DataFrame, adj: DataFrame, roots: DataFrame) -> DataFrame
         .where((F.col("other_id") != F.col("root")) & (F.col("other_id") != F.col("edge")))
         .select("root", "edge", "prop", F.col("other_id").alias("nid"))
         .join(card.select("nid", "card"), "nid")
+        .groupBy("root", "edge", "prop")
+        .agg(F.sort_array(F.collect_list("card")).alias("cards"))
         .groupBy("root", "edge")
-        .agg(F.map_from_entries(F.collect_list(F.struct("prop", "card"))).alias("inner"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("prop", "cards"))).alias("inner"))
     )
     h = hop1.join(hop2.withColumnRenamed("edge", "nid"), ["root", "nid"], "left")
     emb = F.struct(F.col("card.id").alias("id"), F.col("card.schema").alias("schema"), F.col("card.caption").alias("caption"), F.col("card.properties").alias("properties"), F.col("inner").alias("nested"))
@@ -308,7 +310,9 @@ def export_linkage_records(ent: DataFrame, rel: DataFrame, adj: DataFrame) -> Da
 
     def folded(a):
         keyed = F.transform(a, lambda v: F.struct(F.regexp_replace(F.lower(v), r"[\p{P}\s]+", "").alias("k"), v.alias("v")))
-        return F.transform(F.array_sort(F.array_distinct(keyed)), lambda s: s["v"])
+        keyed = F.array_sort(keyed)
+        first = F.filter(keyed, lambda s, i: (i == 0) | (F.get(keyed, i - 1)["k"] != s["k"]))
+        return F.transform(first, lambda s: s["v"])
 
     rels = adj.where(~F.col("inverted")).groupBy(F.col("id")).agg(
         F.array_sort(F.collect_set(F.struct(F.col("prop").alias("rel"), F.col("other_id").alias("to")))).alias("rels")
@@ -317,7 +321,7 @@ def export_linkage_records(ent: DataFrame, rel: DataFrame, adj: DataFrame) -> Da
     rec = F.struct(
         F.lit("ENTITIES").alias("DATA_SOURCE"),
         F.col("id").alias("RECORD_ID"),
-        F.when(F.col("schema") == "Person", F.lit("PERSON")).otherwise(F.lit("ORGANIZATION")).alias("RECORD_TYPE"),
+        F.when(F.col("schema") == "Person", F.lit("PERSON")).when(F.col("schema") == "Vessel", F.lit("VESSEL")).otherwise(F.lit("ORGANIZATION")).alias("RECORD_TYPE"),
         folded(prop_values(j, "name", "alias")).alias("NAMES"),
         folded(F.coalesce("t_addresses", _empty())).alias("ADDRESSES"),
         F.array_sort(F.array_distinct(prop_values(j, "birthDate", "incorporationDate"))).alias("DATES"),

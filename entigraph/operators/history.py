@@ -405,8 +405,10 @@ def with_previous(df: DataFrame, group: str, chunk: Column, order: list[str], ca
 def drift_from_digests(d: DataFrame) -> DataFrame:
     """detect_drift over precomputed file digests (fetches of one path chunked by day)."""
     day = F.floor(F.unix_seconds("fetched_at") / F.lit(86400))
-    x = with_previous(d, "path", day, ["fetched_at", "file_id"], ["file_id", "bytes_sha1", "text_sha1", "fetched_at"])
-    x = x.where(F.col("p").isNotNull() & (F.col("p.fetched_at") < F.col("fetched_at")))
+    # Of fetches at the same time, the one with the greatest ID stands for that time.
+    times = d.groupBy("path", "fetched_at").agg(F.max(F.struct("file_id", "bytes_sha1", "text_sha1")).alias("f"))
+    times = with_previous(times, "path", day, ["fetched_at"], ["f"]).where(F.col("p").isNotNull())
+    x = d.join(times.select("path", "fetched_at", F.col("p.f").alias("p")), ["path", "fetched_at"])
     return x.select(
         "file_id",
         F.col("p.file_id").alias("previous_file_id"),

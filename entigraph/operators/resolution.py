@@ -155,8 +155,8 @@ def weighted_tokens(rel: DataFrame, keys: DataFrame | None = None, key: str = "k
     return w.join(toks.select("key", "field", "token", "schema"), ["key", "field", "token"])
 
 
-def candidate_pairs(rel: DataFrame, limit: int = 10000, key: str = "key") -> DataFrame:
-    """The best-scoring pairs of possibly duplicate entities.
+def candidate_pairs(rel: DataFrame, limit: int = 10000, key: str = "key", judged: DataFrame | None = None) -> DataFrame:
+    """The best-scoring pairs of possibly duplicate entities, without those in ``judged`` (left_id, right_id).
 
     Pairs share a kept token, left > right, and have compatible schemata; score is the
     sum over shared tokens of both sides' weights.  Rows: left_id, right_id, score.
@@ -170,6 +170,8 @@ def candidate_pairs(rel: DataFrame, limit: int = 10000, key: str = "key") -> Dat
         .groupBy("left_id", "right_id")
         .agg(F.round(F.sum(F.col("lw") + F.col("rw")), 6).alias("score"))
     )
+    if judged is not None:
+        pairs = pairs.join(judged, ["left_id", "right_id"], "left_anti")
     return pairs.orderBy(F.col("score").desc(), "left_id", "right_id").limit(limit)
 
 

@@ -107,11 +107,13 @@ def sync_reviews(state: DataFrame, extractions: DataFrame, version: str, now: da
 def select_people(rel: DataFrame, as_of: datetime, strict: bool = False) -> DataFrame:
     """Real humans of a knowledge base: QID persons born from 1900 and at most 110 years ago.
 
+    A birth date without month or day counts if any day in it does.
+
     Strict selection also drops minors and the dead.  Country by fallback order:
     nationality, then country, then citizenship.  Rows: entity_id, name, birth_date,
     death_date, country.
     """
-    oldest = (as_of.date() - timedelta(days=365 * 110)).isoformat()
+    oldest = f"{as_of.year - 110:04d}{as_of:-%m-%d}"
     adult = (as_of.date() - timedelta(days=365 * 18)).isoformat()
     p = rel.where((F.col("schema") == "Person") & F.regexp_like("entity_id", F.lit(r"^Q[0-9]+$")))
 
@@ -126,7 +128,7 @@ def select_people(rel: DataFrame, as_of: datetime, strict: bool = False) -> Data
         first("country").alias("ctry"),
         first("citizenship").alias("cit"),
     )
-    keep = (F.col("birth_date") >= F.lit("1900")) & (F.col("birth_date") >= F.lit(oldest[:4]))
+    keep = (F.col("birth_date") >= F.lit("1900")) & (F.col("birth_date") >= F.substring(F.lit(oldest), F.lit(1), F.length("birth_date")))
     if strict:
         keep = keep & F.col("death_date").isNull() & (F.col("birth_date") <= F.lit(adult))
     return agg.where(keep).select(

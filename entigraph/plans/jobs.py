@@ -168,6 +168,11 @@ def build_occupancies(spark: SparkSession, root: str) -> DataFrame:
     return domain.build_occupancies(t.office_terms, t.datasets, AS_OF)
 
 
+def build_positions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return domain.build_positions(t.office_terms, t.datasets).rows
+
+
 def recent_enforcements(spark: SparkSession, root: str) -> DataFrame:
     return domain.recent_enforcements(Tables(spark, root).list_rows, AS_OF.date())
 

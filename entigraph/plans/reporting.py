@@ -252,6 +252,10 @@ def pep_influence(spark: SparkSession, root: str) -> DataFrame:
     return graph.pep_influence(stmts.latest(t.statements), t.positions, AS_OF_TEXT)
 
 
+def resolve_countries(spark: SparkSession, root: str) -> DataFrame:
+    return graph.resolve_countries(Tables(spark, root).territory_claims)
+
+
 def sanctions_by_program(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.sanctions_by_program(stmts.latest(t.statements), t.programs)

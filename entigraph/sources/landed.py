@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import zlib
 import sys
 import zipfile
 from html.parser import HTMLParser
@@ -74,15 +76,24 @@ def _split(parsed: DataFrame, columns: list[str]) -> Output:
 CSV_SCHEMA = "file_id long, row_no int, column string, value string, issue string"
 
 
+def _csv_records(text: str):
+    """Records of a CSV text whose lines end at CRLF or LF; a lone CR is part of its cell."""
+    csv.field_size_limit(sys.maxsize)
+    if not re.search("\r(?!\n)", text):
+        yield from csv.reader(io.StringIO(text, newline=""))
+        return
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    for rec in csv.reader(io.StringIO(re.sub("\r(?!\n)", stand_in, text), newline="")):
+        yield [cell.replace(stand_in, "\r") for cell in rec]
+
+
 def _csv_batches(batches):
     for pdf in batches:
-        out = []
         for fid, enc, content in zip(pdf["file_id"], pdf["encoding"], pdf["content"]):
-            text = decode(content, enc)
-            reader = csv.reader(io.StringIO(text, newline=""))
+            out = []
             header, row_no = None, 0
             try:
-                for rec in reader:
+                for rec in _csv_records(decode(content, enc)):
                     if not rec:
                         continue
                     if header is None:
@@ -93,7 +104,7 @@ def _csv_batches(batches):
                         out.append((fid, row_no, col, val, None))
             except csv.Error as exc:
                 out.append((fid, None, None, None, f"Unreadable CSV: {exc}"))
-        yield pd.DataFrame(out, columns=["file_id", "row_no", "column", "value", "issue"])
+            yield pd.DataFrame(out, columns=["file_id", "row_no", "column", "value", "issue"])
 
 
 def read_delimited(files: DataFrame) -> Output:
@@ -193,8 +204,8 @@ ZIP_SCHEMA = "file_id long, member string, n_bytes long, text string, issue stri
 
 def _zip_batches(batches):
     for pdf in batches:
-        out = []
         for fid, content in zip(pdf["file_id"], pdf["content"]):
+            out = []
             try:
                 with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
                     for info in zf.infolist():
@@ -202,9 +213,10 @@ def _zip_batches(batches):
                             continue
                         data = zf.read(info)
                         out.append((fid, info.filename, len(data), data.decode("utf-8", errors="replace"), None))
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
-                out.append((fid, None, None, None, f"Unreadable archive: {exc}"))
-        yield pd.DataFrame(out, columns=["file_id", "member", "n_bytes", "text", "issue"])
+            except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError) as exc:
+                # Damaged or encrypted members make the whole archive unreadable.
+                out = [(fid, None, None, None, f"Unreadable archive: {exc}")]
+            yield pd.DataFrame(out, columns=["file_id", "member", "n_bytes", "text", "issue"])
 
 
 def read_archives(files: DataFrame) -> Output:

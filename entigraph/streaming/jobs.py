@@ -10,6 +10,7 @@ counts twice.  ``run`` drives a stream until it has caught up with its input
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -185,9 +186,9 @@ def _latest_batch(spark: SparkSession, path: str, below: int | None = None) -> D
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    if below is not None:
-        df = df.where(F.col("batch") < below)
-    last = df.agg(F.max("batch")).first()[0]
-    if last is None:
+    # Asked of the files, because the newest batch may have no rows.
+    batches = {int(b) for f in df.inputFiles() for b in re.findall(r"/batch=(\d+)/", f)}
+    batches = [b for b in batches if below is None or b < below]
+    if not batches:
         return None
-    return df.where(F.col("batch") == last).drop("batch")
+    return df.where(F.col("batch") == max(batches)).drop("batch")

@@ -265,22 +265,13 @@ def test_record_blocks_across_chunks(spark, chunk):
 def test_resolve_countries(spark):
     from entigraph.operators.graph import resolve_countries
 
-    claims = spark.createDataFrame(
-        [
-            ("t1", "partOf", "r1", None),
-            ("r1", "country", "c1", None),
-            ("t2", "partOf", "c3", None),
-            ("t2", "jurisdiction", "c2", None),
-            ("t3", "partOf", "t4", None),
-            ("t4", "partOf", "t3", None),
-            ("t5", "country", "c4", "2001-01-01"),
-            ("t5", "partOf", "c5", None),
-        ],
-        "item string, link string, target string, end_date string",
-    )
-    countries = spark.createDataFrame([(c, c.upper()) for c in ("c1", "c2", "c3", "c4", "c5")], "item string, code string")
-    got = {r["item"]: r["country"] for r in resolve_countries(claims, countries).collect()}
-    assert got == {"t1": "C1", "r1": "C1", "t2": "C2", "t5": "C5"}
+    claims = [("t1", "part_of", "r1", None), ("r1", "country", "c1", None), ("t2", "part_of", "c3", None), ("t2", "jurisdiction", "c2", None)]
+    claims += [("t3", "part_of", "t4", None), ("t4", "part_of", "t3", None), ("t5", "country", "c4", "2001-01-01"), ("t5", "part_of", "c5", None)]
+    claims += [(f"deep{n}", "part_of", f"deep{n + 1}" if n < 5 else "c1", None) for n in range(6)] + [("t6", "country", None, None)]
+    claims += [(f"c{n}", "country_code", f"x{n}", None) for n in range(1, 6)]
+    found = resolve_countries(spark.createDataFrame(claims, "item_id string, prop string, value string, end_date string"))
+    want = {"t1": "x1", "r1": "x1", "t2": "x2", "t5": "x5"} | {f"deep{n}": "x1" for n in range(6)} | {f"c{n}": f"x{n}" for n in range(1, 6)}
+    assert {r.item_id: r.country for r in found.collect()} == want
 
 
 @pytest.mark.parametrize("n,small", [(0, 2), (1, 2), (7, 2), (13, 3), (40, 5), (40, 1000)])
