@@ -287,7 +287,7 @@ def nest_entities(ent: DataFrame, adj: DataFrame, roots: DataFrame) -> DataFrame
         .select("root", "edge", "prop", F.col("other_id").alias("nid"))
         .join(card.select("nid", "card"), "nid")
         .groupBy("root", "edge", "prop")
-        .agg(F.sort_array(F.collect_list("card")).alias("cards"))
+        .agg(F.collect_list("card").alias("cards"))
         .groupBy("root", "edge")
         .agg(F.map_from_entries(F.collect_list(F.struct("prop", "cards"))).alias("inner"))
     )

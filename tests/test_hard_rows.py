@@ -5,6 +5,7 @@ All names, addresses and files here are made up for the tests.
 
 import hashlib
 import io
+import json
 import zipfile
 from datetime import datetime
 
@@ -71,6 +72,17 @@ def test_requests_that_only_conflict_together(spark):
     assert out.issues.count() == 2
 
 
+def test_edge_with_two_assets_nests_both(spark):
+    from entigraph.operators.exports import nest_entities
+
+    kind = "id string, schema string, caption string, properties map<string,array<string>>, datasets array<string>"
+    ent = spark.createDataFrame([(i, k, i, {"name": [i]}, ["d"]) for i, k in [("p", "Person"), ("o", "Ownership"), ("x", "Company"), ("y", "Company")]], kind)
+    adj = spark.createDataFrame([("p", "ownershipOwner", "o"), ("o", "owner", "p"), ("o", "asset", "x"), ("o", "asset", "y")], "id string, prop string, other_id string")
+    (row,) = nest_entities(ent, adj, spark.createDataFrame([("p",)], "entity_id string")).collect()
+    inner = json.loads(row.nested)["adjacent"]["ownershipOwner"][0]["nested"]
+    assert sorted(c["id"] for c in inner["asset"]) == ["x", "y"]
+
+
 def test_positions(spark):
     terms = [
         (1, "s", None, " Mayor ", "DE, at", ["gov.muni"], None),
