@@ -71,7 +71,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
     share = F.col("covered") / F.col("pairs")
     spans = spans.withColumn("share", share).where(F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("share") >= COVER))
-    join = lambda labels: F.array_join(F.array_sort(labels), ",")
+
+    def join(labels: Column) -> Column:
+        return F.array_join(F.array_sort(labels), ",")
+
     base = F.when(F.col("exact"), F.col("start"))
     found = spans.groupBy(F.col("id").alias("found_id"), F.col("body").alias("found_body")).agg(
         F.count(base).alias("n_base"),
