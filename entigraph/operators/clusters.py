@@ -101,7 +101,7 @@ def canonical_of(df: DataFrame, mapping: DataFrame, col: str, out: str) -> DataF
 
 # Duplicate clusters as SQL CTEs (DuckDB dialect): reachability over live positive
 # judgements, then the cluster ID rule.  Used by the reference SQL below.
-_CLUSTERS = """
+CLUSTERS_SQL = """
 WITH RECURSIVE counting AS (
     SELECT least(source, target) AS a, greatest(source, target) AS b, arg_max(judgement, (created_at, id)) AS j
     FROM judgements WHERE deleted_at IS NULL GROUP BY 1, 2
@@ -129,10 +129,10 @@ members AS (
 )"""
 
 # Reference SQL (DuckDB dialect) for resolve_clusters.
-RESOLVE_CLUSTERS_SQL = _CLUSTERS + "\nSELECT entity_id, canonical_id FROM mapping\n"
+RESOLVE_CLUSTERS_SQL = CLUSTERS_SQL + "\nSELECT entity_id, canonical_id FROM mapping\n"
 
 # Reference SQL (DuckDB dialect) for explode_clusters of NK-9xUmbZ4qhdLVbLTXqoVAyZ at 2025-05-26 06:00 UTC.
-EXPLODE_CLUSTERS_SQL = _CLUSTERS + """,
+EXPLODE_CLUSTERS_SQL = CLUSTERS_SQL + """,
 m AS (
     SELECT member FROM members WHERE canonical_id = 'NK-9xUmbZ4qhdLVbLTXqoVAyZ'
     UNION SELECT 'NK-9xUmbZ4qhdLVbLTXqoVAyZ'
@@ -142,7 +142,7 @@ WHERE deleted_at IS NULL AND (source IN (SELECT member FROM m) OR target IN (SEL
 """
 
 # Reference SQL (DuckDB dialect) for audit_clusters.
-AUDIT_CLUSTERS_SQL = _CLUSTERS + """,
+AUDIT_CLUSTERS_SQL = CLUSTERS_SQL + """,
 rel AS (SELECT * FROM statements WHERE version = (SELECT max(version) FROM statements))
 SELECT canonical_id AS cluster_id, 'missing_member' AS problem, member AS detail FROM members
 WHERE NOT starts_with(member, 'NK-') AND member NOT IN (SELECT entity_id FROM rel)
@@ -155,7 +155,7 @@ ON r.entity_id = m.member GROUP BY m.canonical_id, r.dataset HAVING count(DISTIN
 """
 
 # Reference SQL (DuckDB dialect) for superseded_rows of the provisional journal list.
-SUPERSEDED_ROWS_SQL = _CLUSTERS + """,
+SUPERSEDED_ROWS_SQL = CLUSTERS_SQL + """,
 walk(scope, node, path) AS (
     SELECT name, name, [name] FROM datasets
     UNION ALL
@@ -179,7 +179,7 @@ FROM cl c JOIN off o USING (cluster) WHERE c.dataset = 'mr_provisional_journal'
 """
 
 # Reference SQL (DuckDB dialect) for canonicalize.
-CANONICALIZE_SQL = _CLUSTERS + """,
+CANONICALIZE_SQL = CLUSTERS_SQL + """,
 s AS (
     SELECT DISTINCT ON (id) id, entity_id, prop, prop_type, value FROM statements
     WHERE version = (SELECT max(version) FROM statements)
@@ -191,7 +191,7 @@ FROM s LEFT JOIN mapping m1 ON m1.entity_id = s.entity_id LEFT JOIN mapping m2 O
 """
 
 # Reference SQL (DuckDB dialect) for write_statements: the least row per id, canonical IDs from the clusters.
-WRITE_STATEMENTS_SQL = _CLUSTERS + """,
+WRITE_STATEMENTS_SQL = CLUSTERS_SQL + """,
 s AS (
     SELECT DISTINCT ON (id) * FROM statements WHERE version = (SELECT max(version) FROM statements)
     ORDER BY id, entity_id NULLS FIRST, canonical_id NULLS FIRST, prop NULLS FIRST, prop_type NULLS FIRST,

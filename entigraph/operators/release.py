@@ -86,3 +86,11 @@ def publish_release(spark: SparkSession, rel: DataFrame, issues: DataFrame, fold
     man = manifest(spark, folder)
     man.write.mode("overwrite").json(os.path.join(folder, "_manifest"))
     return spark.read.json(os.path.join(folder, "_manifest"))
+
+
+def publish_sources(rel: DataFrame, findings: DataFrame, decisions: DataFrame, folder: str) -> None:
+    """Write the index and issues of every source, and the statements of those that may be published."""
+    decisions.write.json(os.path.join(folder, "index.json"))
+    findings.write.json(os.path.join(folder, "issues.json"))
+    passed = decisions.where("publish").select("dataset")
+    rel.join(passed, "dataset", "left_semi").write.partitionBy("dataset").parquet(os.path.join(folder, "statements"))

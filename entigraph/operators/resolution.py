@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lattice
 from ..runtime import cut_lineage
-from .clusters import _CLUSTERS as CLUSTERS_CTE
+from .clusters import CLUSTERS_SQL as CLUSTERS_CTE
 from .clusters import QID, cluster_members, counting_judgements
 from .entities import with_key
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clusters, crawl, enrich, entities, history, ingest, landed_ingest, matching, release, resolution, state
-from ..runtime import Tables, scratch_path
+from ..operators import clusters, crawl, deliveries, enrich, entities, graph, history, ingest, landed_ingest, matching, quality, release, resolution, state
+from ..runtime import Tables, scratch_path, stored
 from ..sources import landed, workbooks
 from ..sources import statements as stmts
 from .jobs import AS_OF, PEPS_SCOPE, SANCTIONS_SCOPE
@@ -139,4 +139,53 @@ def ingest_sanctions_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
-    return workbooks.read_workbooks(Tables(spark, root).landed_files).rows
+    """Rows of the delivered workbooks, whose sheets have a title row and two header rows."""
+    return workbooks.read_workbooks(Tables(spark, root).bulk_files, skiprows=1, header_rows=2).rows
+
+
+def _delivery(spark: SparkSession, root: str, dataset: str) -> tuple[DataFrame, str]:
+    """The files of one delivered dataset and the prefix of its entity IDs."""
+    t = Tables(spark, root)
+    prefix = t.datasets.where(F.col("name") == dataset).agg(F.min("prefix")).first()[0]
+    return t.bulk_files.where(F.col("dataset") == dataset), prefix or dataset
+
+
+def ingest_node_edge_tables(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.ingest_node_edge_tables(*_delivery(spark, root, "ln_offshore_graph")).rows
+
+
+def ingest_control_register(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.ingest_control_register(*_delivery(spark, root, "mr_control_register")).rows
+
+
+def ingest_legal_entities(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.ingest_legal_entities(*_delivery(spark, root, "ext_lei_registry")).rows
+
+
+def ingest_coded_list(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.ingest_coded_list(*_delivery(spark, root, "mr_treasury_designations")).rows
+
+
+def ingest_company_registry(spark: SparkSession, root: str) -> DataFrame:
+    return deliveries.ingest_company_registry(*_delivery(spark, root, "ka_company_register")).rows
+
+
+def validate_release(spark: SparkSession, root: str) -> DataFrame:
+    """Which sources of the latest release may be published; those that fail publish their index and issues only."""
+    t = Tables(spark, root)
+    rel = stmts.latest(t.statements, None)
+    sources = t.datasets.where("enabled and kind = 'source'").select(F.col("name").alias("dataset")).distinct()
+    findings = stored(quality.release_findings(rel, sources), "findings")
+    decisions = stored(quality.release_decisions(findings, sources), "decisions")
+    release.publish_sources(rel, findings, decisions, scratch_path(spark, "validated"))
+    return decisions
+
+
+def trace_sanctioned_ownership(spark: SparkSession, root: str) -> DataFrame:
+    """What sanctioned parties own; the risk topic of every party found is written as a statement."""
+    t = Tables(spark, root)
+    rel = stmts.latest(t.statements)
+    found = graph.trace_sanctioned_ownership(rel, clusters.resolve_clusters(t.judgements))
+    topics = found.select("entity_id", F.lit("sanction.linked").alias("topic"))
+    stored(graph.topic_statements(topics, "ownership_analysis", CRAWL_VERSION, AS_OF), "owned-topics")
+    return found

@@ -76,7 +76,7 @@ def _split(parsed: DataFrame, columns: list[str]) -> Output:
 CSV_SCHEMA = "file_id long, row_no int, column string, value string, issue string"
 
 
-def _csv_records(text: str):
+def csv_records(text: str):
     """Records of a CSV text whose lines end at CRLF or LF; a lone CR is part of its cell."""
     csv.field_size_limit(sys.maxsize)
     if not re.search("\r(?!\n)", text):
@@ -93,7 +93,7 @@ def _csv_batches(batches):
             out = []
             header, row_no = None, 0
             try:
-                for rec in _csv_records(decode(content, enc)):
+                for rec in csv_records(decode(content, enc)):
                     if not rec:
                         continue
                     if header is None:
@@ -157,7 +157,7 @@ XML_SCHEMA = (
 )
 
 
-def _local(tag: str) -> str:
+def local_name(tag: str) -> str:
     return tag.rsplit("}", 1)[-1].split(":")[-1]
 
 
@@ -171,21 +171,21 @@ def _xml_batches(batches):
                 out.append((fid, None, None, None, None, None, f"Unreadable XML: {exc}"))
                 continue
             for el in root.iter():
-                if not isinstance(el.tag, str) or _local(el.tag) != "subject":
+                if not isinstance(el.tag, str) or local_name(el.tag) != "subject":
                     continue
-                attrs = {_local(k): v for k, v in el.attrib.items()}
+                attrs = {local_name(k): v for k, v in el.attrib.items()}
                 name = birth = None
                 regs = []
                 for ch in el:
                     if not isinstance(ch.tag, str):
                         continue
-                    tag = _local(ch.tag)
+                    tag = local_name(ch.tag)
                     if tag == "name" and name is None:
                         name = (ch.text or "").strip()
                     elif tag == "birthdate" and birth is None:
                         birth = (ch.text or "").strip()
                     elif tag == "regulation":
-                        a = {_local(k): v for k, v in ch.attrib.items()}
+                        a = {local_name(k): v for k, v in ch.attrib.items()}
                         regs.append({"programme": a.get("programme"), "start": a.get("start")})
                 out.append((fid, attrs.get("id"), attrs.get("type"), name, birth, regs, None))
         yield pd.DataFrame(out, columns=["file_id", "subject_id", "type", "name", "birthdate", "regulations", "issue"])

@@ -94,6 +94,7 @@ CASES = [
     (reporting.export_securities, exports.EXPORT_SECURITIES_SQL),
     (jobs.write_statements, clusters.WRITE_STATEMENTS_SQL),
     (reporting.export_statements, resolution.EXPORT_STATEMENTS_SQL),
+    (pipelines.trace_sanctioned_ownership, graph.TRACE_SANCTIONED_OWNERSHIP_SQL),
 ]
 
 
