@@ -25,10 +25,12 @@ from pyspark.sql import types as T
 from ..operators.clusters import connected_components
 from ..runtime import stored
 from .shingles import shingle_sets
-from .tokenization import slices
+from .tokenization import slices, spans
 
 #: Texts and shingles that share one group of column blocks, characters hashed at once, rows of a row block.
 CHUNK_TEXTS, CHUNK_SHINGLES, AT_ONCE, ROWS = 60_000, 1_000_000, 500_000, 2_000
+#: Columns are full if a row's hold this part of all n-grams; rows it is multiplied with first in that case.
+FULL, FIRST = 4, 8
 #: An n-gram is known by its column block and this many bits.
 _LOW, _HIGH = np.uint64(32), np.uint64(40)
 
@@ -159,26 +161,45 @@ def _rarest(table: pa.Table, percent: int, schema: T.StructType) -> pa.Table:
 def linked(sizes: np.ndarray, grams: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs that connect all rows of ``left`` and ``right`` that are linked to each other.
 
-    A row of the product is the sum of the columns of its n-grams; rows that links already
-    connect are not listed again.
+    A row of the product is the sum of the columns of its n-grams.  Only rows that links do not connect
+    yet matter.  In a group of copies one link connects a row to all the others, so where columns
+    are full a row is multiplied with a few others first, then with twice as many of those still apart.
     """
+    width, begin = np.zeros((2, len(sizes)), np.int64)
+    width[right] = [len(grams[r]) for r in right]
+    begin[right] = np.cumsum(width[right]) - width[right]
     columns, column = np.unique(np.concatenate([grams[r] for r in right]), return_inverse=True)
-    owner = np.repeat(right, [len(grams[r]) for r in right])[np.argsort(column, kind="stable")]
+    owner = np.repeat(right, width[right])[np.argsort(column, kind="stable")]
     count = np.bincount(column, minlength=len(columns))
     start = np.cumsum(count) - count
-    label, found = np.arange(len(sizes)), []
-    for row in left:
-        at = np.searchsorted(columns, grams[row])
-        at = at[columns[np.minimum(at, len(columns) - 1)] == grams[row]] if len(columns) else at[:0]
-        n = count[at]
-        places = np.arange(int(n.sum())) + np.repeat(start[at] - np.cumsum(n) + n, n)
-        overlap = np.bincount(owner[places], minlength=len(sizes))
-        near = np.flatnonzero((100 * overlap >= percent * (sizes + sizes[row] - overlap)) & (overlap > 0))
+    label, found, own = np.arange(len(sizes)), [], np.zeros(len(columns), bool)
+
+    def connect(row: int, others: np.ndarray, overlap: np.ndarray) -> None:
+        near = others[(100 * overlap >= percent * (sizes[others] + sizes[row] - overlap)) & (overlap > 0)]
         groups, one = np.unique(label[near], return_index=True)
         new = groups != label[row]
         if new.any():
-            found += [(int(row), int(k)) for k in near[one[new]]]
+            found.extend((int(row), int(k)) for k in near[one[new]])
             label[np.isin(label, groups[new])] = label[row]
+
+    for row in left:
+        apart = right[label[right] != label[row]]
+        if not len(apart) or not len(columns):
+            continue
+        at = np.searchsorted(columns, grams[row])
+        at = at[columns[np.minimum(at, len(columns) - 1)] == grams[row]]
+        if FULL * count[at].sum() < width[apart].sum():
+            overlap = np.bincount(owner[spans(start[at], count[at])], minlength=len(sizes))
+            connect(row, apart, overlap[apart])
+            continue
+        own[at], some = True, FIRST
+        while len(apart):
+            part = apart[:some]
+            shared = own[column[spans(begin[part], width[part])]]
+            connect(row, part, np.bincount(np.repeat(np.arange(len(part)), width[part])[shared], minlength=len(part)))
+            apart, some = apart[some:], 2 * some
+            apart = apart[label[apart] != label[row]]
+        own[at] = False
     return found
 
 

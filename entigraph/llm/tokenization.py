@@ -99,18 +99,18 @@ class Encoder:
             self.ids, self.counts = np.concatenate([self.ids, ids]), np.concatenate([self.counts, counts])
         which = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
         counts = self.counts[which]
-        ids = self.ids[_spans((np.cumsum(self.counts) - self.counts)[which], counts)]
+        ids = self.ids[spans((np.cumsum(self.counts) - self.counts)[which], counts)]
         return ids, _sums(counts, np.array(sizes, np.int64))
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The texts again: byte pieces become their bytes, markers become spaces, the first space goes."""
         widths = self.widths[ids]
-        data = self.surface[_spans(self.offsets[ids], widths)].tobytes()
+        data = self.surface[spans(self.offsets[ids], widths)].tobytes()
         ends = np.cumsum(_sums(widths, counts)).tolist()
         return [data[a:b][1:].decode() for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
-def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indexes of all spans, one after the other."""
     ends = np.cumsum(sizes)
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+
 from entigraph.llm import exact_dedup, ngram_join, repeats
 from tests.llm.rows import documents, frame, sorted_rows
 
@@ -85,3 +87,28 @@ def test_repeated_passages(spark, monkeypatch):
     for length in (200, 60, 50):
         assert sorted_rows(repeats.find_repeats(docs, length).drop("spans").collect()) == sorted_rows(_cut(rows, length))
     assert repeats.find_repeats(docs.limit(0)).count() == 0
+
+
+def test_links_connect_what_is_near():
+    """Row blocks of few and of very many copies: only true links, and the same groups as with all of them."""
+    rng = np.random.default_rng(0)
+
+    def groups(count, pairs):
+        group = list(range(count))
+        for a, b in pairs:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        return group
+
+    for trial in range(40):
+        bases = [rng.choice(10**6, 80, replace=False) for _ in range(3)]
+        grams = []
+        for _ in range(rng.integers(2, 80)):
+            copy, changed = bases[rng.integers(1 + trial % 3)].copy(), rng.integers(0, 25)
+            copy[:changed] = rng.integers(0, 10**6, changed)
+            grams.append(np.unique(copy))
+        sizes, every = np.array(list(map(len, grams))), np.arange(len(grams))
+        left, right = (every, every) if trial % 2 else (every[::2], every[1::2])
+        near = lambda a, b: (both := len(np.intersect1d(grams[a], grams[b]))) * 100 >= 80 * (sizes[a] + sizes[b] - both)
+        true = {(int(a), int(b)) for a in left for b in right if a != b and near(a, b)}
+        found = ngram_join.linked(sizes, grams, left, right, 80)
+        assert set(found) <= true and groups(len(grams), found) == groups(len(grams), true)
