@@ -1,13 +1,15 @@
 """Personal data in texts, and the words around it that would give it away.
 
 Emails, IP addresses, card and phone numbers are found by their form.  How much another word
-reveals of them is measured over the whole corpus: a word that stands next to personal data far
-more often than chance would have it discloses the data even after it is blanked out.  Such a
-word is marked too, where it stands next to personal data.
+reveals of them is measured over the whole corpus: a word that shares documents with personal data
+far more often than chance would have it discloses the data even after it is blanked out.  Such a
+word is marked too, at every place in every document that holds personal data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,10 @@ _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _WORD = r"\p{L}+"
 _SPANS = "array<struct<kind:string,start:int,end:int,match:string>>"
-#: Characters on each side of personal data in which words are its company.
-REACH = 40
 
 
-def locate(text: Column, pattern: str, kind: str) -> Column:
-    """All matches of ``pattern`` in order, as (kind, start, end, match); places count code points."""
+def locate(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """All (``wanted``) matches of ``pattern`` in order, as (kind, start, end, match); places count code points."""
     between, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"))
 
@@ -39,7 +39,10 @@ def locate(text: Column, pattern: str, kind: str) -> Column:
         start = (done["end"] + F.length(step["0"])).cast("int")
         end = (start + F.length(step["1"])).cast("int")
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["1"].alias("match"))
-        return F.struct(end.alias("end"), F.array_append(done["spans"], span).alias("spans"))
+        spans = F.array_append(done["spans"], span)
+        if wanted:
+            spans = F.when(wanted(step["1"]), spans).otherwise(done["spans"])
+        return F.struct(end.alias("end"), spans.alias("spans"))
 
     steps = steps.cast("array<struct<`0`:string,`1`:string>>")
     first = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
@@ -72,43 +75,50 @@ def direct_spans(text: Column) -> Column:
     return F.filter(F.concat(*found), _valid)
 
 
-def _company(text: Column, spans: Column) -> Column:
-    """Whole words within reach of a span that are no part of one, in lower case."""
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case, without emails (no other personal data has letters)."""
+    rest = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    words = F.array_distinct(F.split(rest, r"\P{L}+"))
+    return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), F.lower))
 
-    def around(span: Column) -> Column:
-        start = F.greatest(span["start"] - REACH, F.lit(0))
-        window = F.substring(text, start + 1, span["end"] - start + REACH)
-        words = F.filter(
-            locate(window, _WORD, "term"),
-            lambda w: ((w["start"] > 0) | (start == 0)) & ((w["end"] < F.length(window)) | (start + F.length(window) == F.length(text))),
-        )
+
+def _places(text: Column, direct: Column, words: Column) -> Column:
+    """Every place of ``words`` in a text, found in the parts between its emails."""
+    emails = F.filter(direct, lambda s: s["kind"] == "email")
+
+    def within(part: Column, k: Column) -> Column:
+        before = F.when(k > 0, F.get(emails, k - 1)["end"]).otherwise(0)
         return F.transform(
-            words,
-            lambda w: F.struct(w["kind"].alias("kind"), (w["start"] + start).alias("start"), (w["end"] + start).alias("end"), F.lower(w["match"]).alias("match")),
+            locate(part, _WORD, "term", lambda w: F.array_contains(words, F.lower(w))),
+            lambda w: F.struct(w["kind"].alias("kind"), (w["start"] + before).alias("start"), (w["end"] + before).alias("end"), F.lower(w["match"]).alias("match")),
         )
 
-    words = F.array_distinct(F.flatten(F.transform(spans, around)))
-    return F.filter(words, lambda w: ~F.exists(spans, lambda s: (w["start"] < s["end"]) & (w["end"] > s["start"])))
+    return F.flatten(F.transform(F.split(text, PATTERNS["email"]), within))
 
 
 def revealing_words(docs: DataFrame, company: DataFrame, strength: float, least: int, text_col: str = "text") -> DataFrame:
-    """(match, disclosure): words that reveal personal data.  ``company`` has (row, match) for words next to some.
+    """(match, disclosure): words that reveal personal data.  ``company`` has a row (match) for each word of each document with some.
 
     A word's disclosure is its pointwise mutual information with personal data over the information
     of personal data itself: 1 if the word is in no document without it, 0 if it tells nothing.
-    Words next to personal data in fewer than ``least`` documents prove nothing.
+    Words that share fewer than ``least`` documents with personal data prove nothing, nor do words
+    whose share is so likely by chance that one of the vocabulary would reach it anyway (Chernoff's
+    bound).  Copies count as documents of their own.
     """
-    words = F.split(F.lower(F.col(text_col).cast("string")), r"\P{L}+")
-    everywhere = docs.select(F.explode(F.array_distinct(words)).alias("match")).where("match <> ''").groupBy("match").agg(F.count("*").alias("n"))
-    near = company.select("row", "match").distinct().groupBy("match").agg(F.count("*").alias("near"))
-    sums = near.agg(F.coalesce(F.sum("near"), F.lit(0))).first()[0]
-    if not sums:
-        return near.select("match", F.lit(0.0).alias("disclosure")).limit(0)
-    counts = stored(everywhere.join(near, "match", "left").select("match", "n", "near"), "words")
-    total = counts.agg(F.sum("n")).first()[0]
-    information = -F.log(F.lit(sums / total))
+    words = _words(F.col(text_col).cast("string"))
+    everywhere = docs.select(F.explode(words).alias("match")).groupBy("match").agg(F.count("*").alias("n"))
+    near = company.groupBy("match").agg(F.count("*").alias("near"))
+    counts = stored(everywhere.join(near, "match", "left").select("match", "n", F.coalesce("near", F.lit(0)).alias("near")), "words")
+    total, sums, vocabulary = counts.agg(F.sum("n"), F.sum("near"), F.count("*")).first()
+    if not sums or sums == total:
+        return counts.select("match", F.lit(0.0).alias("disclosure")).limit(0)
+    chance = sums / total
+    information = -F.log(F.lit(chance))
     shared = F.log(F.col("near") / F.col("n")) + information
-    return counts.where(F.col("near") >= least).select("match", (shared / information).alias("disclosure")).where(F.col("disclosure") >= strength)
+    apart = F.col("n") - F.col("near")
+    evidence = F.col("near") * shared + F.when(apart > 0, apart * F.log(apart / F.col("n") / (1 - chance))).otherwise(0)
+    proven = counts.where((F.col("near") >= least) & (evidence >= F.log(F.lit(float(vocabulary)))))
+    return proven.select("match", (shared / information).alias("disclosure")).where(F.col("disclosure") >= strength)
 
 
 def find_personal_data(docs: DataFrame, strength: float = 0.8, least: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -116,16 +126,17 @@ def find_personal_data(docs: DataFrame, strength: float = 0.8, least: int = 5, i
 
     A span is (kind, start, end, match) in code points, its end exclusive.  A null text counts as
     empty.  Other columns are ignored, and rows listed twice each get their result.  With nothing
-    personal in the corpus no word reveals anything.
+    personal in the corpus, or in every document, no word reveals anything.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     spans = docs.select(F.col(id_col).alias("id"), text.alias("text"), direct_spans(text).alias("direct"))
-    company = F.when(F.size("direct") > 0, _company(F.col("text"), F.col("direct"))).otherwise(F.array().cast(_SPANS))
-    found = stored(spans.select("id", F.monotonically_increasing_id().alias("row"), "direct", company.alias("company")), "spans")
-    near = found.select("row", F.explode("company").alias("term")).select("row", "term", "term.match")
-    telling = near.join(revealing_words(docs, near, strength, least, text_col), "match")
-    terms = telling.groupBy("row").agg(F.array_sort(F.collect_list("term"), lambda a, b: (a["start"] - b["start"])).alias("terms"))
-    return found.join(terms, "row", "left").select(F.col("id").alias(id_col), "direct", F.coalesce("terms", F.array().cast(_SPANS)).alias("terms"))
+    personal = F.when(F.size("direct") > 0, F.col("text"))
+    found = stored(spans.select("id", F.monotonically_increasing_id().alias("row"), "direct", personal.alias("text")), "spans")
+    company = found.where("text is not null").select("row", F.explode(_words(F.col("text"))).alias("match"))
+    telling = stored(revealing_words(docs, company, strength, least, text_col), "revealing")
+    words = company.join(telling, "match").groupBy("row").agg(F.collect_list("match").alias("words"))
+    terms = F.when(F.col("words").isNotNull(), _places(F.col("text"), F.col("direct"), F.col("words"))).otherwise(F.array().cast(_SPANS))
+    return found.join(words, "row", "left").select(F.col("id").alias(id_col), "direct", terms.alias("terms"))
 
 
 def blank_out(text: Column, direct: Column, terms: Column) -> Column:

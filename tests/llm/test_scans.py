@@ -74,6 +74,27 @@ def test_revealing_words(spark):
     assert ("alpha beta  [email] gamma",) in [tuple(r) for r in blank]
 
 
+def test_revealing_words_far_from_the_data(spark):
+    """Every place counts, however far from the data; documents without data keep the word.  All texts are made up."""
+    rng = random.Random(6)
+    plain = [" ".join(rng.choices(["alpha", "beta", "gamma", "delta"], k=30)) for _ in range(200)] + ["alpha payroll"]
+    far = "alpha beta " * 30
+    told = [f"Payroll 😀 {far}payroll é{n}@mail.example, b@mail.example {far}salary" for n in range(12)]
+    docs = spark.createDataFrame(list(enumerate(plain + told)), "doc_id long, text string")
+    for r in privacy.find_personal_data(docs).join(docs, "doc_id").collect():
+        want = [m.span() for m in re.finditer("payroll|salary", r.text.lower())] if "@" in r.text else []
+        assert [(t.start, t.end) for t in r.terms if t.match != "é"] == want
+
+
+def test_chance_reveals_nothing(spark):
+    """Rare words that share documents with personal data by chance stay.  All texts are made up."""
+    rng = random.Random(7)
+    texts = [" ".join(f"{a}{b}" for a, b in zip(rng.choices("abcdefghij", k=40), rng.choices(["k", "l", "m", "no", "p", "q", "r", "s"], k=40), strict=True)) for _ in range(30)]
+    docs = spark.createDataFrame([(n, t + f" u{n}@mail.example" * (n % 2)) for n, t in enumerate(texts)], "doc_id long, text string")
+    assert not any(r.terms for r in privacy.find_personal_data(docs, strength=0.3).collect())
+    assert not any(r.terms for r in privacy.find_personal_data(docs.where("doc_id % 2 = 1")).collect())
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(1)
     data = [(int(i), [float(x) for x in v]) for i, v in enumerate(rng.standard_normal((3000, 24)))]
