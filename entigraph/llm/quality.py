@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..runtime import stored
-from .sampling import bounded_sample
+from .sampling import bounded_sample, kept_shares
 
 #: Kinds of bytes: lower case, upper case, digit, blank, line end, sentence marks, other symbols, non-ASCII.
 KINDS = 8
@@ -125,11 +125,17 @@ def grow(stats: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 4,
 
 
 def fit(measured: DataFrame, labels: DataFrame, most: int = 25_000, id_col: str = "doc_id", label_col: str = "quality") -> Forest:
-    """Learn from about ``most`` rows of each label.  Null labels and labels of unknown documents don't count."""
+    """Learn from about ``most`` rows of each label.  Null labels and labels of unknown documents don't count.
+
+    Scores are probabilities at the labels' own ratio, also where the sample keeps less of one label.
+    """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    rows = bounded_sample(known, "id", most, "label").join(measured, "id").orderBy("id", "label").select("stats", "label").toPandas()
+    shares = kept_shares(known, most, "label")
+    rows = bounded_sample(known, "id", most, "label", shares).join(measured, "id").orderBy("id", "label").select("stats", "label").toPandas()
     stats = np.array(rows["stats"].tolist()).reshape(len(rows), len(statistics("")))
-    return grow(stats, rows["label"].to_numpy(float))
+    forest = grow(stats, rows["label"].to_numpy(float))
+    forest.start += float(np.log(shares.get(0, 1.0) / shares.get(1, 1.0)))
+    return forest
 
 
 def score(measured: DataFrame, forest: Forest) -> DataFrame:

@@ -85,6 +85,16 @@ def test_quality(spark):
     assert quality.score(measured, quality.fit(measured, labels.limit(0))).select("score").distinct().count() == 1
 
 
+def test_quality_scores_do_not_depend_on_the_sample(spark):
+    """Six of seven equal texts are good, whether all of them are learned from or few."""
+    docs = spark.range(2100).select(F.col("id").alias("doc_id"), F.lit("the same text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 7 > 0).cast("int").alias("quality"))
+    measured = quality.measure(docs)
+    for most in (25_000, 300):
+        score = quality.score(measured, quality.fit(measured, labels, most)).first().score
+        assert score == pytest.approx(6 / 7, abs=0.03)
+
+
 def test_flat_trees_follow_their_splits():
     rng = np.random.default_rng(2)
     stats = rng.standard_normal((500, 3))
