@@ -1,10 +1,10 @@
-"""Exact duplicates by an extendible-hash index kept on shared files.
+"""Exact duplicates by grouping whole texts.
 
-Equal texts are first folded into one entry each (Spark compares their bytes as grouping
-keys, after a fold within every task, so a text with very many copies costs one row a task).
-The entries form the index: a directory of leading hash bits doubles until no bucket holds
-more than ``capacity`` keys, each task owns a range of buckets, and texts that share a
-64-bit key follow one another in a chain.  Documents then look up their own entry.
+Equal texts are folded into one entry each (Spark compares their bytes as grouping keys, after
+a fold within every task, so a text with very many copies costs one row a task).  This alone
+decides what is a duplicate.  The entries are then filed by an extendible-hash directory: it
+doubles until no bucket holds more than ``capacity`` keys, and texts that share a 64-bit key
+follow one another in a chain.  Documents look up their own entry by key and digest, not by bucket.
 """
 
 from __future__ import annotations
