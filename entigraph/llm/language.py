@@ -144,7 +144,23 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     return rows.mapInArrow(score, schema)
 
 
+def with_background(model: Model) -> Model:
+    """The model with one more language, ``und``, in which all pieces are equally likely.
+
+    It explains a text better than languages that the text is not written in.  Characters without a
+    piece never speak for it, so a learned language whose script has few pieces keeps its texts.
+    """
+    usable = np.isfinite(model.pieces.scores)
+    even = np.full(len(usable) + 1, -np.log(usable.sum()))
+    even[-1] = model.log_probs[-1].min(initial=even[-1])
+    return Model(model.pieces, [*model.languages, UNDETERMINED], np.column_stack([model.log_probs, even]))
+
+
 def drop_unidentified(docs: DataFrame, model: Model, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose language is found with a probability of at least ``least``."""
-    found = predict(docs, model, text_col).where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least))
+    """The rows of ``docs`` that are in a learned language with a probability of at least ``least``.
+
+    Texts that no learned language explains better than evenly drawn pieces go.  A language very
+    close to a learned one can still pass for it.
+    """
+    found = predict(docs, with_background(model), text_col).where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least))
     return found.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])

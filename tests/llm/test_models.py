@@ -73,6 +73,17 @@ def test_language(spark):
     assert {r.lang_pred for r in language.predict(docs, nothing).collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_go(spark):
+    """Long texts in other letters than the learned ones go; a learned script without pieces stays.  All texts are made up."""
+    rng = random.Random(8)
+    letters = {"first": "abcde", "second": "mnopq", "third": "ሀለሐመ"}
+    rows = [(n, prose(rng, 40, letters[lang]), lang) for n, lang in enumerate([*letters] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    others = spark.createDataFrame([(900 + n, prose(rng, 200, a), None) for n, a in enumerate(["uvwxyz", "жзий", "fghijk"])], docs.schema)
+    kept = language.drop_unidentified(docs.union(others), language.fit(docs.where("doc_id < 120")))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(180))
+
+
 def test_quality(spark):
     rng = random.Random(3)
     rows = [(n, prose(rng, 50) if n % 3 else " | ".join([prose(rng, 1)] * 30), int(n % 3 > 0)) for n in range(600)]
