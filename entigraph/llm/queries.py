@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from ..runtime import Tables
 from . import exact_dedup, language, licenses, mixing, neighbours, ngram_join, privacy, quality, repeats, tokenization
 
-#: Short source names are hand-picked collections; the rest is crawled text.
-DOMAIN = F.when(F.regexp_like("source", F.lit(r"^src[0-9]$")), "curated").otherwise("crawled")
 #: Curated text counts for three fifths; within a domain English for half, then evenly.
 MIX_WEIGHTS = {("curated",): 3, ("crawled",): 2, (None, "en"): 3}
 
@@ -20,7 +18,9 @@ def mark_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_levels() -> dict:
-    return {"domain": DOMAIN, "lang": F.col("lang"), "source": F.col("source")}
+    """The levels of the mixing tree: short source names are hand-picked collections, the rest is crawled text."""
+    domain = F.when(F.regexp_like("source", F.lit(r"^src[0-9]$")), "curated").otherwise("crawled")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
