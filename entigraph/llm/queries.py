@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import Tables
-from . import exact_dedup, language, licenses, mixing, neighbours, ngram_join, privacy, quality, repeats, tokenization
+from . import centroids, exact_dedup, language, licenses, manifest, mixing, neighbours, ngram_join, privacy, products, quality, repeats, tokenization
+from .vectors import whole
 
 #: Curated text counts for three fifths; within a domain English for half, then evenly.
 MIX_WEIGHTS = {("curated",): 3, ("crawled",): 2, (None, "en"): 3}
@@ -92,3 +93,31 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without passages of 200 bytes or more that occur elsewhere too."""
     return repeats.find_repeats(Tables(spark, folder).documents).drop("spans")
+
+
+def check_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a manifest of the table, and whether a copy of the documents still matches it.
+
+    The copy stands for one that was altered on its way: a fifth of its documents lost their capital letters.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.translate("text", upper, upper.lower())).otherwise(F.col("text"))
+    copy = manifest.leaf_digest(*[altered if c == "text" else F.col(c) for c in columns])
+    built = manifest.build(Tables(spark, folder).documents, columns, carry={"copy": copy})
+    proven = manifest.prove(built).withColumn("folded_root", manifest.fold(F.col("copy"), F.col("proof")))
+    root = F.lit(built.root)
+    proof = manifest.proof_digest(F.col("proof")).alias("proof_sha256")
+    return proven.select(F.col("id").alias("doc_id"), "leaf", "subroot", root.alias("root"), proof, "folded_root", (F.col("folded_root") == root).alias("verified"))
+
+
+def find_largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with others, in steps of 1/256."""
+    vectors = Tables(spark, folder).embeddings.select("vec_id", whole(F.col("embedding"), 256).alias("embedding"))
+    return products.find_largest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, in steps of 1/64."""
+    vectors = Tables(spark, folder).embeddings.select("vec_id", whole(F.col("embedding"), 64).alias("embedding"))
+    return centroids.find_clusters(vectors)
