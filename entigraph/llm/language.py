@@ -21,6 +21,8 @@ from .sampling import bounded_sample
 from .tokenization import KEPT_UNITS, default_model, segment, slices
 
 UNDETERMINED = "und"
+#: Characters of text worked on at once, and of new words scored at once; a portion's lattice takes about 300 bytes a character.
+AT_ONCE, PORTION = 500_000, 100_000
 
 
 def letters_of(word: str) -> bytes:
@@ -104,10 +106,12 @@ class Scorer:
             ends.append(len(words))
         fresh = list(set(words).difference(self.known))
         if fresh:
-            letters = [letters_of(w) for w in fresh]
-            new = np.column_stack([word_scores(self.model, letters), [bool(x) for x in letters]])
             self.known.update(zip(fresh, range(len(self.known), len(self.known) + len(fresh)), strict=True))
-            self.scores = np.concatenate([self.scores, new])
+            new = [self.scores]
+            for a, b in slices(fresh, PORTION):
+                letters = [letters_of(w) for w in fresh[a:b]]
+                new.append(np.column_stack([word_scores(self.model, letters), [bool(x) for x in letters]]))
+            self.scores = np.concatenate(new)
         which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         sums = np.zeros((len(texts), self.scores.shape[1]))
         some = np.flatnonzero(np.diff(ends))
@@ -136,7 +140,7 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
         scorer = Scorer(model)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, AT_ONCE):
                 names, odds = scorer.predict(texts[a:b])
                 own = batch.slice(a, b - a)
                 yield pa.record_batch([*own.columns, pa.array(names, pa.string()), pa.array(odds)], names=schema.names)
@@ -160,7 +164,10 @@ def drop_unidentified(docs: DataFrame, model: Model, least: float = 0.5, text_co
     """The rows of ``docs`` that are in a learned language with a probability of at least ``least``.
 
     Texts that no learned language explains better than evenly drawn pieces go.  A language very
-    close to a learned one can still pass for it.
+    close to a learned one can still pass for it.  If nothing was learned, because no row names its
+    language, all rows stay.
     """
+    if not model.languages:
+        return docs
     found = predict(docs, with_background(model), text_col).where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= least))
     return found.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
