@@ -27,26 +27,51 @@ PATTERNS = {
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _WORD = r"\p{L}+"
+#: Matches whose places are added up together.
+BLOCK = 256
 _SPANS = "array<struct<kind:string,start:int,end:int,match:string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def locate(text: Column, pattern: str, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
-    """All (``wanted``) matches of ``pattern`` in order, as (kind, start, end, match); places count code points."""
+    """All (``wanted``) matches of ``pattern`` in order, as (kind, start, end, match); places count code points.
+
+    Places are running sums of lengths.  They are added up block by block, so the time grows in step with the matches.
+    """
     between, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("gap"), matches.alias("match"))
+    steps = _once(matches, lambda m: F.arrays_zip(F.slice(between, F.lit(1), F.size(m)), m).cast("array<struct<gap:string,match:string>>"))
 
     def add(done: Column, step: Column) -> Column:
-        start = (done["end"] + F.length(step["0"])).cast("int")
-        end = (start + F.length(step["1"])).cast("int")
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["1"].alias("match"))
+        start = (done["end"] + F.length(step["gap"])).cast("int")
+        end = (start + F.length(step["match"])).cast("int")
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["match"].alias("match"))
         spans = F.array_append(done["spans"], span)
         if wanted:
-            spans = F.when(wanted(step["1"]), spans).otherwise(done["spans"])
+            spans = F.when(wanted(step["match"]), spans).otherwise(done["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 
-    steps = steps.cast("array<struct<`0`:string,`1`:string>>")
-    first = F.struct(F.lit(0).alias("end"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(F.size(matches) > 0, F.aggregate(steps, first, add)["spans"]).otherwise(F.array().cast(_SPANS))
+    def blocks(steps: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda n: F.slice(steps, n * BLOCK + 1, F.lit(BLOCK)))
+
+    def starts(blocks: Column) -> Column:
+        first = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
+
+        def skip(done: Column, block: Column) -> Column:
+            size = F.aggregate(block, F.lit(0), lambda n, s: n + F.length(s["gap"]) + F.length(s["match"]))
+            return F.struct((done["end"] + size).alias("end"), F.array_append(done["starts"], done["end"]).alias("starts"))
+
+        return F.aggregate(blocks, first, skip)["starts"]
+
+    def place(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("end"), F.array().cast(_SPANS).alias("spans")), add)["spans"]
+
+    found = _once(steps, lambda s: F.when(F.size(s) > 0, _once(blocks(s), lambda b: F.flatten(F.zip_with(b, starts(b), place)))))
+    return F.coalesce(found, F.array().cast(_SPANS))
 
 
 def _luhn(number: Column) -> Column:
@@ -84,16 +109,15 @@ def _words(text: Column) -> Column:
 
 def _places(text: Column, direct: Column, words: Column) -> Column:
     """Every place of ``words`` in a text, found in the parts between its emails."""
-    emails = F.filter(direct, lambda s: s["kind"] == "email")
+    before = F.concat(F.array(F.lit(0)), F.transform(F.filter(direct, lambda s: s["kind"] == "email"), lambda s: s["end"]))
 
-    def within(part: Column, k: Column) -> Column:
-        before = F.when(k > 0, F.get(emails, k - 1)["end"]).otherwise(0)
+    def within(part: Column, before: Column) -> Column:
         return F.transform(
             locate(part, _WORD, "term", lambda w: F.array_contains(words, F.lower(w))),
             lambda w: F.struct(w["kind"].alias("kind"), (w["start"] + before).alias("start"), (w["end"] + before).alias("end"), F.lower(w["match"]).alias("match")),
         )
 
-    return F.flatten(F.transform(F.split(text, PATTERNS["email"]), within))
+    return F.flatten(F.zip_with(F.split(text, PATTERNS["email"]), before, within))
 
 
 def revealing_words(docs: DataFrame, company: DataFrame, strength: float, least: int, text_col: str = "text") -> DataFrame:

@@ -56,7 +56,7 @@ def _spans(text):
 def test_personal_data(spark):
     rng = random.Random(2)
     texts = ["".join(rng.choices("ab1 .@+-()9", k=rng.randint(1, 80))) for _ in range(600)]
-    texts += ["a@b.c_x@d.e@f.g é 1.2.3.4.5.6.7.8 300.1.1.1 0001.2.3.4", "😀4111111111111111 x@y.zz", "9" * 30_000, "a" * 30_000 + "@b.cc", "1.2.3.4 " * 500, "", None]
+    texts += ["a@b.c_x@d.e@f.g é 1.2.3.4.5.6.7.8 300.1.1.1 0001.2.3.4", "😀4111111111111111 x@y.zz", "9" * 30_000, "a" * 30_000 + "@b.cc", "1.2.3.4 " * 500, "17 1.2.3.4 " * 20_000, "", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in privacy.find_personal_data(docs).collect()}
     for i, text in enumerate(texts):
