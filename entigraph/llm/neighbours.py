@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 from ..runtime import stored
 
 #: Rotated dimensions a block, significance of the test (larger gives up fewer), vectors and queries scanned together.
-BLOCK, DOUBT, MEMBERS, QUERIES = 16, 2.1, 8192, 1024
+BLOCK, DOUBT, MEMBERS, QUERIES = 16, 2.1, 8192, 32_768
 
 
 def _unit(v: np.ndarray) -> np.ndarray:
@@ -119,24 +119,20 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample: in
     if lists is None:
         return spark.createDataFrame([], out)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = np.asarray(batch.column(1).flatten()).reshape(batch.num_rows, -1)
-            near = lists.nearest(data, lists.visits)
-            asks = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False))
-            at = np.concatenate([np.arange(len(data)), np.repeat(asks, lists.visits)])
-            where = np.concatenate([near[:, 0], near[asks].ravel()])
-            role = np.arange(len(at)) >= len(data)
-            yield pa.record_batch([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(role), pa.array(where.astype(np.int32))], names=["id", "v", "asks", "list"])
-
-    dealt = stored(rows.mapInArrow(deal, "id long, v array<double>, asks boolean, list int"), "lists")
-    parts = dealt.groupBy("list").agg(
-        F.ceil(F.count_if(~F.col("asks")) / MEMBERS).cast("int").alias("parts"), F.ceil(F.count_if("asks") / QUERIES).cast("int").alias("turns")
-    )
-    spread = dealt.join(parts.where("parts > 0 and turns > 0"), "list")
-    own_part = F.pmod(F.xxhash64("id", "v"), F.when(F.col("asks"), F.col("turns")).otherwise(F.col("parts"))).cast("int")
-    spread = spread.withColumn("own", own_part).withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("asks"), F.col("parts")).otherwise(F.col("turns")) - 1)))
-    spread = spread.select("id", "v", "asks", "list", F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")).alias("part"), F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")).alias("turn"))
+    def deal(visits: int):
+        """Send each vector to its list, and each query to its nearest ``visits`` lists too."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                data = np.asarray(batch.column(1).flatten()).reshape(batch.num_rows, -1)
+                near = lists.nearest(data, visits)
+                asks = np.flatnonzero(batch.column(2).to_numpy(zero_copy_only=False))
+                at = np.concatenate([np.arange(len(data)), np.repeat(asks, visits)])
+                where = np.concatenate([near[:, 0], near[asks].ravel()])
+                role = np.arange(len(at)) >= len(data)
+                yield pa.record_batch([batch.column(0).take(pa.array(at)), batch.column(1).take(pa.array(at)), pa.array(role), pa.array(where.astype(np.int32))], names=["id", "v", "asks", "list"])
+
+        return run
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -153,7 +149,27 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, sample: in
             }
         )
 
-    near = spread.groupBy("list", "part", "turn").applyInArrow(search, "query_id long, vec_id long, score double")
+    def visit(dealt: DataFrame) -> DataFrame:
+        """The best of each list for each query that visits it; large lists and many queries are split."""
+        parts = dealt.groupBy("list").agg(
+            F.ceil(F.count_if(~F.col("asks")) / MEMBERS).cast("int").alias("parts"), F.ceil(F.count_if("asks") / QUERIES).cast("int").alias("turns")
+        )
+        spread = dealt.join(parts.where("parts > 0 and turns > 0"), "list")
+        own_part = F.pmod(F.xxhash64("id", "v"), F.when(F.col("asks"), F.col("turns")).otherwise(F.col("parts"))).cast("int")
+        spread = spread.withColumn("own", own_part).withColumn("other", F.explode(F.sequence(F.lit(0), F.when(F.col("asks"), F.col("parts")).otherwise(F.col("turns")) - 1)))
+        spread = spread.select("id", "v", "asks", "list", F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")).alias("part"), F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")).alias("turn"))
+        return spread.groupBy("list", "part", "turn").applyInArrow(search, "query_id long, vec_id long, score double")
+
+    dealt = stored(rows.mapInArrow(deal(lists.visits), "id long, v array<double>, asks boolean, list int"), "lists")
+    near = visit(dealt)
+    if lists.visits < len(lists.centres):
+        # Queries whose lists hold fewer than k others visit all lists.
+        near = stored(near, "near")
+        enough = near.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
+        short = stored(rows.where("asks").join(enough, F.col("id") == F.col("query_id"), "left_anti"), "short")
+        if not short.isEmpty():
+            wide = short.mapInArrow(deal(len(lists.centres)), "id long, v array<double>, asks boolean, list int").where("asks")
+            near = near.union(visit(dealt.where("not asks").union(wide)))
     near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
