@@ -1,14 +1,16 @@
-"""Exact duplicates by grouping whole texts.
+"""Exact duplicates by an extendible-hash index.
 
-Equal texts are folded into one entry each (Spark compares their bytes as grouping keys, after
-a fold within every task, so a text with very many copies costs one row a task).  This alone
-decides what is a duplicate.  The entries are then filed by an extendible-hash directory: it
-doubles until no bucket holds more than ``capacity`` keys, and texts that share a 64-bit key
-follow one another in a chain.  Documents look up their own entry by key and digest, not by bucket.
+Every text has a 64-bit key.  A directory over the keys' leading bits doubles until no bucket holds
+more than ``capacity`` keys.  Texts are filed in their bucket, where rows with the same key are
+compared byte by byte; different texts that share a key follow one another in a chain.  Copies are
+folded within each task before they are sent to their bucket, so a text with very many copies costs
+one row a task, and a bucket's texts spread over tasks by key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,24 +54,29 @@ def directory(keys: DataFrame, capacity: int) -> tuple[int, list[tuple[int, int]
     return depth, slots
 
 
-def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000) -> DataFrame:
-    """One entry per distinct text: bucket, key, chain, digest, keep_id, group_size.
+def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 250_000) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """The index, and a function that looks up the bucket of every row: (id, body, key, bucket, more columns).
 
+    The index has one entry per distinct text: bucket, key, chain, digest, keep_id, group_size.
     ``keep_id`` is the smallest ID among the text's rows (null if all are null), ``digest``
     the SHA-256 of the normalised text and ``chain`` its place among texts of the same key.
     """
-    bodies = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"))
-    groups = bodies.groupBy(F.xxhash64("body").alias("key"), "body").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
-    entries = stored(groups.select("key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size"), "entries")
-    depth, slots = directory(entries.select("key").distinct(), capacity)
-    schema = T.StructType([T.StructField("slot", T.LongType()), T.StructField("bucket", T.IntegerType())])
-    owned = entries.withColumn("slot", _slot(F.col("key"), depth)).join(docs.sparkSession.createDataFrame(slots, schema), "slot")
+    keys = stored(docs.select(F.xxhash64(normalised(F.col(text_col))).alias("key")).distinct(), "keys")
+    depth, slots = directory(keys, capacity)
+    buckets = docs.sparkSession.createDataFrame(slots, T.StructType([T.StructField("slot", T.LongType()), T.StructField("bucket", T.IntegerType())]))
+
+    def file(*more: Column) -> DataFrame:
+        rows = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"), *more).withColumn("key", F.xxhash64("body"))
+        return rows.withColumn("slot", _slot(F.col("key"), depth)).join(buckets, "slot").drop("slot")
+
+    # Within a bucket rows with the same key are compared byte by byte; copies fold in their own task first.
+    groups = file().groupBy("bucket", "key", "body").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
+    entries = groups.select("bucket", "key", F.sha2("body", 256).alias("digest"), "keep_id", "group_size")
     chain = F.row_number().over(Window.partitionBy("bucket", "key").orderBy("digest"))
-    index = owned.repartitionByRange("bucket", "key").withColumn("chain", chain)
-    return stored(index.select("bucket", "key", "chain", "digest", "keep_id", "group_size"), "index")
+    return stored(entries.withColumn("chain", chain), "index"), file
 
 
-def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000) -> DataFrame:
+def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 250_000) -> DataFrame:
     """For every row: its ID, keep_id, group_size, kept and text_sha256.
 
     Texts are equal when they differ in white space only; null equals the empty text.  The
@@ -77,10 +84,9 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are the same document and are all marked kept.  Other columns are ignored; an empty
     table gives an empty result.
     """
-    index = build_index(docs, id_col, text_col, capacity)
-    bodies = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"))
-    probes = bodies.select("id", F.xxhash64("body").alias("key"), F.sha2("body", 256).alias("digest"))
-    found = probes.join(index, ["key", "digest"])
+    index, file = build_index(docs, id_col, text_col, capacity)
+    probes = file().select("id", "bucket", "key", F.sha2("body", 256).alias("digest"))
+    found = probes.join(index, ["bucket", "key", "digest"])
     return found.select(
         F.col("id").alias(id_col),
         "keep_id",
@@ -90,9 +96,9 @@ def find_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 1_000_000) -> DataFrame:
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", capacity: int = 250_000) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; a document that is listed twice stays once."""
-    index = build_index(docs, id_col, text_col, capacity).select("digest", "keep_id")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.sha2(normalised(F.col(text_col)), 256).alias("digest"))
-    kept = rows.join(index.withColumnRenamed("keep_id", "id_kept"), "digest").where(F.col("id").eqNullSafe(F.col("id_kept")))
+    index, file = build_index(docs, id_col, text_col, capacity)
+    rows = file(F.struct("*").alias("row")).select("row", "id", "bucket", "key", F.sha2("body", 256).alias("digest"))
+    kept = rows.join(index.withColumnRenamed("keep_id", "id_kept"), ["bucket", "key", "digest"]).where(F.col("id").eqNullSafe(F.col("id_kept")))
     return kept.dropDuplicates(["digest"]).select("row.*")
