@@ -92,9 +92,12 @@ def assemble_entities(rel: DataFrame) -> Output:
     Entities with a schema conflict give no row and an error issue.
     """
     st = with_key(rel)
-    # Stage 1, per (key, prop, value): the statements holding it (a repeated row, same
-    # dataset and source ID, counts once), its schemata and seen times.
+    # Rows that are equal in every column count once.
+    name_row = F.when(F.col("prop") == "name", F.xxhash64(*[F.col(c) for c in rel.columns]))
+    # Stage 1, per (key, prop, value): how many rows hold it (names only), its sources,
+    # schemata and seen times.
     values = st.groupBy("key", "prop", "value").agg(
+        F.size(F.collect_set(name_row)).alias("n_rows"),
         F.collect_set(F.struct("dataset", "entity_id")).alias("src"),
         F.collect_set("schema").alias("schemata"),
         F.min("first_seen").alias("first_seen"),
@@ -103,7 +106,7 @@ def assemble_entities(rel: DataFrame) -> Output:
     # Stage 2, per (key, prop): sorted values, the most held value, and the merged sets.
     props = values.groupBy("key", "prop").agg(
         F.array_sort(F.collect_list("value")).alias("values"),
-        F.min_by("value", F.struct((-F.size("src")).alias("n"), F.col("value"))).alias("top"),
+        F.min_by("value", F.struct((-F.col("n_rows")).alias("n"), F.col("value"))).alias("top"),
         F.array_distinct(F.flatten(F.collect_list("src"))).alias("src"),
         F.array_distinct(F.flatten(F.collect_list("schemata"))).alias("schemata"),
         F.min("first_seen").alias("first_seen"),

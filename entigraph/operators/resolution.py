@@ -606,7 +606,7 @@ rel AS (
     WHERE version = (SELECT max(version) FROM statements) AND NOT external
 ),
 k AS (SELECT r.key, bit_and(m.mask) AS mask FROM rel r JOIN schema_masks m ON m.schema = r.schema GROUP BY r.key),
-nm AS (SELECT key, value, count(DISTINCT dataset || chr(1) || entity_id) AS n FROM rel WHERE prop = 'name' GROUP BY key, value),
+nm AS (SELECT key, value, count(*) AS n FROM (SELECT DISTINCT * FROM rel WHERE prop = 'name') GROUP BY key, value),
 cap AS (SELECT key, arg_min(value, (-n, value)) AS name_caption FROM nm GROUP BY key),
 props AS (SELECT key, prop, list_sort(list_distinct(list(value))) AS vals FROM rel WHERE prop <> 'id' GROUP BY key, prop),
 pm AS (SELECT key, map_from_entries(list((prop, vals) ORDER BY prop)) AS properties, min(list_min(vals)) AS least_value FROM props GROUP BY key),

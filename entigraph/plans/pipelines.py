@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clusters, crawl, deliveries, enrich, entities, graph, history, ingest, landed_ingest, matching, quality, release, resolution, state
+from ..operators import clusters, crawl, deliveries, enrich, entities, graph, history, ingest, landed_ingest, matching, quality, release, resolution, state, training
 from ..runtime import Tables, scratch_path, stored
 from ..sources import landed, workbooks
 from ..sources import statements as stmts
@@ -36,7 +36,14 @@ def tokenize_entities(spark: SparkSession, root: str) -> DataFrame:
 
 def score_pairs(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return matching.score_pairs(stmts.latest(t.statements), t.judgements).select("left_id", "right_id", "probability")
+    unconfirmed = stmts.latest(t.statements, None).where("external")
+    return matching.score_pairs(stmts.latest(t.statements), t.judgements, unconfirmed=unconfirmed).select("left_id", "right_id", "probability")
+
+
+def training_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every judgement with the clusters it was about, as they stood just before it, and what they agreed on."""
+    t = Tables(spark, root)
+    return training.training_pairs(stmts.latest(t.statements, None), t.judgements)
 
 
 def screen(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +74,7 @@ def screen_and_enrich(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rel = stmts.latest(t.statements, None)
     matches = matching.screen(rel, _scope_keys(rel, t.datasets, ENRICHMENT_SCOPE), _scope_keys(rel, t.datasets, SANCTIONS_SCOPE))
-    return enrich.enrich(matches, clusters.counting_judgements(t.judgements), entities.adjacency(rel), rel)
+    return enrich.enrich(matches, clusters.counting_judgements(t.judgements), entities.adjacency(enrich.follow_clusters(rel)), rel)
 
 
 # ---- crawls, releases and state ----
