@@ -258,13 +258,6 @@ def search_rows(rel: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_id(existing: DataFrame | None, new: DataFrame, key: str = "entity_id") -> DataFrame:
-    """New rows replace existing rows with the same key; other existing rows stay."""
-    if existing is None:
-        return new
-    return existing.join(new.select(key), key, "left_anti").unionByName(new)
-
-
 def nest_entities(ent: DataFrame, adj: DataFrame, roots: DataFrame) -> DataFrame:
     """Embed each root's neighbours to one level.
 

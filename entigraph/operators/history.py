@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import sorted_set
+from ..functions.text import RISK_TOPICS, sorted_set
 from ..sources.statements import one_per_id
+from .clusters import CLUSTERS_SQL, canonical_of
 from .entities import select_targets, with_key
 
 # Properties left out of the merge-aware change feed because they change on every run.
@@ -41,17 +42,6 @@ def write_statements(rel: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def save_statements(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write statements partitioned by dataset, replacing only the datasets written."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dataset")
-        .format(fmt)
-        .save(path)
-    )
-
-
 def carry_first_seen(current: DataFrame, previous: DataFrame, as_of) -> DataFrame:
     """Stamp statements: first_seen carried from the previous release's confirmed statement.
 
@@ -133,6 +123,52 @@ def publish_delta(current: DataFrame, previous: DataFrame | None) -> DataFrame:
     return changes.join(content, "key", "left").select(F.col("key").alias("entity_id"), "op", "schemata", "props")
 
 
+def listing_history(st: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Unbroken runs of releases in which a source listed a party, merged duplicates being one party.
+
+    A source lists a party if it gives it a risk topic.  Only releases that hold the source count, so a
+    missing delivery ends no listing.  Rows: entity_id, dataset, listed_in, delisted_in (the source's next release
+    after the run; null if it still lists the party), topics.
+    """
+    st = st.where(~F.col("external"))
+    order = Window.partitionBy("dataset").orderBy("version")
+    deliveries = st.select("dataset", "version").distinct().select("dataset", "version", F.row_number().over(order).alias("n"), F.lead("version").over(order).alias("next"))
+    listed = st.where((F.col("prop") == "topics") & F.col("value").isin(*RISK_TOPICS)).select("entity_id", "dataset", "version", "value").distinct()
+    listed = canonical_of(listed, mapping, "entity_id", "party").groupBy("party", "dataset", "version").agg(F.collect_set("value").alias("topics"))
+    listed = listed.join(deliveries, ["dataset", "version"])
+    run = F.col("n") - F.row_number().over(Window.partitionBy("party", "dataset").orderBy("n"))
+    runs = listed.withColumn("run", run).groupBy("party", "dataset", "run").agg(
+        F.min("version").alias("listed_in"), F.max_by("next", "n").alias("delisted_in"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("topics")))).alias("topics")
+    )
+    return runs.select(F.col("party").alias("entity_id"), "dataset", "listed_in", "delisted_in", "topics")
+
+
+# Reference SQL (DuckDB dialect) for listing_history.
+LISTING_HISTORY_SQL = (
+    CLUSTERS_SQL
+    + """,
+st AS (SELECT * FROM statements WHERE NOT external),
+deliveries AS (
+    SELECT dataset, version, row_number() OVER w AS n, lead(version) OVER w AS next
+    FROM (SELECT DISTINCT dataset, version FROM st) WINDOW w AS (PARTITION BY dataset ORDER BY version)
+),
+listed AS (
+    SELECT DISTINCT coalesce(m.canonical_id, st.entity_id) AS party, dataset, version, value
+    FROM st LEFT JOIN mapping m ON m.entity_id = st.entity_id
+    WHERE prop = 'topics' AND value IN ("""
+    + ", ".join(f"'{t}'" for t in RISK_TOPICS)
+    + """)
+),
+runs AS (
+    SELECT party, dataset, version, value, next, n, n - dense_rank() OVER (PARTITION BY party, dataset ORDER BY n) AS run
+    FROM listed JOIN deliveries USING (dataset, version)
+)
+SELECT party AS entity_id, dataset, min(version) AS listed_in, first(next ORDER BY n DESC) AS delisted_in, list_sort(list_distinct(list(value))) AS topics
+FROM runs GROUP BY party, dataset, run
+"""
+)
+
+
 def merge_aware_delta(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Change feed ignoring volatile properties and reporting merges through the survivor.
 

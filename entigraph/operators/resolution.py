@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import lattice
-from ..runtime import cut_lineage
+from ..runtime import cut_lineage, stored
 from .clusters import CLUSTERS_SQL as CLUSTERS_CTE
 from .clusters import QID, cluster_members, counting_judgements
 from .entities import with_key
@@ -20,6 +20,8 @@ from .entities import with_key
 # Boost of each blocking field, and the share (percent) of its most frequent tokens stopped.
 FIELD_BOOST = {"np": 5.0, "i": 10.0}
 FIELD_STOP_PCT = {"np": 1.0, "i": 0.0}
+#: Letters counted together when names are compared; frequent ones are in different groups.
+LETTER_GROUPS = ["aqz", "ebx", "ijy", "ofw", "nvp", "rgk", "sch", "tmd", "lu "]
 
 
 def matchable_entities(rel: DataFrame, key: str = "key") -> DataFrame:
@@ -86,45 +88,9 @@ def stopwords(tokens: DataFrame, pct: dict[str, float] = FIELD_STOP_PCT) -> Data
     return out
 
 
-def least_tokens(tokens: DataFrame, n: int, small: int = 100_000) -> DataFrame:
-    """The ``n`` least distinct values of column ``token``, exactly.
-
-    Tokens are narrowed by prefix: each step counts the tokens per next prefix
-    character inside the current boundary bucket (a histogram no larger than the
-    alphabet), keeps every bucket below the boundary whole and descends into the
-    boundary bucket.  Only a bucket of at most ``small`` tokens is sorted, so no
-    single task orders a whole field.  Rows: token.
-    """
-    chosen = []
-    cand = tokens.select("token")
-    remaining = n
-    depth = 1
-    while remaining > 0:
-        total = cand.count()
-        if total <= remaining:
-            chosen.append(cand)
-            break
-        if total <= small:
-            chosen.append(cand.orderBy("token").limit(remaining))
-            break
-        prefix = F.substr(F.col("token"), F.lit(1), F.lit(depth))
-        hist = sorted((r["p"], r["c"]) for r in cand.groupBy(prefix.alias("p")).agg(F.count("*").alias("c")).collect())
-        below = 0
-        for p, c in hist:
-            if below + c >= remaining:
-                if below:
-                    chosen.append(cand.where(prefix < F.lit(p)))
-                remaining -= below
-                cand = cand.where(prefix == F.lit(p))
-                break
-            below += c
-        depth += 1
-    if not chosen:
-        return tokens.sparkSession.createDataFrame([], "token string")
-    out = chosen[0]
-    for c in chosen[1:]:
-        out = out.unionByName(c)
-    return out
+def least_tokens(tokens: DataFrame, n: int) -> DataFrame:
+    """The ``n`` least values of column ``token``; each task keeps its own least ones, so none sorts them all."""
+    return tokens.select("token").orderBy("token").limit(n)
 
 
 def term_weights(tokens: DataFrame, stop: DataFrame, boost: dict[str, float] = FIELD_BOOST) -> DataFrame:
@@ -155,24 +121,82 @@ def weighted_tokens(rel: DataFrame, keys: DataFrame | None = None, key: str = "k
     return w.join(toks.select("key", "field", "token", "schema"), ["key", "field", "token"])
 
 
-def candidate_pairs(rel: DataFrame, limit: int = 10000, key: str = "key", judged: DataFrame | None = None) -> DataFrame:
+def _best_pairs(pairs: DataFrame, judged: DataFrame | None, limit: int) -> DataFrame:
+    if judged is not None:
+        pairs = pairs.join(judged, ["left_id", "right_id"], "left_anti")
+    return pairs.orderBy(F.col("score").desc(), "left_id", "right_id").limit(limit)
+
+
+def _block_join(tokens: DataFrame, *columns: str) -> DataFrame:
+    """Pairs of compatible entities with a common token: left_id, right_id and both sides' ``columns`` as l_..., r_..."""
+    sides = [
+        tokens.select(F.col("key").alias(f"{name}_id"), "token", F.col("schema").alias(f"{name[0]}_schema"), *[F.col(c).alias(f"{name[0]}_{c}") for c in columns])
+        for name in ("left", "right")
+    ]
+    return sides[0].join(sides[1], "token").where((F.col("left_id") > F.col("right_id")) & lattice.compatible(F.col("l_schema"), F.col("r_schema")))
+
+
+def _first_blocks(tokens: DataFrame, most: int) -> int | None:
+    """The token frequency at which blocks, taken from the smallest on, make more than ``most`` pairs; None if all make fewer."""
+    made = 0
+    for held, n in sorted(tokens.groupBy("held", "token").count().groupBy("held").count().collect()):
+        made += n * held * (held - 1) // 2
+        if made > most:
+            return held
+    return None
+
+
+def pairs_above(tokens: DataFrame, least: float) -> DataFrame:
+    """All pairs with a score of at least ``least``, without building hopeless ones.
+
+    ``tokens``: key, field, token, schema, held (entities with the token).  The tokens of each entity are
+    put in order, rarest first.  If the first token that a pair shares comes late in one side's order,
+    that side has too few tokens left for the score; so only tokens early enough on both sides make
+    pairs.  Entities with very different numbers of tokens cannot score high either.
+    Rows: left_id, right_id, score.
+    """
+    least -= 1e-6
+    fields = list(FIELD_BOOST)
+    later = Window.partitionBy("key").orderBy(F.desc("held"), F.desc("token")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = F.lit(0.0)
+    for f in fields:
+        own = F.count_if(F.col("field") == f)
+        tokens = tokens.withColumn(f"n_{f}", own.over(Window.partitionBy("key"))).withColumn(f"left_{f}", own.over(later))
+        reach += F.when(F.col(f"left_{f}") > 0, FIELD_BOOST[f] * (1 + F.col(f"left_{f}") / F.col(f"n_{f}"))).otherwise(0.0)
+    early = tokens.where(reach >= least)
+    most = F.lit(0.0)
+    for f in fields:
+        low, high = F.least(f"l_n_{f}", f"r_n_{f}"), F.greatest(f"l_n_{f}", f"r_n_{f}")
+        most += F.when(low > 0, FIELD_BOOST[f] * (1 + low / high)).otherwise(0.0)
+    pairs = _block_join(early, *[f"n_{f}" for f in fields]).where(most >= least).select("left_id", "right_id").distinct()
+    sets = tokens.groupBy("key").agg(*[F.collect_list(F.when(F.col("field") == f, F.col("token"))).alias(f) for f in fields])
+    for side in ("left", "right"):
+        pairs = pairs.join(sets.select(F.col("key").alias(f"{side}_id"), *[F.col(f).alias(f"{side}_{f}") for f in fields]), f"{side}_id")
+    score = F.lit(0.0)
+    for f in fields:
+        shared = F.size(F.array_intersect(f"left_{f}", f"right_{f}"))
+        score += F.when(shared > 0, shared * (FIELD_BOOST[f] / F.size(f"left_{f}") + FIELD_BOOST[f] / F.size(f"right_{f}"))).otherwise(0.0)
+    return pairs.select("left_id", "right_id", F.round(score, 6).alias("score")).where(F.col("score") >= least)
+
+
+def candidate_pairs(rel: DataFrame, limit: int = 10000, key: str = "key", judged: DataFrame | None = None, first: int = 100) -> DataFrame:
     """The best-scoring pairs of possibly duplicate entities, without those in ``judged`` (left_id, right_id).
 
     Pairs share a kept token, left > right, and have compatible schemata; score is the
-    sum over shared tokens of both sides' weights.  Rows: left_id, right_id, score.
+    sum over shared tokens of both sides' weights.  The smallest blocks come first, up to about
+    ``first`` pairs for each one wanted.  Their best scores are a bound that the pairs of
+    larger blocks must reach.  Rows: left_id, right_id, score.
     """
     w = weighted_tokens(rel, key=key)
-    left = w.select(F.col("key").alias("left_id"), "token", F.col("weight").alias("lw"), F.col("schema").alias("ls"))
-    right = w.select(F.col("key").alias("right_id"), "token", F.col("weight").alias("rw"), F.col("schema").alias("rs"))
-    pairs = (
-        left.join(right, "token")
-        .where((F.col("left_id") > F.col("right_id")) & lattice.compatible(F.col("ls"), F.col("rs")))
-        .groupBy("left_id", "right_id")
-        .agg(F.round(F.sum(F.col("lw") + F.col("rw")), 6).alias("score"))
-    )
-    if judged is not None:
-        pairs = pairs.join(judged, ["left_id", "right_id"], "left_anti")
-    return pairs.orderBy(F.col("score").desc(), "left_id", "right_id").limit(limit)
+    w = stored(w.join(w.groupBy("token").agg(F.count("*").alias("held")), "token"), "weighted-tokens")
+    common = _first_blocks(w, first * limit)
+    rare = w if common is None else w.where(F.col("held") < common)
+    pairs = _block_join(rare, "weight").groupBy("left_id", "right_id").agg(F.round(F.sum(F.col("l_weight") + F.col("r_weight")), 6).alias("score"))
+    best = _best_pairs(pairs, judged, limit)
+    if common is None:
+        return best
+    found, least = best.agg(F.count("*"), F.min("score")).first()
+    return _best_pairs(pairs_above(w, least if found == limit else 0.0), judged, limit)
 
 
 def match_candidates(rel: DataFrame, index_keys: DataFrame, subject_keys: DataFrame, k: int = 75) -> DataFrame:
@@ -390,9 +414,22 @@ def superseded_rows(release_rows: DataFrame, mapping: DataFrame, provisional: st
     return prov.join(off, "cluster").select("entity_id", F.col("cluster").alias("canonical_id"), "official")
 
 
+def _letter_groups(name) -> "F.Column":
+    """How many characters of a name fall into each group of letters."""
+    return F.array(*[F.length(name) - F.length(F.translate(name, letters, "")) for letters in LETTER_GROUPS])
+
+
+def _least_edits(a, b) -> "F.Column":
+    """A lower bound of the edit distance of two names from their letter groups: each edit changes a group by one at most."""
+    more = F.aggregate(F.zip_with(a, b, lambda x, y: F.greatest(x - y, F.lit(0))), F.lit(0), lambda n, x: n + x)
+    fewer = F.aggregate(F.zip_with(a, b, lambda x, y: F.greatest(y - x, F.lit(0))), F.lit(0), lambda n, x: n + x)
+    return F.greatest(more, fewer)
+
+
 def suggest_by_name(rel: DataFrame, j: DataFrame, threshold: float = 0.6) -> DataFrame:
     """People sharing a country and a name word, scored by edit similarity of their names.
 
+    Edit distances are computed only for names whose lengths and letters leave the threshold within reach.
     Pairs judged live in either order are skipped.  Rows: left_id, right_id, score.
     """
     st = with_key(rel)
@@ -413,12 +450,16 @@ def suggest_by_name(rel: DataFrame, j: DataFrame, threshold: float = 0.6) -> Dat
         F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")
     ).distinct()
     pairs = pairs.join(live, (F.col("right_id") == F.col("a")) & (F.col("left_id") == F.col("b")), "left_anti")
-    ln = names.select(F.col("key").alias("left_id"), F.col("name").alias("ln"))
-    rn = names.select(F.col("key").alias("right_id"), F.col("name").alias("rn"))
-    sim = 1 - F.levenshtein("ln", "rn") / F.greatest(F.length("ln"), F.length("rn"))
+    names = names.withColumn("n", F.length("name")).withColumn("letters", _letter_groups(F.col("name")))
+    ln = names.select(F.col("key").alias("left_id"), F.col("name").alias("ln"), F.col("n").alias("l_n"), F.col("letters").alias("l_letters"))
+    rn = names.select(F.col("key").alias("right_id"), F.col("name").alias("rn"), F.col("n").alias("r_n"), F.col("letters").alias("r_letters"))
+    longer = F.greatest("l_n", "r_n")
+    sim = 1 - F.levenshtein("ln", "rn") / longer
+    most = (1 - threshold) * longer + 1e-6
     scored = (
         pairs.join(ln, "left_id")
         .join(rn, "right_id")
+        .where((F.abs(F.col("l_n") - F.col("r_n")) <= most) & (_least_edits("l_letters", "r_letters") <= most))
         .groupBy("left_id", "right_id")
         .agg(F.round(F.max(sim), 6).alias("score"))
     )

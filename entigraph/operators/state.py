@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.records import canonical_json
 from ..functions.text import sha1_hex, sorted_set
+from ..runtime import stored
 from .history import dedupe_snapshot, fold_snapshots
 
 # Longest review key kept as is; longer keys are cut and suffixed with their hash.
@@ -18,7 +20,7 @@ def registry_tables(records: DataFrame) -> DataFrame:
     """Fold all register dumps and split them into five tables.
 
     Tables: ownership and directorship links with end dates (from the fold),
-    successions, persons and legal entities (latest record of each).
+    successions, persons and legal entities (latest record of each, also of parties that left since).
     Rows: table, id, record (JSON).
     """
     links = fold_snapshots(records)
@@ -42,16 +44,18 @@ def registry_tables(records: DataFrame) -> DataFrame:
             )
         ).alias("record"),
     )
+    # A link may outlive its place in the newest record, so its parties come from every dump.
+    every = dedupe_snapshot(records)
     people = (
-        latest.select(F.explode("ownerships.owner.person").alias("p"))
-        .unionByName(latest.select(F.explode("directorships.director").alias("p")))
+        every.select(F.explode("ownerships.owner.person").alias("p"))
+        .unionByName(every.select(F.explode("directorships.director").alias("p")))
         .where(F.col("p.id").isNotNull())
         .groupBy(F.col("p.id").alias("id"))
         .agg(F.max(F.struct(F.col("p.seen_date").alias("seen"), F.col("p").alias("p"))).alias("best"))
         .select("id", F.col("best.p").alias("p"))
         .select(F.lit("persons").alias("table"), "id", F.to_json("p").alias("record"))
     )
-    owner_les = latest.select(F.explode("ownerships.owner.legal_entity").alias("e")).where(F.col("e.id").isNotNull())
+    owner_les = every.select(F.explode("ownerships.owner.legal_entity").alias("e")).where(F.col("e.id").isNotNull())
     les = (
         latest.select(F.col("legal_entity").alias("e"))
         .unionByName(owner_les)
@@ -68,40 +72,56 @@ def review_key(key) -> F.Column:
     return F.when(F.length(key) > MAX_KEY_LENGTH, F.concat(F.substr(key, F.lit(1), F.lit(MAX_KEY_LENGTH - 41)), F.lit("-"), sha1_hex(key))).otherwise(key)
 
 
+def _plain_source(text) -> F.Column:
+    """The letters and digits of a source text, so that markup, case and punctuation make no change."""
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, r"<[^>]*>", " ")), r"[^\p{L}\p{N}]+", " "))
+
+
 def sync_reviews(state: DataFrame, extractions: DataFrame, version: str, now: datetime) -> DataFrame:
     """Merge a crawl's extractions into the review history (type-2 revisions).
 
     A key gets a new revision when it is new, when the crawler version rose, or when
-    both the source value and the extraction changed; an unaccepted current revision
-    is otherwise refreshed in place; an accepted unchanged one is only marked seen.
-    Rows: the written review rows with ``action`` (insert, revise, refresh, seen).
+    both the source text and the extraction changed; the revision it replaces is closed.  If only the
+    extraction changed, an unaccepted revision is refreshed in place; any other is marked seen.
+    The order of lists and keys in an extraction is no change.
+    Rows: the written review rows with ``action`` (insert, revise, close, refresh, seen).
     """
-    ex = extractions.withColumn("key", review_key(F.col("key")))
+    ex = extractions.withColumn("key", review_key(F.col("key"))).withColumn("canonical", canonical_json("original_extraction"))
     cur = state.where(F.col("deleted_at").isNull()).withColumn("key", review_key(F.col("key")))
-    cur = cur.groupBy("key").agg(F.max_by(F.struct(*[F.col(c) for c in cur.columns if c != "key"]), "modified_at").alias("c"))
+    cur = cur.groupBy("key").agg(F.max_by(F.struct(*[F.col(c) for c in cur.columns if c != "key"]), F.struct("modified_at", "id")).alias("c"))
+    cur = cur.withColumn("canonical", canonical_json("c.original_extraction"))
     j = ex.alias("e").join(cur.alias("s"), "key", "left")
-    changed_source = F.col("e.source_value") != F.col("s.c.source_value")
-    changed_data = F.col("e.original_extraction") != F.col("s.c.original_extraction")
+    changed_source = _plain_source(F.col("e.source_value")) != _plain_source(F.col("s.c.source_value"))
+    changed_data = F.col("e.canonical") != F.col("s.canonical")
     action = (
         F.when(F.col("s.c").isNull(), F.lit("insert"))
         .when(F.col("e.crawler_version") > F.col("s.c.crawler_version"), F.lit("revise"))
         .when(changed_source & changed_data, F.lit("revise"))
-        .when(~F.col("s.c.accepted"), F.lit("refresh"))
+        .when(~F.col("s.c.accepted") & changed_data, F.lit("refresh"))
         .otherwise(F.lit("seen"))
     )
-    keep_accepted = action == "seen"
-    return j.select(
+    j = stored(j.withColumn("action", action).select("key", F.struct("e.*").alias("e"), F.col("s.c").alias("c"), "action"), "reviews")
+    seen, now = F.col("action") == "seen", F.lit(now).cast("timestamp")
+
+    def unless_seen(column: str, new=None):
+        return F.when(seen, F.col(f"c.{column}")).otherwise(F.col(f"e.{column}") if new is None else new).alias(column)
+
+    written = j.select(
         "key",
         F.col("e.dataset").alias("dataset"),
-        F.col("e.source_value").alias("source_value"),
-        F.col("e.original_extraction").alias("original_extraction"),
-        F.when(keep_accepted, F.col("s.c.extracted_data")).otherwise(F.col("e.original_extraction")).alias("extracted_data"),
-        F.when(keep_accepted, F.col("s.c.accepted")).otherwise(F.lit(False)).alias("accepted"),
-        F.col("e.crawler_version").alias("crawler_version"),
+        unless_seen("source_value"),
+        unless_seen("original_extraction"),
+        unless_seen("extracted_data", F.col("e.original_extraction")),
+        unless_seen("accepted", F.lit(False)),
+        unless_seen("crawler_version"),
         F.lit(version).alias("last_seen_version"),
-        F.lit(now).cast("timestamp").alias("modified_at"),
-        action.alias("action"),
+        unless_seen("modified_at", now),
+        F.lit(None).cast("timestamp").alias("deleted_at"),
+        "action",
     )
+    copied = ("dataset", "source_value", "original_extraction", "extracted_data", "accepted", "crawler_version", "last_seen_version", "modified_at")
+    closed = j.where("action = 'revise'").select("key", *[F.col(f"c.{c}").alias(c) for c in copied], now.alias("deleted_at"), F.lit("close").alias("action"))
+    return written.unionByName(closed)
 
 
 def select_people(rel: DataFrame, as_of: datetime, strict: bool = False) -> DataFrame:
@@ -141,24 +161,62 @@ GOV_LEVELS = ("gov.national", "gov.state", "gov.muni")
 DISSOLVED_BEFORE = "1990-12-26"
 
 
-def classify_positions(rel: DataFrame, positions: DataFrame) -> DataFrame:
+#: Countries that ended before then.
+ENDED_COUNTRIES = ("dd",)
+#: Kinds of office by title: the kind each belongs to, and the topics it adds to those of that kind.
+OFFICES = {
+    "public office": (None, ["role.pep"]),
+    "executive office": ("public office", ["gov.executive"]),
+    "head": ("executive office", ["gov.head"]),
+    "governor": ("executive office", ["gov.state"]),
+    "minister": ("executive office", []),
+    "deputy minister": ("minister", []),
+    "member": ("public office", ["gov.legislative"]),
+    "judge": ("public office", ["gov.judicial"]),
+    "ambassador": ("public office", ["role.diplo"]),
+}
+
+
+def office_topics(offices: DataFrame) -> DataFrame:
+    """(title, topics): the topics of each kind of office with those it inherits; circles end.
+
+    ``offices``: title, parent, topics.
+    """
+    query = """
+    WITH RECURSIVE climb(title, at, path) AS (
+        SELECT title, title, array(title) FROM {offices}
+        UNION ALL
+        SELECT c.title, o.parent, array_append(c.path, o.parent) FROM climb c JOIN {offices} o ON o.title = c.at
+        WHERE o.parent IS NOT NULL AND NOT array_contains(c.path, o.parent)
+    )
+    SELECT c.title, array_sort(collect_set(t.topic)) AS topics
+    FROM climb c LEFT JOIN (SELECT title, explode(topics) AS topic FROM {offices}) t ON t.title = c.at GROUP BY c.title
+    """
+    return offices.sparkSession.sql(query, offices=offices)
+
+
+def classify_positions(rel: DataFrame, positions: DataFrame, offices: DataFrame | None = None) -> DataFrame:
     """Government positions with a country that still existed after 1990-12-26, with PEP topics.
 
-    A higher government level removes the next lower one; positions that the curated
+    Topics are those stated and those of the position's title and the kinds of office above it; a
+    position without any is none of government.  A higher government level removes the next lower one; positions that the curated
     table marks as not PEP are dropped.  Rows: position_id, caption, countries, topics, is_pep.
     """
+    if offices is None:
+        offices = rel.sparkSession.createDataFrame([(t, p, x) for t, (p, x) in OFFICES.items()], "title string, parent string, topics array<string>")
     pos = rel.where(F.col("schema") == "Position").groupBy(F.col("entity_id").alias("position_id")).agg(
         F.min(F.when(F.col("prop") == "name", F.col("value"))).alias("caption"),
-        sorted_set(F.when(F.col("prop") == "country", F.col("value"))).alias("countries"),
-        sorted_set(F.when(F.col("prop") == "topics", F.col("value"))).alias("topics"),
+        sorted_set(F.when((F.col("prop") == "country") & ~F.col("value").isin(*ENDED_COUNTRIES), F.col("value"))).alias("countries"),
+        sorted_set(F.when(F.col("prop") == "topics", F.col("value"))).alias("stated"),
         F.max(F.when(F.col("prop") == "dissolutionDate", F.col("value"))).alias("dissolved"),
     )
     pos = pos.where((F.size("countries") > 0) & (F.col("dissolved").isNull() | (F.col("dissolved") >= DISSOLVED_BEFORE)))
-    topics = F.col("topics")
+    pos = pos.withColumn("title", F.lower(F.trim(F.substring_index("caption", " of ", 1)))).join(office_topics(offices), "title", "left")
+    topics = F.array_sort(F.array_union("stated", F.coalesce("topics", F.array().cast("array<string>"))))
     for higher, lower in zip(GOV_LEVELS, GOV_LEVELS[1:]):
         topics = F.when(F.array_contains(topics, higher), F.array_remove(topics, lower)).otherwise(topics)
     curated = positions.where(F.col("deleted_at").isNull()).groupBy(F.col("entity_id").alias("position_id")).agg(
         F.max_by("is_pep", "created_at").alias("is_pep")
     )
-    out = pos.select("position_id", "caption", "countries", topics.alias("topics")).join(curated, "position_id", "left")
+    out = pos.select("position_id", "caption", "countries", topics.alias("topics")).where(F.size("topics") > 0).join(curated, "position_id", "left")
     return out.where(F.coalesce(F.col("is_pep"), F.lit(True)))

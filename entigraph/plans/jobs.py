@@ -12,9 +12,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, clusters, domain, entities, history, reports, resolution
-from ..runtime import Tables
-from ..sources import landed
+from ..operators import cleaning, clusters, domain, entities, history, mapping, reports, resolution
+from ..runtime import Tables, logged, scratch_path
+from ..sources import landed, store
 from ..sources import statements as stmts
 
 # The run time of the current release.
@@ -32,11 +32,11 @@ def most_sanctioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def promote_schema(spark: SparkSession, root: str) -> DataFrame:
-    return entities.promote_schema(_latest(spark, root, None)).rows
+    return logged(entities.promote_schema(_latest(spark, root, None)), "promote_schema")
 
 
 def assemble_entities(spark: SparkSession, root: str) -> DataFrame:
-    return entities.assemble_entities(_latest(spark, root)).rows
+    return logged(entities.assemble_entities(_latest(spark, root)), "assemble_entities")
 
 
 def select_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,13 @@ def scan_statements(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return cleaning.assign_ids(t.list_rows, t.datasets).rows
+    return logged(cleaning.assign_ids(t.list_rows, t.datasets), "assign_ids")
+
+
+def map_records(spark: SparkSession, root: str) -> DataFrame:
+    """Typed statements of all landed list rows by one declared mapping."""
+    t = Tables(spark, root)
+    return logged(mapping.map_records(t.list_rows, t.datasets), "map_records")
 
 
 def apply_lookups(spark: SparkSession, root: str) -> DataFrame:
@@ -84,15 +90,15 @@ def lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_statements(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return cleaning.clean_statements(stmts.latest(t.statements, None), t.lookup_rules).rows
+    return logged(cleaning.clean_statements(stmts.latest(t.statements, None), t.lookup_rules), "clean_statements")
 
 
 def validate_identifiers(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.validate_identifiers(_latest(spark, root, None)).rows
+    return logged(cleaning.validate_identifiers(_latest(spark, root, None)), "validate_identifiers")
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.normalize_dates(Tables(spark, root).list_rows).rows
+    return logged(cleaning.normalize_dates(Tables(spark, root).list_rows), "normalize_dates")
 
 
 def collapse_date_ranges(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +106,7 @@ def collapse_date_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_numbers(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.normalize_numbers(_latest(spark, root, None)).rows
+    return logged(cleaning.normalize_numbers(_latest(spark, root, None)), "normalize_numbers")
 
 
 def build_names(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +115,7 @@ def build_names(spark: SparkSession, root: str) -> DataFrame:
 
 def split_party_names(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return cleaning.split_party_names(t.list_rows, t.lookup_rules).rows
+    return logged(cleaning.split_party_names(t.list_rows, t.lookup_rules), "split_party_names")
 
 
 def split_values(spark: SparkSession, root: str) -> DataFrame:
@@ -142,12 +148,12 @@ def group_record_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 def build_sanctions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return domain.build_sanctions(t.list_rows, t.programs, t.datasets).rows
+    return logged(domain.build_sanctions(t.list_rows, t.programs, t.datasets), "build_sanctions")
 
 
 def build_identifications(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return domain.build_identifications(t.list_rows, t.datasets).rows
+    return logged(domain.build_identifications(t.list_rows, t.datasets), "build_identifications")
 
 
 def build_securities(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +176,7 @@ def build_occupancies(spark: SparkSession, root: str) -> DataFrame:
 
 def build_positions(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return domain.build_positions(t.office_terms, t.datasets).rows
+    return logged(domain.build_positions(t.office_terms, t.datasets), "build_positions")
 
 
 def recent_enforcements(spark: SparkSession, root: str) -> DataFrame:
@@ -213,9 +219,11 @@ def canonicalize(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def write_statements(spark: SparkSession, root: str) -> DataFrame:
+def write_statements(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the latest release into ``table`` (default: a new one), replacing only the datasets it holds."""
     t = Tables(spark, root)
-    return history.write_statements(stmts.latest(t.statements, None), clusters.resolve_clusters(t.judgements))
+    rows = history.write_statements(stmts.latest(t.statements, None), clusters.resolve_clusters(t.judgements))
+    return store.replace_partitions(rows, table or scratch_path(spark, "statements"))
 
 
 def explode_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -291,7 +299,7 @@ def _two_releases(spark: SparkSession, root: str, external: bool | None = False)
     st = Tables(spark, root).statements
     vs = stmts.versions(st)
     cur = stmts.release(st, vs[-1], external)
-    prev = stmts.release(st, vs[-2], external) if len(vs) > 1 else None
+    prev = stmts.release(st, vs[-2], external) if len(vs) > 1 else cur.limit(0)
     return cur, prev
 
 
@@ -308,6 +316,12 @@ def publish_delta(spark: SparkSession, root: str) -> DataFrame:
     return history.publish_delta(cur, prev)
 
 
+def listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Since when and until when each source listed each party."""
+    t = Tables(spark, root)
+    return history.listing_history(t.statements, clusters.resolve_clusters(t.judgements))
+
+
 def merge_aware_delta(spark: SparkSession, root: str) -> DataFrame:
     cur, prev = _two_releases(spark, root)
     return history.merge_aware_delta(cur, prev)
@@ -333,9 +347,11 @@ def fold_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return history.fold_snapshots(Tables(spark, root).registry_records)
 
 
-def sync_position_state(spark: SparkSession, root: str) -> DataFrame:
+def sync_position_state(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the positions of the latest release with the curated ones and upsert them into ``table`` (default: a new one)."""
     t = Tables(spark, root)
-    return history.sync_position_state(stmts.latest(t.statements), t.positions)
+    rows = history.sync_position_state(stmts.latest(t.statements), t.positions)
+    return store.StoredTable(spark, table or scratch_path(spark, "positions")).upsert(rows, "entity_id")
 
 
 def pending_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -354,23 +370,23 @@ def _landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, root: str) -> DataFrame:
-    return landed.read_delimited(_landed(spark, root)).rows
+    return logged(landed.read_delimited(_landed(spark, root)), "read_delimited")
 
 
 def read_json_records(spark: SparkSession, root: str) -> DataFrame:
-    return landed.read_json_records(_landed(spark, root)).rows
+    return logged(landed.read_json_records(_landed(spark, root)), "read_json_records")
 
 
 def read_xml_records(spark: SparkSession, root: str) -> DataFrame:
-    return landed.read_xml_records(_landed(spark, root)).rows
+    return logged(landed.read_xml_records(_landed(spark, root)), "read_xml_records")
 
 
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
-    return landed.read_archives(_landed(spark, root)).rows
+    return logged(landed.read_archives(_landed(spark, root)), "read_archives")
 
 
 def extract_html_tables(spark: SparkSession, root: str) -> DataFrame:
-    return landed.extract_html_tables(_landed(spark, root)).rows
+    return logged(landed.extract_html_tables(_landed(spark, root)), "extract_html_tables")
 
 
 def extract_page_content(spark: SparkSession, root: str) -> DataFrame:
@@ -378,7 +394,7 @@ def extract_page_content(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_fixed_width(spark: SparkSession, root: str) -> DataFrame:
-    return landed.read_fixed_width(_landed(spark, root)).rows
+    return logged(landed.read_fixed_width(_landed(spark, root)), "read_fixed_width")
 
 
 def read_dated_dumps(spark: SparkSession, root: str) -> DataFrame:

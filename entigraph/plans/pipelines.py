@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clusters, crawl, deliveries, enrich, entities, graph, history, ingest, landed_ingest, matching, quality, release, resolution, state, training
-from ..runtime import Tables, scratch_path, stored
+from ..runtime import Tables, logged, scratch_path, stored
 from ..sources import landed, workbooks
 from ..sources import statements as stmts
 from .jobs import AS_OF, PEPS_SCOPE, SANCTIONS_SCOPE
@@ -17,7 +17,7 @@ from .jobs import AS_OF, PEPS_SCOPE, SANCTIONS_SCOPE
 
 def ingest_ownership_statements(spark: SparkSession, root: str) -> DataFrame:
     records = landed.read_json_records(Tables(spark, root).landed_files).rows
-    return ingest.ingest_ownership_statements(records).rows
+    return logged(ingest.ingest_ownership_statements(records), "ingest_ownership_statements")
 
 
 # ---- matching ----
@@ -54,14 +54,14 @@ def screen(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_reference(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return matching.cross_reference(stmts.latest(t.statements), t.judgements).rows
+    return logged(matching.cross_reference(stmts.latest(t.statements), t.judgements), "cross_reference")
 
 
 def merge_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Merge requests taken from shared registration numbers, applied to the resolver log."""
     t = Tables(spark, root)
     requests = resolution.merge_on_identifier(stmts.latest(t.statements), t.judgements).select("source", "target")
-    return matching.merge_clusters(t.judgements, requests, created_at=AS_OF).rows
+    return logged(matching.merge_clusters(t.judgements, requests, created_at=AS_OF), "merge_clusters")
 
 
 def screen_and_enrich(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +86,7 @@ RELEASE_SCOPE = "all_sources"
 
 def crawl_sanctions_list(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return crawl.crawl_sanctions_list(t.list_rows, t.lookup_rules, t.programs, t.datasets, CRAWL_VERSION, AS_OF).rows
+    return logged(crawl.crawl_sanctions_list(t.list_rows, t.lookup_rules, t.programs, t.datasets, CRAWL_VERSION, AS_OF), "crawl_sanctions_list")
 
 
 def crawl_office_holders(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +147,7 @@ def ingest_sanctions_list(spark: SparkSession, root: str) -> DataFrame:
 
 def read_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the delivered workbooks, whose sheets have a title row and two header rows."""
-    return workbooks.read_workbooks(Tables(spark, root).bulk_files, skiprows=1, header_rows=2).rows
+    return logged(workbooks.read_workbooks(Tables(spark, root).bulk_files, skiprows=1, header_rows=2), "read_workbooks")
 
 
 def _delivery(spark: SparkSession, root: str, dataset: str) -> tuple[DataFrame, str]:
@@ -158,23 +158,23 @@ def _delivery(spark: SparkSession, root: str, dataset: str) -> tuple[DataFrame,
 
 
 def ingest_node_edge_tables(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.ingest_node_edge_tables(*_delivery(spark, root, "ln_offshore_graph")).rows
+    return logged(deliveries.ingest_node_edge_tables(*_delivery(spark, root, "ln_offshore_graph")), "ingest_node_edge_tables")
 
 
 def ingest_control_register(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.ingest_control_register(*_delivery(spark, root, "mr_control_register")).rows
+    return logged(deliveries.ingest_control_register(*_delivery(spark, root, "mr_control_register")), "ingest_control_register")
 
 
 def ingest_legal_entities(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.ingest_legal_entities(*_delivery(spark, root, "ext_lei_registry")).rows
+    return logged(deliveries.ingest_legal_entities(*_delivery(spark, root, "ext_lei_registry")), "ingest_legal_entities")
 
 
 def ingest_coded_list(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.ingest_coded_list(*_delivery(spark, root, "mr_treasury_designations")).rows
+    return logged(deliveries.ingest_coded_list(*_delivery(spark, root, "mr_treasury_designations")), "ingest_coded_list")
 
 
 def ingest_company_registry(spark: SparkSession, root: str) -> DataFrame:
-    return deliveries.ingest_company_registry(*_delivery(spark, root, "ka_company_register")).rows
+    return logged(deliveries.ingest_company_registry(*_delivery(spark, root, "ka_company_register")), "ingest_company_registry")
 
 
 def validate_release(spark: SparkSession, root: str) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from ..operators import entities, exports, graph, history, quality, reports, search
 from ..operators.history import write_statements
 from ..operators.clusters import resolve_clusters
-from ..runtime import Tables
+from ..runtime import Tables, scratch_path
 from ..sources import statements as stmts
+from ..sources.store import StoredTable
 from .jobs import AS_OF_TEXT, PEPS_SCOPE, SANCTIONS_SCOPE
 
 # List names and dates that the list reports compare.
@@ -140,8 +141,9 @@ def export_maritime(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_maritime(_ents(rel), rel)
 
 
-def load_search_index(spark: SparkSession, root: str) -> DataFrame:
-    return exports.upsert_by_id(None, exports.search_rows(_latest(spark, root)))
+def load_search_index(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert the latest release into the search table ``table`` (default: a new one)."""
+    return StoredTable(spark, table or scratch_path(spark, "search")).upsert(exports.search_rows(_latest(spark, root)), "entity_id")
 
 
 def export_nested_targets(spark: SparkSession, root: str) -> DataFrame:

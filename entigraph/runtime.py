@@ -103,3 +103,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def issue_log(spark: SparkSession) -> str:
+    """Folder of the run log: ``spark.entigraph.issues``, or ``issues`` in the checkpoint folder."""
+    return spark.conf.get("spark.entigraph.issues", None) or f"{checkpoint_dir(spark).rstrip('/')}/issues"
+
+
+def logged(output: Output, job: str) -> DataFrame:
+    """Append a job's issues to the run log, in a folder of its own, and return its rows."""
+    spark = output.issues.sparkSession
+    output.issues.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(f"{issue_log(spark)}/{job}")
+    return output.rows

@@ -23,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..runtime import Output
+from ..runtime import Output, issues_frame
 
 # Task-side parsers are shipped by value, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -372,7 +372,7 @@ def read_fixed_width(files: DataFrame) -> Output:
     """Fixed-width register dumps: company ('1') and person ('2') records.
 
     The header line and the trailer are skipped; other lines are quarantined with
-    their line number.  Rows: file_id, line_no, record_type, record_id, name,
+    their line number, and a file whose trailer states another count is an error.  Rows: file_id, line_no, record_type, record_id, name,
     person_no, last_name, first_name, birth_date.
     """
     lines = _lines(files, "text/plain")
@@ -396,7 +396,9 @@ def read_fixed_width(files: DataFrame) -> Output:
         F.lit(None).cast("string").alias("entity_id"),
         F.to_json(F.struct("file_id", "line_no", "line")).alias("data"),
     )
-    return Output(rows, quarantine)
+    wrong = trailer_check(files, rows).where(~F.coalesce("ok", F.lit(False)))
+    short = issues_frame(wrong, "error", "Record count differs from the trailer", None, file_id=F.col("file_id"), records=F.col("records"), stated=F.col("stated"))
+    return Output(rows, quarantine.unionByName(short))
 
 
 def trailer_check(files: DataFrame, rows: DataFrame) -> DataFrame:

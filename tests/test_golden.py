@@ -274,8 +274,8 @@ def test_resolve_countries(spark):
     assert {r.item_id: r.country for r in found.collect()} == want
 
 
-@pytest.mark.parametrize("n,small", [(0, 2), (1, 2), (7, 2), (13, 3), (40, 5), (40, 1000)])
-def test_least_tokens_matches_sorting(spark, n, small):
+@pytest.mark.parametrize("n", [0, 1, 7, 13, 40])
+def test_least_tokens_matches_sorting(spark, n):
     import random
 
     from entigraph.operators.resolution import least_tokens
@@ -285,5 +285,5 @@ def test_least_tokens_matches_sorting(spark, n, small):
     alphabet = ["a", "b", "é", "z", "0", ":"]
     tokens = sorted({"np:" + "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 5))) for _ in range(60)})
     df = spark.createDataFrame([(t,) for t in tokens], "token string")
-    got = sorted(r["token"] for r in least_tokens(df, n, small).collect())
+    got = sorted(r["token"] for r in least_tokens(df, n).collect())
     assert got == tokens[:n]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from entigraph.operators import cleaning, clusters, domain, entities, exports, graph, history, ingest, quality, reports, resolution, search
+from entigraph.operators import cleaning, clusters, domain, entities, exports, graph, history, mapping, ingest, quality, reports, resolution, search
 from entigraph.plans import jobs, pipelines, reporting
 from entigraph.sources import landed, statements
 
@@ -94,6 +94,8 @@ CASES = [
     (reporting.export_securities, exports.EXPORT_SECURITIES_SQL),
     (jobs.write_statements, clusters.WRITE_STATEMENTS_SQL),
     (reporting.export_statements, resolution.EXPORT_STATEMENTS_SQL),
+    (jobs.map_records, mapping.MAP_RECORDS_SQL),
+    (jobs.listing_history, history.LISTING_HISTORY_SQL),
     (pipelines.trace_sanctioned_ownership, graph.TRACE_SANCTIONED_OWNERSHIP_SQL),
 ]
 
