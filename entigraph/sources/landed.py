@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..runtime import Output, issues_frame
+from . import large_csv
 
 # Task-side parsers are shipped by value, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -89,9 +90,9 @@ def csv_records(text: str):
 
 def _csv_batches(batches):
     for pdf in batches:
-        for fid, enc, content in zip(pdf["file_id"], pdf["encoding"], pdf["content"]):
+        for fid, enc, content, row_no in zip(pdf["file_id"], pdf["encoding"], pdf["content"], pdf["rows_before"]):
             out = []
-            header, row_no = None, 0
+            header = None
             try:
                 for rec in csv_records(decode(content, enc)):
                     if not rec:
@@ -107,9 +108,17 @@ def _csv_batches(batches):
             yield pd.DataFrame(out, columns=["file_id", "row_no", "column", "value", "issue"])
 
 
-def read_delimited(files: DataFrame) -> Output:
-    """CSV files as cells keyed by header text.  Rows: file_id, row_no, column, value."""
-    parsed = _files(files, "text/csv").mapInPandas(_csv_batches, CSV_SCHEMA)
+def read_delimited(files: DataFrame, chunk: int = large_csv.CHUNK) -> Output:
+    """CSV files as cells keyed by header text.  Rows: file_id, row_no, column, value.
+
+    A file of more than ``chunk`` bytes is cut at record ends and read by several tasks.
+    """
+    found = _files(files, "text/csv")
+    large = F.coalesce(large_csv.is_large(F.col("content"), F.col("encoding"), chunk), F.lit(False))
+    small = found.where(~large).select("file_id", "encoding", "content", F.lit(0).cast("long").alias("rows_before"))
+    if not found.where(large).isEmpty():
+        small = small.unionByName(large_csv.cut(found.where(large), chunk))
+    parsed = small.mapInPandas(_csv_batches, CSV_SCHEMA)
     return _split(parsed, ["file_id", "row_no", "column", "value"])
 
 
