@@ -118,8 +118,11 @@ def crawl_sanctions_list(rows: DataFrame, rules: DataFrame, programs: DataFrame,
     country_rules = R.load_rules(rules, "type.country")
     crid, cvals = R.apply(country_rules, F.lower(F.trim("country")))
     countries = base.where(F.trim("country") != "").select(
-        "dataset", "entity_id", "_schema", F.explode(cvals).alias("c"), F.trim("country").alias("raw")
-    ).where(F.regexp_like("c", F.lit("^([a-z]{2}|suhh|zz)$")))
+        "line_id", "dataset", "entity_id", "_schema", F.explode(cvals).alias("c"), F.trim("country").alias("raw")
+    )
+    is_code = F.regexp_like("c", F.lit("^([a-z]{2}|suhh|zz)$"))
+    unresolved = issues_frame(countries.where(~is_code), "warning", "Unknown country", F.col("entity_id"), line_id=F.col("line_id"), value=F.col("raw"))
+    countries = countries.where(is_code)
     triples.append(_triple(countries, s, "country", F.col("c"), F.col("raw")))
     born = normalize_dates(base, ("dob",)).rows.where(F.col("value").isNotNull()).join(keyed, "line_id")
     triples.append(_triple(born.where(s == "Person"), s, "birthDate", F.col("value"), F.col("original")))
@@ -148,7 +151,7 @@ def crawl_sanctions_list(rows: DataFrame, rules: DataFrame, programs: DataFrame,
     statements = to_statements(out, version, as_of)
     rejected = normalize_dates(base, ("dob",)).issues
     no_id = issues_frame(with_entity_ids(rows, datasets).where(F.col("entity_id").isNull()), "warning", "Row has no ID parts", None, line_id=F.col("line_id"))
-    return Output(statements, sanc.issues.unionByName(rejected).unionByName(no_id))
+    return Output(statements, sanc.issues.unionByName(rejected).unionByName(no_id).unionByName(unresolved))
 
 
 def crawl_office_holders(terms: DataFrame, positions: DataFrame, datasets: DataFrame, version: str, as_of: datetime) -> DataFrame:

@@ -55,18 +55,11 @@ def ingest_landed_files(files: DataFrame) -> DataFrame:
         ).alias("field", "value"),
     ).where(F.col("value").isNotNull())
     members = landed.read_archives(files).rows
-    member_csv = members.select(
-        "file_id",
-        F.lit("zip").alias("format"),
-        F.posexplode(F.split(F.regexp_replace("text", "\r", ""), "\n")).alias("line_no", "line"),
-        F.split(F.split(F.regexp_replace("text", "\r", ""), "\n")[0], ",").alias("header"),
-    ).where((F.col("line_no") > 0) & (F.trim("line") != ""))
-    zipped = member_csv.select(
-        "file_id",
-        "format",
-        F.col("line_no").cast("long").alias("record_no"),
-        F.explode(F.arrays_zip(F.col("header").alias("field"), F.split("line", ",").alias("value"))).alias("kv"),
-    ).select("file_id", "format", "record_no", F.col("kv.field").alias("field"), F.col("kv.value").alias("value"))
+    # Members are read like CSV files of their own.
+    member_files = members.select("file_id", F.lit("text/csv").alias("mime_type"), F.lit("utf-8").alias("encoding"), F.encode("text", "utf-8").alias("content"))
+    zipped = landed.read_delimited(member_files).rows.select(
+        "file_id", F.lit("zip").alias("format"), F.col("row_no").cast("long").alias("record_no"), F.col("column").alias("field"), "value"
+    )
     return csv.unionByName(html).unionByName(xml_rows).unionByName(js).unionByName(fixed).unionByName(zipped)
 
 

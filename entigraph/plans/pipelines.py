@@ -196,3 +196,8 @@ def trace_sanctioned_ownership(spark: SparkSession, root: str) -> DataFrame:
     topics = found.select("entity_id", F.lit("sanction.linked").alias("topic"))
     stored(graph.topic_statements(topics, "ownership_analysis", CRAWL_VERSION, AS_OF), "owned-topics")
     return found
+
+
+def trace_beneficial_owners(spark: SparkSession, root: str) -> DataFrame:
+    """The people who ultimately own each registered company, and how much of it."""
+    return graph.trace_beneficial_owners(history.dedupe_snapshot(Tables(spark, root).registry_records))

@@ -96,6 +96,7 @@ CASES = [
     (reporting.export_statements, resolution.EXPORT_STATEMENTS_SQL),
     (jobs.map_records, mapping.MAP_RECORDS_SQL),
     (jobs.listing_history, history.LISTING_HISTORY_SQL),
+    (pipelines.trace_beneficial_owners, graph.TRACE_BENEFICIAL_OWNERS_SQL),
     (pipelines.trace_sanctioned_ownership, graph.TRACE_SANCTIONED_OWNERSHIP_SQL),
 ]
 
