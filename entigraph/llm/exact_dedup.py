@@ -101,4 +101,5 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     index, file = build_index(docs, id_col, text_col, capacity)
     rows = file(F.struct("*").alias("row")).select("row", "id", "bucket", "key", F.sha2("body", 256).alias("digest"))
     kept = rows.join(index.withColumnRenamed("keep_id", "id_kept"), ["bucket", "key", "digest"]).where(F.col("id").eqNullSafe(F.col("id_kept")))
-    return kept.dropDuplicates(["digest"]).select("row.*")
+    # The rows lie by these keys already.
+    return kept.dropDuplicates(["bucket", "key", "digest"]).select("row.*")
