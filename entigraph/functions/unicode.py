@@ -31,3 +31,16 @@ def nfc(c: Column) -> Column:
     """Unicode NFC of a string column."""
     ascii_only = F.regexp_like(c, F.lit("^[\\x00-\\x7F]*$"))
     return F.coalesce(F.when(ascii_only, c), _nfc(F.when(~ascii_only, c)))
+
+
+def _ascii_series(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: unicodedata.normalize("NFKD", v).encode("ascii", "ignore").decode() if isinstance(v, str) else None)
+
+
+_ascii = pandas_udf(_ascii_series, T.StringType())
+
+
+def to_ascii(c: Column) -> Column:
+    """A string column without accents; characters that have no ASCII form are left out."""
+    plain = F.regexp_like(c, F.lit("^[\\x00-\\x7F]*$"))
+    return F.coalesce(F.when(plain, c), _ascii(F.when(~plain, c)))

@@ -135,15 +135,8 @@ def assemble_entities(rel: DataFrame) -> Output:
         "last_seen",
         "schemata",
     )
-    issues = issues_frame(
-        ent.where(F.col("schema").isNull()),
-        "error",
-        "Schema conflict",
-        F.col("id"),
-        schemata=F.array_join(F.array_sort("schemata"), ","),
-    )
-    rows = ent.where(F.col("schema").isNotNull()).drop("schemata")
-    return Output(rows, issues)
+    # Conflicts are found from the schemata alone, without assembling anything.
+    return Output(ent.where(F.col("schema").isNotNull()).drop("schemata"), promote_schema(rel).issues)
 
 
 def prop_values(ent: DataFrame, *props: str):

@@ -7,11 +7,14 @@ never multiplies rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import lattice
 from ..functions.text import RISK_TOPICS, cell, sorted_set, squash, utc_text
+from ..functions.unicode import to_ascii
 from .entities import prop_values, with_key
 
 
@@ -326,29 +329,55 @@ def export_linkage_records(ent: DataFrame, rel: DataFrame, adj: DataFrame) -> Da
     return j.select("id", F.to_json(rec).alias("record"))
 
 
-def export_mapped(ent: DataFrame, columns: list[tuple[str, str, str]]) -> DataFrame:
+@dataclass(frozen=True)
+class MappedColumn:
+    """How the values of a property fill a column of a flat export.
+
+    ``spread``: one value a "row", numbered "column"s (name_1 to name_``most``), or all in one "cell", joined with ``separator``.
+    ``rewrite`` replaces values; those it does not name stay, unless ``only_rewritten``.
+    """
+
+    name: str
+    prop: str
+    spread: str = "row"
+    most: int = 1000
+    unique: bool = True
+    sort: bool = True
+    ascii: bool = False
+    separator: str = ";"
+    rewrite: dict[str, str] | None = None
+    only_rewritten: bool = False
+
+    def values(self) -> Column:
+        found = F.coalesce(F.col("properties")[self.prop], _empty())
+        if self.rewrite is not None:
+            new = F.create_map(*[F.lit(x) for pair in self.rewrite.items() for x in pair]) if self.rewrite else F.lit(None).cast("map<string,string>")
+            found = F.transform(found, lambda v: new[v] if self.only_rewritten else F.coalesce(new[v], v))
+            found = F.filter(found, lambda v: v.isNotNull())
+        if self.ascii:
+            found = F.when(F.size(found) > 0, F.split(to_ascii(F.array_join(found, "\x1f")), "\x1f")).otherwise(_empty())
+        found = F.array_distinct(found) if self.unique else found
+        return F.slice(F.array_sort(found) if self.sort else found, 1, self.most)
+
+
+def export_mapped(ent: DataFrame, columns: list[MappedColumn]) -> DataFrame:
     """Flatten entities into configured columns.
 
-    ``columns`` holds (name, property, mode): 'rows' spreads values over rows (zipped,
-    the last value repeated), 'cell' joins them with ';', 'N' numbered columns
-    name_1..name_N.  Values are unique and sorted.
+    Columns that spread over rows are filled side by side, the last value repeated; an entity without
+    values gets one row with empty cells.
     """
-    spread = [(n, p) for n, p, m in columns if m == "rows"]
     out = [F.col("id"), F.col("schema"), F.col("caption")]
-    for n, p, m in columns:
-        vals = F.array_sort(F.array_distinct(F.coalesce(F.col("properties")[p], _empty())))
-        if m == "cell":
-            out.append(F.array_join(vals, ";").alias(n))
-        elif m.isdigit():
-            out.extend(F.get(vals, i).alias(f"{n}_{i + 1}") for i in range(int(m)))
+    for c in columns:
+        if c.spread == "column":
+            out.extend(F.get(c.values(), i).alias(f"{c.name}_{i + 1}") for i in range(c.most))
         else:
-            out.append(vals.alias(n))
-    df = ent.select(*out)
-    if not spread:
+            out.append((F.array_join(c.values(), c.separator) if c.spread == "cell" else c.values()).alias(c.name))
+    df, rows = ent.select(*out), [c.name for c in columns if c.spread == "row"]
+    if not rows:
         return df
-    n_rows = F.greatest(F.lit(1), *[F.size(n) for n, _ in spread])
+    n_rows = F.greatest(F.lit(1), F.lit(1), *[F.size(n) for n in rows])
     df = df.withColumn("_row", F.explode(F.sequence(F.lit(0), n_rows - 1)))
-    for n, _ in spread:
+    for n in rows:
         df = df.withColumn(n, F.coalesce(F.get(F.col(n), F.least(F.col("_row"), F.size(n) - 1)), F.lit("")))
     return df.drop("_row")
 

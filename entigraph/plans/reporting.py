@@ -161,7 +161,12 @@ def export_linkage_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Default column layout of the mapped export: (column, property, mode).
-MAPPED_COLUMNS = [("name", "name", "rows"), ("country", "country", "rows"), ("alias", "alias", "cell"), ("birth_date", "birthDate", "2")]
+MAPPED_COLUMNS = [
+    exports.MappedColumn("name", "name"),
+    exports.MappedColumn("country", "country"),
+    exports.MappedColumn("alias", "alias", "cell", ascii=True),
+    exports.MappedColumn("birth_date", "birthDate", "column", most=2),
+]
 
 
 def export_mapped(spark: SparkSession, root: str) -> DataFrame:

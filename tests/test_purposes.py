@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from entigraph.operators import graph, landed_ingest, matching, state
+from entigraph.operators import exports, graph, landed_ingest, matching, state
 from entigraph.sources import statements
 
 FIELDS = "entity_id string, canonical_id string, schema string, prop string, prop_type string, value string, dataset string"
@@ -72,3 +72,22 @@ def test_quoted_cells_of_archive_members(spark, tmp_path):
     files = spark.createDataFrame([(1, "d", "p", None, "application/zip", None, bytearray(data.getvalue()))], fields)
     found = landed_ingest.ingest_landed_files(files).select("record_no", "field", "value").collect()
     assert sorted(map(tuple, found)) == [(1, "a", "1,2"), (1, "b", "x\ny")]
+
+
+def test_mapped_columns(spark):
+    values = {"name": ["Zoë", "Al", "Al"], "country": ["bb", "xx"], "alias": ["é", "ß1", "b"], "date": ["3", "1", "2"]}
+    ent = spark.createDataFrame([("e", "Person", "Zoë", values), ("f", "Person", None, {})], "id string, schema string, caption string, properties map<string,array<string>>")
+    columns = [
+        exports.MappedColumn("n", "name"),
+        exports.MappedColumn("raw", "name", "cell", unique=False, sort=False, separator="|"),
+        exports.MappedColumn("c", "country", rewrite={"bb": "Bland"}, only_rewritten=True),
+        exports.MappedColumn("a", "alias", "cell", ascii=True),
+        exports.MappedColumn("d", "date", "column", most=2),
+    ]
+    found = exports.export_mapped(ent, columns).drop("schema", "caption")
+    assert found.columns == ["id", "n", "raw", "c", "a", "d_1", "d_2"]
+    assert sorted(map(tuple, found.collect()), key=repr) == [
+        ("e", "Al", "Zoë|Al|Al", "Bland", "1;b;e", "1", "2"),
+        ("e", "Zoë", "Zoë|Al|Al", "Bland", "1;b;e", "1", "2"),
+        ("f", "", "", "", "", None, None),
+    ]
