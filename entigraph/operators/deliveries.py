@@ -161,6 +161,7 @@ def ingest_control_register(files: DataFrame, prefix: str) -> Output:
 def ingest_legal_entities(files: DataFrame, prefix: str) -> Output:
     """Legal entities with bank codes, securities and legal forms; ownerships, other relations and successions.
 
+    An entity that issued a security is tagged as a public company.
     Relations count if both ends are entities of the register; the dates are those of the relation,
     not of an accounting period.  Other relations and unmapped kinds are issues.
     """
@@ -182,7 +183,7 @@ def ingest_legal_entities(files: DataFrame, prefix: str) -> Output:
     ).where("LEI is not null").distinct()
     forms = table("forms", "code name").groupBy("code").agg(F.min("name").alias("form"))
     known = records.select("LEI").distinct()
-    securities = table("isins", "LEI ISIN").join(known, "LEI", "left_semi")
+    securities = table("isins", "LEI ISIN").where("ISIN is not null").join(known, "LEI", "left_semi")
     isin = F.upper("ISIN")
     lei = _id(prefix, "LEI")
 
@@ -210,7 +211,8 @@ def ingest_legal_entities(files: DataFrame, prefix: str) -> Output:
     facts = [
         _facts(records.join(forms, "code", "left"), lei, "Company", name=F.col("name"), leiCode=F.col("LEI"), jurisdiction=F.col("jurisdiction"), status=F.col("status"), incorporationDate=F.col("created"), legalForm=F.coalesce("form", "code")),
         _facts(table("bics", "LEI BIC").join(known, "LEI", "left_semi"), lei, "Company", swiftBic=F.upper("BIC")),
-        _facts(securities.where("ISIN is not null"), F.concat(F.lit("isin-"), isin), "Security", isin=isin, issuer=lei),
+        _facts(securities, lei, "Company", topics=F.lit("corp.public")),
+        _facts(securities, F.concat(F.lit("isin-"), isin), "Security", isin=isin, issuer=lei),
         _facts(succession, _made_id(f"{prefix}-next", "LEI", "next"), "Succession", predecessor=lei, successor=_id(prefix, "next")),
         *edges,
     ]
@@ -277,7 +279,8 @@ def ingest_company_registry(files: DataFrame, prefix: str) -> Output:
     """Company records of all dumps of a register, with their owners, directors and successions.
 
     Rows: company_id, dump_date, inn, ogrn, name, short_name, form, registered, ended, and the lists
-    owners, directors, predecessors, successors of (link_id, party_id, person, name, role, since, share).
+    owners, directors, predecessors, successors of (link_id, party_id, person, name, role, since, share, until).
+    Owners and directors hold their role ``until`` the company ended, if it did.
     A company keeps its ID where a dump leaves out one of its two numbers.  The stake is part of an
     owner's ``link_id``, so a changed stake is a new link.  A company without any number is an issue.
     """
@@ -319,11 +322,13 @@ def ingest_company_registry(files: DataFrame, prefix: str) -> Output:
     numbers = numbers.where("inn is not null and ogrn is not null").groupBy("ogrn").agg(F.min("inn").alias("inn_known"))
 
     companies = records.join(numbers, records["_ogrn"] == numbers["ogrn"], "left").withColumn("company_id", _id(prefix, F.coalesce("_inn", "inn_known", "_ogrn")))
-    owner_of = companies.select("record_id", "company_id")
+    ended = parse_date(F.get("ended", zero)["_date"])
+    owner_of = companies.select("record_id", "company_id", ended.alias("company_ended"))
     linked = parties.join(numbers, "ogrn", "left").join(owner_of, "record_id").withColumn("number", F.coalesce("inn", "inn_known", "ogrn"))
     party_id = F.coalesce(_id(prefix, "number"), _made_id(prefix, "company_id", "name"))
     linked = linked.withColumn("party_id", party_id).withColumn("link_id", _made_id(f"{prefix}-link", "kind", "company_id", "party_id", "role", "since", "share"))
-    entry = F.struct("link_id", "party_id", "person", "name", "role", "since", "share")
+    until = F.when(F.col("kind").isin("owners", "directors"), F.col("company_ended")).alias("until")
+    entry = F.struct("link_id", "party_id", "person", "name", "role", "since", "share", until)
     nested = linked.groupBy("record_id").agg(*[F.array_sort(F.collect_set(F.when(F.col("kind") == k, entry))).alias(k) for k in kinds])
     rows = companies.where("company_id is not null").join(nested, "record_id", "left").select(
         "company_id",
@@ -334,7 +339,7 @@ def ingest_company_registry(files: DataFrame, prefix: str) -> Output:
         F.get("name", zero)["_short"].alias("short_name"),
         F.col("_form").alias("form"),
         parse_date(F.col("_registered")).alias("registered"),
-        parse_date(F.get("ended", zero)["_date"]).alias("ended"),
+        ended.alias("ended"),
         *[F.coalesce(k, F.array().cast(nested.schema[k].dataType)).alias(k) for k in kinds],
     )
     bad = issues_frame(companies.where("company_id is null"), "warning", "Company without a number", None, name=F.get("name", zero)["_full"])

@@ -120,11 +120,6 @@ def export_simple_targets(ent: DataFrame, rel: DataFrame, targets: DataFrame) ->
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write an export as quoted CSV with a header."""
-    df.write.mode("overwrite").option("header", True).option("quoteAll", True).csv(path)
-
-
 def export_names(rel: DataFrame) -> DataFrame:
     """Distinct names over three characters, once regardless of case.  Rows: name."""
     n = rel.where(F.col("prop_type") == "name").select(squash(F.col("value")).alias("name"))

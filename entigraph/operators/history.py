@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import RISK_TOPICS, sorted_set
+from ..runtime import Output, issues_frame
 from ..sources.statements import one_per_id
 from .clusters import CLUSTERS_SQL, canonical_of
 from .entities import select_targets, with_key
@@ -58,6 +59,12 @@ def carry_first_seen(current: DataFrame, previous: DataFrame, as_of) -> DataFram
     )
 
 
+def count_carried(stamped: DataFrame) -> Output:
+    """Stamped statements, with the numbers of new and of carried ones as notes for the run log."""
+    numbers = stamped.groupBy("carried").count()
+    return Output(stamped, issues_frame(numbers, "info", "Statements stamped", None, carried=F.col("carried"), statements=F.col("count")))
+
+
 def entity_content(rel: DataFrame, exclude_props=()) -> DataFrame:
     """(key, schemata, props, digest) per entity of one release.
 
@@ -394,6 +401,16 @@ def pending_reviews(reviews: DataFrame) -> DataFrame:
     return cur.groupBy("dataset").agg(F.count("*").alias("pending"), F.min("modified_at").alias("oldest"))
 
 
+def within_limits(pending: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """``pending`` as it is, unless a dataset has more open reviews than its limit: that raises ValueError."""
+    if limits:
+        allowed = pending.sparkSession.createDataFrame(list(limits.items()), "dataset string, most long")
+        over = pending.join(allowed, "dataset").where("pending > most").orderBy("dataset").select("dataset", "pending", "most").collect()
+        if over:
+            raise ValueError("Too many open reviews: " + ", ".join(f"{r.dataset} has {r.pending}, limit {r.most}" for r in over))
+    return pending
+
+
 def file_digests(files: DataFrame) -> DataFrame:
     """(file_id, path, fetched_at, bytes_sha1, text_sha1): content reduced to digests before any shuffle.
 

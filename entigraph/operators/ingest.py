@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import sha1_hex
 from ..runtime import Output, issues_frame
 from ..sources.landed import READ_JSON_RECORDS_SQL
 
@@ -74,38 +73,6 @@ def ingest_ownership_statements(records: DataFrame) -> Output:
     return Output(rows, issues)
 
 
-def ownership_statements_to_entities(links: DataFrame, records: DataFrame, prefix: str) -> DataFrame:
-    """Turn ownership links and their parties into (entity_id, schema, prop, value) rows."""
-    v = F.parse_json("record")
-    parties = records.where(F.col("statement_type").isin("entityStatement", "personStatement")).select(
-        "file_id",
-        "statement_id",
-        F.when(F.col("statement_type") == "personStatement", F.lit("Person")).otherwise(F.lit("Company")).alias("schema"),
-        F.coalesce(
-            F.variant_get(v, "$.name", "string"), F.variant_get(v, "$.names[0].fullName", "string")
-        ).alias("name"),
-    )
-    pid = F.concat(F.lit(prefix + "-"), sha1_hex(F.col("file_id").cast("string"), F.col("statement_id")))
-    party_rows = parties.where(F.col("name").isNotNull()).select(
-        pid.alias("entity_id"), "schema", F.lit("name").alias("prop"), F.col("name").alias("value")
-    )
-    lid = F.concat(F.lit(prefix + "-own-"), sha1_hex(F.col("file_id").cast("string"), F.col("statement_id"), F.col("owner_ref"), F.col("asset_ref")))
-    owner_id = F.concat(F.lit(prefix + "-"), sha1_hex(F.col("file_id").cast("string"), F.col("owner_ref")))
-    asset_id = F.concat(F.lit(prefix + "-"), sha1_hex(F.col("file_id").cast("string"), F.col("asset_ref")))
-    link_rows = links.select(
-        lid.alias("entity_id"),
-        F.lit("Ownership").alias("schema"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("owner").alias("prop"), owner_id.alias("value")),
-                F.struct(F.lit("asset").alias("prop"), asset_id.alias("value")),
-                F.struct(F.lit("percentage").alias("prop"), F.col("share").cast("string").alias("value")),
-                F.struct(F.lit("startDate").alias("prop"), F.col("start_date").alias("value")),
-            )
-        ).alias("p"),
-    ).select("entity_id", "schema", "p.prop", "p.value")
-    return party_rows.unionByName(link_rows.where(F.col("value").isNotNull())).distinct()
-
 # Reference SQL (DuckDB dialect) for ingest_ownership_statements.
 INGEST_OWNERSHIP_STATEMENTS_SQL = "WITH recs AS (" + READ_JSON_RECORDS_SQL + """),
 r AS (SELECT file_id, statement_id, statement_type, CAST(record AS JSON) AS js FROM recs),

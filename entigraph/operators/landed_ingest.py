@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import sha1_hex
+from ..runtime import Output, issues_frame
 from ..sources import landed
+from ..sources.deliveries import read_elements
 
 
 def ingest_landed_files(files: DataFrame) -> DataFrame:
@@ -63,35 +65,72 @@ def ingest_landed_files(files: DataFrame) -> DataFrame:
     return csv.unionByName(html).unionByName(xml_rows).unionByName(js).unionByName(fixed).unionByName(zipped)
 
 
-def ingest_sanctions_list(files: DataFrame, prefix_of: DataFrame) -> DataFrame:
-    """XML sanctions exports to parties and sanctions, one sanction per regulation.
+#: A subject of an XML sanctions export: elements and attributes that are used.
+SUBJECT = (
+    "_id string, _type string, name array<struct<_VALUE:string>>, alias array<struct<_VALUE:string>>, birthdate array<struct<_VALUE:string>>, "
+    "regulation array<struct<_programme:string,_start:string>>, document array<struct<_VALUE:string,_type:string,_country:string>>, "
+    "address array<struct<_VALUE:string,_country:string>>"
+)
 
-    A regulation listed several times for one subject keeps its earliest start date.
-    ``prefix_of`` maps dataset to ID prefix.  Rows: entity_id, schema, prop, value, dataset.
+
+def ingest_sanctions_list(files: DataFrame, prefix_of: DataFrame) -> Output:
+    """XML sanctions exports to parties, their documents, and one sanction per regulation.
+
+    The first name of a subject is its name, further names and aliases are aliases.  A regulation listed
+    several times for one subject keeps its earliest start date.  Documents without a number and
+    subjects without an ID are left out, the latter as issues.  ``prefix_of`` maps dataset to ID prefix.
+    Rows: entity_id, schema, prop, value, dataset, each once.
     """
-    subjects = landed.read_xml_records(files).rows.join(files.select("file_id", "dataset"), "file_id")
-    subjects = subjects.join(F.broadcast(prefix_of), "dataset", "left")
-    pid = F.concat(F.coalesce("prefix", F.lit("x")), F.lit("-"), sha1_hex(F.col("dataset"), F.col("subject_id")))
-    schema = F.when(F.col("type") == "P", F.lit("Person")).otherwise(F.lit("LegalEntity"))
-    parties = subjects.select("dataset", "prefix", pid.alias("entity_id"), schema.alias("schema"), "name", "birthdate", "regulations")
-    party_rows = parties.select(
-        "entity_id", "schema", "dataset",
-        F.explode(F.array(
-            F.struct(F.lit("id").alias("prop"), F.col("entity_id").alias("value")),
-            F.struct(F.lit("name").alias("prop"), F.col("name").alias("value")),
-            F.struct(F.lit("birthDate").alias("prop"), F.when(F.col("schema") == "Person", F.col("birthdate")).alias("value")),
-        )).alias("p"),
-    ).select("entity_id", "schema", F.col("p.prop").alias("prop"), F.col("p.value").alias("value"), "dataset")
-    regs = parties.select("dataset", "prefix", F.col("entity_id").alias("party"), F.explode("regulations").alias("r"))
-    regs = regs.groupBy("dataset", "prefix", "party", F.col("r.programme").alias("programme")).agg(F.min("r.start").alias("start"))
-    sid = F.concat(F.coalesce("prefix", F.lit("x")), F.lit("-"), sha1_hex(F.col("dataset"), F.lit("Sanction"), F.col("party"), F.col("programme")))
-    sanc_rows = regs.select(
-        sid.alias("entity_id"), F.lit("Sanction").alias("schema"), "dataset",
-        F.explode(F.array(
-            F.struct(F.lit("id").alias("prop"), sid.alias("value")),
-            F.struct(F.lit("entity").alias("prop"), F.col("party").alias("value")),
-            F.struct(F.lit("programId").alias("prop"), F.col("programme").alias("value")),
-            F.struct(F.lit("startDate").alias("prop"), F.col("start").alias("value")),
-        )).alias("p"),
-    ).select("entity_id", "schema", F.col("p.prop").alias("prop"), F.col("p.value").alias("value"), "dataset")
-    return party_rows.unionByName(sanc_rows).where(F.col("value").isNotNull())
+    read = read_elements(files.where(F.col("mime_type") == "application/xml"), "subject", SUBJECT)
+    subjects = read.rows.join(files.select("file_id", "dataset"), "file_id").join(prefix_of, "dataset", "left")
+    subjects = subjects.select("dataset", F.coalesce("prefix", F.lit("x")).alias("prefix"), "record.*").distinct()
+
+    def made_id(*parts: Column) -> Column:
+        return F.concat(F.col("prefix"), F.lit("-"), sha1_hex(F.col("dataset"), *parts))
+
+    def facts(rows: DataFrame, entity_id: Column, schema: Column, **props: Column) -> DataFrame:
+        """One row per value of each property, which is a list of texts."""
+
+        def pairs(prop: str, values: Column) -> Column:
+            return F.transform(F.coalesce(values, F.array().cast("array<string>")), lambda x: F.struct(F.lit(prop).alias("prop"), F.trim(x).alias("value")))
+
+        every = F.concat(*[pairs(p, v) for p, v in {"id": F.array(entity_id), **props}.items()])
+        return rows.select(entity_id.alias("entity_id"), schema.alias("schema"), "dataset", F.inline(every))
+
+    person = F.col("_type") == "P"
+    names = F.filter(F.col("name._VALUE"), lambda n: F.trim(n) != "")
+    more = F.concat(F.slice(names, 2, 1_000_000), F.coalesce(F.col("alias._VALUE"), F.array().cast("array<string>")))
+    listed = subjects.where("_id is not null").withColumn("party", made_id(F.col("_id")))
+    parties = facts(
+        listed,
+        F.col("party"),
+        F.when(person, "Person").otherwise("LegalEntity"),
+        name=F.slice(names, 1, 1),
+        alias=F.coalesce(more, F.col("alias._VALUE")),
+        birthDate=F.when(person, F.col("birthdate._VALUE")),
+        address=F.col("address._VALUE"),
+        country=F.transform("address._country", F.lower),
+    )
+    papers = listed.select("dataset", "prefix", "party", F.inline("document")).where("trim(_VALUE) <> ''")
+    kind = F.lower(F.trim("_type"))
+    documents = facts(
+        papers,
+        made_id(F.lit("Document"), F.col("party"), F.coalesce(kind, F.lit("")), F.trim("_VALUE")),
+        F.when(kind == "passport", "Passport").otherwise("Identification"),
+        holder=F.array("party"),
+        number=F.array("_VALUE"),
+        type=F.array(kind),
+        country=F.array(F.lower("_country")),
+    )
+    rules = listed.select("dataset", "prefix", "party", F.inline("regulation")).groupBy("dataset", "prefix", "party", "_programme").agg(F.min("_start").alias("start"))
+    sanctions = facts(
+        rules,
+        made_id(F.lit("Sanction"), F.col("party"), F.col("_programme")),
+        F.lit("Sanction"),
+        entity=F.array("party"),
+        programId=F.array("_programme"),
+        startDate=F.array("start"),
+    )
+    rows = parties.unionByName(documents).unionByName(sanctions).where("entity_id is not null and value <> ''").distinct()
+    nameless = issues_frame(subjects.where("_id is null"), "warning", "Subject without an ID", None, dataset=F.col("dataset"), name=F.get("name._VALUE", F.lit(0)))
+    return Output(rows.select("entity_id", "schema", "prop", "value", "dataset"), read.issues.unionByName(nameless))

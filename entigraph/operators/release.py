@@ -14,10 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import cut_lineage
-from .entities import assemble_entities, consolidate_dates, consolidate_names, promote_schema, select_targets
-from .exports import export_entities, export_names, export_simple_targets, export_statements, search_rows
+from .enrich import follow_clusters
+from .entities import adjacency, assemble_entities, consolidate_dates, consolidate_names, promote_schema, select_targets
+from .exports import (
+    export_entities,
+    export_linkage_records,
+    export_maritime,
+    export_names,
+    export_securities,
+    export_simple_targets,
+    export_statements,
+    nest_entities,
+    search_rows,
+)
+from .history import publish_delta
 from .quality import check_assertions, dangling_references, dataset_statistics, default_assertions
 
+#: Rows of one exported file at most, so that a task can hash any file of a release in memory.
+FILE_ROWS = 200_000
+
+
+def _save(df: DataFrame, folder: str, name: str, kind: str, **options: str) -> None:
+    df.write.mode("overwrite").format(kind).options(maxRecordsPerFile=FILE_ROWS, **options).save(os.path.join(folder, name))
+
 
 def manifest(spark: SparkSession, folder: str) -> DataFrame:
     """(path, size, sha1) of every data file under a folder, paths relative to it."""
@@ -28,31 +47,38 @@ def manifest(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(rel_path.alias("path"), F.col("length").alias("size"), F.sha1("content").alias("sha1"))
 
 
-def build_release(spark: SparkSession, written: DataFrame, folder: str) -> DataFrame:
+def build_release(spark: SparkSession, written: DataFrame, folder: str, previous: DataFrame | None = None) -> DataFrame:
     """Assemble, validate and export one release of canonical statements into ``folder``.
 
-    ``written`` holds statements with canonical IDs set (see ``write_statements``).
-    Exports: entities JSON lines, simple targets CSV, names, statements CSV, search
-    table, statistics, validation issues.  Returns the manifest, written last.
+    ``written`` and ``previous``, the release before it, hold statements with canonical IDs set
+    (see ``write_statements``); references follow merged entities.  Exports: entities, nested targets, linkage records and changes since
+    ``previous`` as JSON lines; simple targets, statements, securities and vessels as CSV; names; the search
+    table; statistics and validation issues.  Returns the manifest, written last.
     """
     # The canonical statements and the entities feed every export: materialise each once.
-    written = cut_lineage(written)
+    written = cut_lineage(follow_clusters(written))
     rel = written.where(~F.col("external"))
     ent = assemble_entities(rel)
     targets = cut_lineage(select_targets(rel))
     ents = cut_lineage(ent.rows)
-    export_entities(ents, targets).select("line").write.mode("overwrite").text(os.path.join(folder, "entities.ftm.json"))
-    export_simple_targets(ents, rel, targets).write.mode("overwrite").option("header", True).option("quoteAll", True).csv(
-        os.path.join(folder, "targets.simple.csv")
-    )
-    export_names(rel).write.mode("overwrite").text(os.path.join(folder, "names.txt"))
+    adj = cut_lineage(adjacency(rel))
+    quoted = {"header": "true", "quoteAll": "true"}
+    _save(export_entities(ents, targets).select("line"), folder, "entities.ftm.json", "text")
+    _save(nest_entities(ents, adj, targets).select("nested"), folder, "targets.nested.json", "text")
+    _save(export_linkage_records(ents, rel, adj).select("record"), folder, "linkage.json", "text")
+    _save(export_simple_targets(ents, rel, targets), folder, "targets.simple.csv", "csv", **quoted)
+    securities = export_securities(ents, rel)
+    joined = [F.array_join(c, ";").alias(c) if k.startswith("array") else c for c, k in securities.dtypes]
+    _save(securities.select(*joined), folder, "securities.csv", "csv", **quoted)
+    _save(export_maritime(ents, rel), folder, "maritime.csv", "csv", **quoted)
+    _save(export_names(rel), folder, "names.txt", "text")
     kept = promote_schema(rel).rows.where(~F.col("conflict")).select("entity_id")
-    export_statements(written, kept, consolidate_names(rel), consolidate_dates(rel)).write.mode("overwrite").option(
-        "header", True
-    ).csv(os.path.join(folder, "statements.csv"))
-    search_rows(rel).write.mode("overwrite").parquet(os.path.join(folder, "search.parquet"))
+    _save(export_statements(written, kept, consolidate_names(rel), consolidate_dates(rel)), folder, "statements.csv", "csv", header="true")
+    _save(search_rows(rel), folder, "search.parquet", "parquet")
+    before = rel.limit(0) if previous is None else follow_clusters(previous).where(~F.col("external"))
+    _save(publish_delta(rel, before), folder, "delta.json", "json")
     stats = dataset_statistics(rel)
-    stats.write.mode("overwrite").json(os.path.join(folder, "statistics.json"))
+    _save(stats, folder, "statistics.json", "json")
     checks = check_assertions(stats, default_assertions(spark, rel.select("dataset").distinct()))
     issues = (
         dangling_references(written)
@@ -65,7 +91,7 @@ def build_release(spark: SparkSession, written: DataFrame, folder: str) -> DataF
             )
         )
     )
-    issues.write.mode("overwrite").json(os.path.join(folder, "issues.json"))
+    _save(issues, folder, "issues.json", "json")
     man = manifest(spark, folder)
     man.write.mode("overwrite").json(os.path.join(folder, "_manifest"))
     return spark.read.json(os.path.join(folder, "_manifest"))
@@ -78,9 +104,9 @@ def publish_release(spark: SparkSession, rel: DataFrame, issues: DataFrame, fold
     Returns the manifest (path, size, sha1).
     """
     failed = issues.where(F.col("level") == "error").limit(1).count() > 0
-    issues.write.mode("overwrite").json(os.path.join(folder, "issues.json"))
+    _save(issues, folder, "issues.json", "json")
     if not failed:
-        rel.write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(folder, "statements"))
+        rel.write.mode("overwrite").option("maxRecordsPerFile", FILE_ROWS).partitionBy("dataset").parquet(os.path.join(folder, "statements"))
     index = spark.createDataFrame([(version, failed)], "version string, failed boolean")
     index.coalesce(1).write.mode("overwrite").json(os.path.join(folder, "index.json"))
     man = manifest(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, clusters, domain, entities, history, mapping, reports, resolution
-from ..runtime import Tables, logged, scratch_path
+from ..runtime import Tables, logged, scratch_path, stored
 from ..sources import landed, store
 from ..sources import statements as stmts
 
@@ -209,7 +209,9 @@ def canonicalize(spark: SparkSession, root: str) -> DataFrame:
     mapping = clusters.resolve_clusters(t.judgements)
     one = stmts.one_per_id(stmts.latest(t.statements, None))
     out = clusters.canonical_of(one, mapping, "entity_id", "canonical_id2")
-    out = clusters.canonical_of(out, mapping, "value", "mapped_value")
+    # Only links can name a cluster's member; other values, which may be very common, stay spread by statement.
+    out = out.withColumn("link", F.when(F.col("prop_type") == "entity", F.col("value")).otherwise(F.col("id")))
+    out = clusters.canonical_of(out, mapping, "link", "mapped_value")
     return out.select(
         "id",
         "entity_id",
@@ -308,12 +310,15 @@ def carry_first_seen(spark: SparkSession, root: str) -> DataFrame:
     vs = stmts.versions(st)
     cur = stmts.release(st, vs[-1], None)
     prev = stmts.release(st, vs[-2] if len(vs) > 1 else None, None)
-    return history.carry_first_seen(cur, prev, AS_OF)
+    return logged(history.count_carried(stored(history.carry_first_seen(cur, prev, AS_OF), "first-seen")), "carry_first_seen")
 
 
-def publish_delta(spark: SparkSession, root: str) -> DataFrame:
+def publish_delta(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Changes since the previous release, also written as JSON lines into the release folder (default: a new one)."""
     cur, prev = _two_releases(spark, root)
-    return history.publish_delta(cur, prev)
+    delta = stored(history.publish_delta(cur, prev), "delta")
+    delta.write.mode("overwrite").json(f"{folder or scratch_path(spark, 'release')}/delta.json")
+    return delta
 
 
 def listing_history(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +340,7 @@ def target_delta(spark: SparkSession, root: str) -> DataFrame:
 def diff_runs(spark: SparkSession, root: str) -> DataFrame:
     st = Tables(spark, root).statements
     vs = stmts.versions(st)
-    a, b = stmts.release(st, vs[-2], None), stmts.release(st, vs[-1], None)
+    a, b = stmts.release(st, vs[-2] if len(vs) > 1 else None, None), stmts.release(st, vs[-1], None)
     return history.diff_runs(a, b, False).unionByName(history.diff_runs(a, b, True))
 
 
@@ -354,8 +359,9 @@ def sync_position_state(spark: SparkSession, root: str, table: str | None = None
     return store.StoredTable(spark, table or scratch_path(spark, "positions")).upsert(rows, "entity_id")
 
 
-def pending_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return history.pending_reviews(Tables(spark, root).reviews)
+def pending_reviews(spark: SparkSession, root: str, limits: dict[str, int] | None = None) -> DataFrame:
+    """Open reviews of each dataset; fails if a dataset has more than its limit."""
+    return history.within_limits(history.pending_reviews(Tables(spark, root).reviews), limits or {})
 
 
 def detect_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -94,15 +94,15 @@ def crawl_office_holders(spark: SparkSession, root: str) -> DataFrame:
     return crawl.crawl_office_holders(t.office_terms, t.positions, t.datasets, CRAWL_VERSION, AS_OF)
 
 
-def _written(t: Tables) -> DataFrame:
-    rel = stmts.scan_statements(t.statements, t.datasets, RELEASE_SCOPE, None, external=True)
-    return history.write_statements(rel, clusters.resolve_clusters(t.judgements))
-
-
 def build_release(spark: SparkSession, root: str) -> DataFrame:
     """Canonical entity graph of the whole catalogue, validated and exported with a manifest."""
     t = Tables(spark, root)
-    return release.build_release(spark, _written(t), scratch_path(spark, "release"))
+    mapping = clusters.resolve_clusters(t.judgements)
+    current, previous = (
+        history.write_statements(stmts.scan_statements(t.statements, t.datasets, RELEASE_SCOPE, v, external=True), mapping) if v else None
+        for v in (stmts.greatest_version(t.statements), stmts.previous_version(t.statements))
+    )
+    return release.build_release(spark, current, scratch_path(spark, "release"), previous)
 
 
 def publish_release(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +142,7 @@ def ingest_landed_files(spark: SparkSession, root: str) -> DataFrame:
 def ingest_sanctions_list(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     prefixes = t.datasets.select(F.col("name").alias("dataset"), "prefix")
-    return landed_ingest.ingest_sanctions_list(t.landed_files, prefixes)
+    return logged(landed_ingest.ingest_sanctions_list(t.landed_files, prefixes), "ingest_sanctions_list")
 
 
 def read_workbooks(spark: SparkSession, root: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from ..operators import entities, exports, graph, history, quality, reports, search
 from ..operators.history import write_statements
 from ..operators.clusters import resolve_clusters
-from ..runtime import Tables, scratch_path
+from ..runtime import Tables, scratch_path, stored
 from ..sources import statements as stmts
-from ..sources.store import StoredTable
-from .jobs import AS_OF_TEXT, PEPS_SCOPE, SANCTIONS_SCOPE
+from ..sources.store import StoredTable, replace_partitions
+from .jobs import AS_OF, AS_OF_TEXT, PEPS_SCOPE, SANCTIONS_SCOPE
 
 # List names and dates that the list reports compare.
 LIST_A = "ln_consolidated_list"
@@ -250,8 +250,13 @@ def expand_matches(spark: SparkSession, root: str) -> DataFrame:
     return graph.expand_matches(entities.adjacency(rel), schemas, seeds)
 
 
-def analyze_graph_topics(spark: SparkSession, root: str) -> DataFrame:
-    return graph.analyze_graph_topics(_latest(spark, root))
+def analyze_graph_topics(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Risk labels that spread over one link; they are also written as statements of an analysis source into ``table``."""
+    st = Tables(spark, root).statements
+    version = stmts.greatest_version(st)
+    added = stored(graph.analyze_graph_topics(stmts.release(st, version)), "added-topics")
+    replace_partitions(graph.topic_statements(added, "graph_analysis", version, AS_OF), table or scratch_path(spark, "topic-statements"))
+    return added
 
 
 def pep_influence(spark: SparkSession, root: str) -> DataFrame:
@@ -270,6 +275,5 @@ def sanctions_by_program(spark: SparkSession, root: str) -> DataFrame:
 
 def delta_by_dataset(spark: SparkSession, root: str) -> DataFrame:
     st = Tables(spark, root).statements
-    vs = stmts.versions(st)
-    cur, prev = stmts.release(st, vs[-1], False), stmts.release(st, vs[-2], False)
+    cur, prev = stmts.latest(st), stmts.release(st, stmts.previous_version(st))
     return reports.delta_by_dataset(history.publish_delta(cur, prev).select("entity_id", "op"), cur, prev)

@@ -66,11 +66,6 @@ def latest(st: DataFrame, external: bool | None = False) -> DataFrame:
     return release(st, greatest_version(st), external)
 
 
-def keyed(st: DataFrame) -> DataFrame:
-    """Add the entity key column ``key``."""
-    return st.withColumn("key", entity_key())
-
-
 def resolve_scope(datasets: DataFrame) -> DataFrame:
     """(scope, dataset) for every catalogue entry and each leaf dataset it covers.
 

@@ -76,6 +76,7 @@ def test_legal_entities(spark):
     out = deliveries.ingest_legal_entities(files, "lei")
     found = _by_entity(out)
     assert found[("Company", "lei-A")] == {"name": {"Firm A"}, "leiCode": {"A"}, "legalForm": {"Foundation"}, "swiftBic": {"ABCD"}}
+    assert found[("Company", "lei-B")]["topics"] == {"corp.public"}
     assert found[("Security", "isin-XS01")] == {"isin": {"XS01"}, "issuer": {"lei-B"}}
     rest = {schema: v for (schema, _), v in found.items() if schema in ("Ownership", "Succession")}
     assert rest["Ownership"] == {"asset": {"lei-A"}, "owner": {"lei-B"}, "role": {"IS_DIRECTLY_CONSOLIDATED_BY"}, "startDate": {"2002-01-01"}}
@@ -103,7 +104,7 @@ def test_coded_list(spark):
 
 
 def test_company_registry(spark):
-    company = '<x:company {}><x:name full="F"/><x:owner role="founder" since="2001-01-01"><x:person last="Vorn" first="Ada" inn="5"/><x:share nominal="{}"/></x:owner></x:company>'
+    company = '<x:company {}><x:name full="F"/><x:ended date="2024-05-06"/><x:owner role="founder" since="2001-01-01"><x:person last="Vorn" first="Ada" inn="5"/><x:share nominal="{}"/></x:owner></x:company>'
     files = _files(
         spark,
         companies=f'<x:dump {NS} date="2025-01-01">{company.format("inn=\"1\" ogrn=\"2\"", 10)}<x:company><x:name full="No number"/></x:company></x:dump>',
@@ -113,6 +114,7 @@ def test_company_registry(spark):
     assert first["company_id"] == second["company_id"] == "r-1"
     (a,), (b,) = first["owners"], second["owners"]
     assert (a["party_id"], a["name"], a["share"], b["share"]) == ("r-5", "Vorn Ada", "10", "20") and a["link_id"] != b["link_id"]
+    assert first["ended"] == a["until"] == "2024-05-06"
     assert first["directors"] == [] and out.issues.count() == 1
 
 
