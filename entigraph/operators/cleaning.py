@@ -64,7 +64,7 @@ def with_entity_ids(rows: DataFrame, datasets: DataFrame) -> DataFrame:
     The parts are the trimmed id cell when present, else the trimmed name and dob
     cells; empty parts are skipped and a row with no part gets a null ID.
     """
-    prefixes = F.broadcast(datasets.select(F.col("name").alias("dataset"), F.col("prefix")))
+    prefixes = datasets.select(F.col("name").alias("dataset"), F.col("prefix"))
     parts = F.when(_nonempty(F.col("id")), F.array(F.trim("id"))).otherwise(
         F.filter(F.array(F.trim("name"), F.trim("dob")), lambda p: p.isNotNull() & (p != ""))
     )

@@ -107,7 +107,7 @@ def sanctions_by_program(rel: DataFrame, programs: DataFrame) -> DataFrame:
         .agg(F.count_distinct("key").alias("sanctions"), F.count_distinct("target").alias("targets"))
     )
     cited = progs.join(lists, "key").groupBy("program_id").agg(sorted_set("dataset").alias("datasets"))
-    meta = F.broadcast(programs.select(F.col("key").alias("program_id"), "title", "url"))
+    meta = programs.select(F.col("key").alias("program_id"), "title", "url")
     return counted.join(cited, "program_id").join(meta, "program_id", "left").select(
         "program_id", "title", "url", "sanctions", "targets", "datasets"
     )
