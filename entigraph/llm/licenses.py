@@ -1,7 +1,7 @@
 """Find license phrases and notices by voting on diagonals.
 
 All pairs of neighbouring words of a text are joined to the places where license templates hold
-the same pair.  Matches of one passage lie on one diagonal (place in the text minus place in the
+the same pair, by their hashes first and then word for word.  Matches of one passage lie on one diagonal (place in the text minus place in the
 template).  Short phrases must fill their diagonal; for notices, diagonals next to each other
 are merged, so that a missing or extra word does no harm, and a span counts if it covers enough
 of the template.
@@ -15,14 +15,19 @@ from pyspark.sql.window import Window
 
 #: Phrases that name a license, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Opening sentences of well-known license notices, with their labels.
+#: Sentences of well-known license notices, with their labels.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this work is licensed under a creative commons attribution 4 0 international license": "cc",
 }
 #: Diagonals this close belong to one passage; a notice counts if this share of its word pairs is there.
 SHIFT, COVER = 3, 0.6
@@ -38,13 +43,13 @@ def _templates(docs: DataFrame) -> DataFrame:
     rows = [(i, text, label, text in PHRASES) for i, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()])]
     texts = docs.sparkSession.createDataFrame(rows, "template int, text string, label string, exact boolean")
     words = texts.withColumn("words", words_of(F.col("text")))
-    return words.select("template", "label", "exact", (F.size("words") - 1).alias("pairs"), F.posexplode(_pairs(F.col("words"))).alias("at", "pair"))
+    return words.select("template", "label", "exact", (F.size("words") - 1).alias("pairs"), F.posexplode(_pairs(F.col("words"))).alias("at", "both")).select("*", "both.*").drop("both")
 
 
 def _pairs(words: Column) -> Column:
-    """Hashes of all neighbouring word pairs."""
+    """All neighbouring word pairs: hash, first and second word."""
     following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.xxhash64(a, b))
+    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.struct(F.xxhash64(a, b).alias("pair"), a.alias("first"), b.alias("second")))
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,9 +63,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.col(text_col).cast("string")
     words = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("body"), words_of(text).alias("words"))
-    pairs = words.select("id", "body", F.posexplode(_pairs(F.col("words"))).alias("place", "pair"))
+    pairs = words.select("id", "body", F.posexplode(_pairs(F.col("words"))).alias("place", "both")).select("id", "body", "place", "both.*")
     # The templates are the constants above, so every task can hold them.
-    votes = pairs.join(F.broadcast(_templates(docs)), "pair").groupBy("id", "body", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
+    votes = pairs.join(F.broadcast(_templates(docs)), ["pair", "first", "second"]).groupBy("id", "body", "template", "label", "exact", "pairs", (F.col("place") - F.col("at")).alias("diagonal"))
     diagonals = votes.agg(F.collect_set("at").alias("ats"))
 
     order = Window.partitionBy("id", "body", "template").orderBy("diagonal")

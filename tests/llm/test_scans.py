@@ -33,6 +33,12 @@ def test_licenses(spark):
     assert licenses.find_licenses(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_every_notice_has_its_own_label(spark):
+    rows = [*enumerate(licenses.NOTICES), (-1, "this work is licensed under a contract")]
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.find_licenses(frame(spark, rows)).collect()}
+    assert found == {-1: ("", 0.0)} | {i: (label, 1.0) for i, label in enumerate(licenses.NOTICES.values())}
+
+
 #: The plain forms of the patterns.  The numbers and addresses below are made up.
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
