@@ -1,10 +1,12 @@
 """Entities merged from very many source records, on made-up statements."""
 
+import json
 import time
 
 from pyspark.sql import functions as F
 
-from entigraph.operators.entities import assemble_entities
+from entigraph.operators.entities import adjacency, assemble_entities
+from entigraph.operators.exports import export_linkage_records
 
 
 def test_an_entity_of_many_sources_is_assembled_in_proportionate_time(spark):
@@ -25,3 +27,24 @@ def test_an_entity_of_many_sources_is_assembled_in_proportionate_time(spark):
     found = assemble_entities(rel).rows.select("datasets", F.size("referents"), sizes).collect()
     assert [tuple(r) for r in found] == [(["d-0", "d-1", "d-2"], n, [n] * len(props))]
     assert time.monotonic() - begun < 20
+
+
+def test_an_entity_of_many_names_is_exported_for_linkage_in_proportionate_time(spark):
+    """Names that differ in case and punctuation only count once; sorting all names for each of them would take minutes."""
+    n = 5_000
+    names = spark.range(n).select(F.explode(F.array(F.concat(F.lit("Name "), "id"), F.concat(F.lit("NAME-"), "id"))).alias("value"))
+    rel = names.select(
+        F.lit("s-1").alias("entity_id"),
+        F.lit("NK-1").alias("canonical_id"),
+        F.lit("name").alias("prop"),
+        F.lit("name").alias("prop_type"),
+        F.lit("Company").alias("schema"),
+        "value",
+        F.lit("d").alias("dataset"),
+        F.lit("2025-05-26").cast("timestamp").alias("first_seen"),
+        F.lit("2025-05-26").cast("timestamp").alias("last_seen"),
+    )
+    begun = time.monotonic()
+    (found,) = export_linkage_records(assemble_entities(rel).rows, rel, adjacency(rel)).collect()
+    assert sorted(json.loads(found.record)["NAMES"]) == sorted(f"NAME-{i}" for i in range(n))
+    assert time.monotonic() - begun < 20
