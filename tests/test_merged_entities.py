@@ -5,6 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from entigraph.operators import matching
 from entigraph.operators.entities import adjacency, assemble_entities
 from entigraph.operators.exports import export_linkage_records
 
@@ -48,3 +49,15 @@ def test_an_entity_of_many_names_is_exported_for_linkage_in_proportionate_time(s
     (found,) = export_linkage_records(assemble_entities(rel).rows, rel, adjacency(rel)).collect()
     assert sorted(json.loads(found.record)["NAMES"]) == sorted(f"NAME-{i}" for i in range(n))
     assert time.monotonic() - begun < 20
+
+
+def test_features_of_long_summaries_are_put_together_from_pieces(spark, monkeypatch):
+    monkeypatch.setattr(matching, "PIECE", 2)
+    a = ("a", ["anna bell", "bo", "cy", "dora lang", "eve"], ["anna", "bell", "dora", "lang", "eve"], ["1", "2", "3"], ["1970"], ["de", "fr", "it"])
+    b = ("b", ["x", "yy", "dora long"], ["dora", "long", "eve"], ["7", "8", "3"], ["1971"], ["at"])
+    c = ("c", [], [], [], [], [])
+    summaries = spark.createDataFrame([a, b, c], "key string, names array<string>, parts array<string>, ids array<string>, dobs array<string>, countries array<string>")
+    pairs = spark.createDataFrame([("a", "b", 1), ("a", "b", 2), ("a", "c", 3), ("a", "gone", 4), (None, "b", 5)], "left_id string, right_id string, n int")
+    found = {r.n: [round(r[f], 6) for f in matching.FEATURES] for r in matching.pair_features(pairs, summaries).collect()}
+    same = [round(8 / 9, 6), round(2 / 3, 6), 1.0, 0.0, 1.0, 0.0, 1.0]
+    assert found == {1: same, 2: same, 3: [0.0] * 7, 4: [0.0] * 7, 5: [0.0] * 7}
