@@ -3,11 +3,13 @@
 import json
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from entigraph.operators import matching
 from entigraph.operators.entities import adjacency, assemble_entities
 from entigraph.operators.exports import export_linkage_records
+from entigraph.plans import reporting
 
 
 def test_an_entity_of_many_sources_is_assembled_in_proportionate_time(spark):
@@ -61,3 +63,33 @@ def test_features_of_long_summaries_are_put_together_from_pieces(spark, monkeypa
     found = {r.n: [round(r[f], 6) for f in matching.FEATURES] for r in matching.pair_features(pairs, summaries).collect()}
     same = [round(8 / 9, 6), round(2 / 3, 6), 1.0, 0.0, 1.0, 0.0, 1.0]
     assert found == {1: same, 2: same, 3: [0.0] * 7, 4: [0.0] * 7, 5: [0.0] * 7}
+
+
+@pytest.fixture(scope="module")
+def merged_folder(spark, tmp_path_factory):
+    """Statements of a company and a vessel, each merged from 40,000 source records."""
+    props = [("name", "name", "'One ' || id"), ("topics", "topic", "'sanction'"), ("isin", "identifier", "'I' || id"), ("notes", "text", "'note ' || id")]
+    rows = spark.range(40_000).select("id", F.explode(F.array(*[F.struct(F.lit(p).alias("prop"), F.lit(k).alias("prop_type"), F.expr(v).alias("value")) for p, k, v in props])).alias("p"))
+    rows = rows.select("id", "p.*", F.explode(F.array(*[F.struct(F.lit(k).alias("canonical_id"), F.lit(s).alias("schema")) for k, s in (("NK-1", "Company"), ("NK-2", "Vessel"))])).alias("e"))
+    seen = F.lit("2025-05-26").cast("timestamp")
+    rows = rows.select(
+        F.concat("e.canonical_id", F.lit("-"), "id").alias("entity_id"), "e.*", "prop", "prop_type", "value", F.lit("d").alias("dataset"),
+        F.lit(False).alias("external"), seen.alias("first_seen"), seen.alias("last_seen"), F.lit("1").alias("version"),
+    )
+    folder = str(tmp_path_factory.mktemp("merged"))
+    rows.write.parquet(f"{folder}/statements.parquet")
+    return folder
+
+
+# Exports, and the entities that each one holds.
+EXPORTS = {
+    "export_entities": ["NK-1", "NK-2"],
+}
+
+
+@pytest.mark.parametrize("name", EXPORTS)
+def test_exports_of_merged_entities_take_proportionate_time(spark, merged_folder, name):
+    begun = time.monotonic()
+    found = getattr(reporting, name)(spark, merged_folder).collect()
+    assert sorted(r.id for r in found) == EXPORTS[name]
+    assert time.monotonic() - begun < 20
