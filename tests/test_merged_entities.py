@@ -84,6 +84,7 @@ def merged_folder(spark, tmp_path_factory):
 # Exports, and the entities that each one holds.
 EXPORTS = {
     "export_entities": ["NK-1", "NK-2"],
+    "export_maritime": ["NK-2"],
 }
 
 
