@@ -85,6 +85,7 @@ def merged_folder(spark, tmp_path_factory):
 EXPORTS = {
     "export_entities": ["NK-1", "NK-2"],
     "export_maritime": ["NK-2"],
+    "export_nested_targets": ["NK-1"],
 }
 
 
