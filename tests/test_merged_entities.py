@@ -86,6 +86,7 @@ EXPORTS = {
     "export_entities": ["NK-1", "NK-2"],
     "export_maritime": ["NK-2"],
     "export_nested_targets": ["NK-1"],
+    "export_securities": ["NK-1"],
 }
 
 
