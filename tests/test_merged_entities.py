@@ -87,6 +87,7 @@ EXPORTS = {
     "export_maritime": ["NK-2"],
     "export_nested_targets": ["NK-1"],
     "export_securities": ["NK-1"],
+    "export_simple_targets": ["NK-1"],
 }
 
 
