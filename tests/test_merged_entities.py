@@ -88,6 +88,7 @@ EXPORTS = {
     "export_nested_targets": ["NK-1"],
     "export_securities": ["NK-1"],
     "export_simple_targets": ["NK-1"],
+    "nest_entities": ["NK-1"],
 }
 
 
