@@ -98,3 +98,25 @@ def test_exports_of_merged_entities_take_proportionate_time(spark, merged_folder
     found = getattr(reporting, name)(spark, merged_folder).collect()
     assert sorted(r.id for r in found) == EXPORTS[name]
     assert time.monotonic() - begun < 20
+
+
+@pytest.fixture(scope="module")
+def mixed_folder(spark, tmp_path_factory):
+    """Made-up statements of a sanctioned company, its security, a vessel and a person."""
+    rows = [("c", "Company", "topics", "topic", "sanction"), ("c", "Company", "name", "name", "Acme"), ("s", "Security", "isin", "identifier", "I1")]
+    rows += [("s", "Security", "issuer", "entity", "c"), ("v", "Vessel", "name", "name", "Ship"), ("p", "Person", "name", "name", "Ann")]
+    seen = F.lit("2025-05-26").cast("timestamp")
+    df = spark.createDataFrame(rows, "entity_id string, schema string, prop string, prop_type string, value string").select(
+        "*", F.lit(None).cast("string").alias("canonical_id"), F.lit("d").alias("dataset"), F.lit(False).alias("external"),
+        seen.alias("first_seen"), seen.alias("last_seen"), F.lit("1").alias("version"),
+    )
+    folder = str(tmp_path_factory.mktemp("mixed"))
+    df.write.parquet(f"{folder}/statements.parquet")
+    return folder
+
+
+def test_values_are_counted_without_building_sets_for_each_value(spark, mixed_folder, capsys):
+    """Sets for every single value took most of the time; only properties and entities gather values."""
+    reporting.export_entities(spark, mixed_folder).select("line").explain()
+    by_value = [x for x in capsys.readouterr().out.splitlines() if "ObjectHashAggregate(keys=[key#" in x and ", value#" in x.split("functions=")[0]]
+    assert by_value == []
