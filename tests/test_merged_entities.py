@@ -115,6 +115,19 @@ def mixed_folder(spark, tmp_path_factory):
     return folder
 
 
+@pytest.mark.parametrize("name, needed", [("export_maritime", {"v"})])
+def test_exports_assemble_only_the_entities_that_they_need(spark, mixed_folder, monkeypatch, name, needed):
+    assembled = set()
+
+    def assemble(rel):
+        assembled.update(r.entity_id for r in rel.select("entity_id").distinct().collect())
+        return assemble_entities(rel)
+
+    monkeypatch.setattr(reporting.entities, "assemble_entities", assemble)
+    assert getattr(reporting, name)(spark, mixed_folder).count() == 1
+    assert assembled == needed
+
+
 def test_values_are_counted_without_building_sets_for_each_value(spark, mixed_folder, capsys):
     """Sets for every single value took most of the time; only properties and entities gather values."""
     reporting.export_entities(spark, mixed_folder).select("line").explain()
