@@ -128,6 +128,13 @@ def test_exports_assemble_only_the_entities_that_they_need(spark, mixed_folder,
     assert assembled == needed
 
 
+@pytest.mark.parametrize("name", ["export_nested_targets"])
+def test_nested_targets_are_put_together_from_entities_assembled_once(spark, mixed_folder, name):
+    found = getattr(reporting, name)(spark, mixed_folder)
+    assert not [f for f in found.inputFiles() if "statements.parquet" in f]
+    assert list(json.loads(found.collect()[0].nested)["adjacent"]) == ["securities"]
+
+
 def test_values_are_counted_without_building_sets_for_each_value(spark, mixed_folder, capsys):
     """Sets for every single value took most of the time; only properties and entities gather values."""
     reporting.export_entities(spark, mixed_folder).select("line").explain()
