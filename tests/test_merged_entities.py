@@ -115,7 +115,7 @@ def mixed_folder(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name, needed", [("export_maritime", {"v"}), ("export_securities", {"c", "s"})])
+@pytest.mark.parametrize("name, needed", [("export_maritime", {"v"}), ("export_securities", {"c", "s"}), ("export_simple_targets", {"c"})])
 def test_exports_assemble_only_the_entities_that_they_need(spark, mixed_folder, monkeypatch, name, needed):
     assembled = set()
 
