@@ -128,7 +128,7 @@ def test_exports_assemble_only_the_entities_that_they_need(spark, mixed_folder,
     assert assembled == needed
 
 
-@pytest.mark.parametrize("name", ["export_nested_targets"])
+@pytest.mark.parametrize("name", ["export_nested_targets", "nest_entities"])
 def test_nested_targets_are_put_together_from_entities_assembled_once(spark, mixed_folder, name):
     found = getattr(reporting, name)(spark, mixed_folder)
     assert not [f for f in found.inputFiles() if "statements.parquet" in f]
