@@ -135,6 +135,20 @@ def test_nested_targets_are_put_together_from_entities_assembled_once(spark, mix
     assert list(json.loads(found.collect()[0].nested)["adjacent"]) == ["securities"]
 
 
+def test_embedded_entities_are_not_sent_again_for_each_grouping(spark, mixed_folder, capsys):
+    """Whole entities are long rows; they are sent by target and link, and by target, but not by property too."""
+    reporting.nest_entities(spark, mixed_folder).explain()
+    sent = [x for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(root#" in x]
+    assert sent and not [x for x in sent if "prop#" in x]
+
+
+def test_the_rows_of_an_entity_are_sent_before_they_are_gathered(spark, mixed_folder, capsys):
+    assemble_entities(spark.read.parquet(f"{mixed_folder}/statements.parquet")).rows.explain()
+    lines = [x.split("- ", 1)[-1] for x in capsys.readouterr().out.splitlines()]
+    gathered = [i for i, x in enumerate(lines) if x.startswith("ObjectHashAggregate(keys=[key#") and "partial_collect_set(datasets#" in x]
+    assert len(gathered) == 1 and lines[gathered[0] + 1].startswith("Exchange hashpartitioning(key#")
+
+
 def test_values_are_counted_without_building_sets_for_each_value(spark, mixed_folder, capsys):
     """Sets for every single value took most of the time; only properties and entities gather values."""
     reporting.export_entities(spark, mixed_folder).select("line").explain()
