@@ -6,7 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from entigraph.operators import matching
+from entigraph.operators import exports, matching
 from entigraph.operators.entities import adjacency, assemble_entities
 from entigraph.operators.exports import export_linkage_records
 from entigraph.plans import reporting
@@ -142,6 +142,35 @@ def test_embedded_entities_are_not_sent_again_for_each_grouping(spark, mixed_fol
     assert sent and not [x for x in sent if "prop#" in x]
 
 
+def test_a_large_entity_is_sent_once_to_each_group_that_embeds_it(spark, monkeypatch):
+    """A made-up company with a long note owns 300 sanctioned firms and has a security; each firm embeds it, through its ownership."""
+    note, n = "x" * 10_000, 300
+    ent = [("big", "Company", {"notes": [note]}), ("s", "Security", {}), *((f"f{i}", "Company", {}) for i in range(n)), *((f"o{i}", "Ownership", {}) for i in range(n))]
+    ents = spark.createDataFrame([(k, s, None, p, ["d"]) for k, s, p in ent], "id string, schema string, caption string, properties map<string,array<string>>, datasets array<string>")
+    links = [("s", "issuer", "big", "securities"), *((f"o{i}", "owner", "big", "ownershipOwner") for i in range(n)), *((f"o{i}", "asset", f"f{i}", "ownershipAsset") for i in range(n))]
+    adj = spark.createDataFrame([x for a, p, b, back in links for x in ((a, p, b, False), (b, back, a, True))], "id string, prop string, other_id string, inverted boolean")
+    roots = spark.createDataFrame([(f"f{i}",) for i in range(n)] + [("big",)], "entity_id string")
+    sent, embed = spark.sparkContext.accumulator(0), exports.documents.embed
+
+    def counted(batches):
+        def seen():
+            for b in batches:
+                sent.add(sum(t == "big" for t in b.column("nid").to_pylist()))
+                yield b
+
+        yield from embed(seen())
+
+    monkeypatch.setattr(exports.documents, "embed", counted)
+    monkeypatch.setattr(exports, "GROUP_BYTES", 1_000_000)  # of 3.1 million
+    found = {r.id: json.loads(r.nested) for r in exports.nest_entities(ents, adj, roots).collect()}
+    assert sent.value == 4 and len(found) == n + 1
+    big = {"id": "big", "schema": "Company", "properties": {"notes": [note]}}
+    for i in range(n):
+        owned = {"id": f"o{i}", "schema": "Ownership", "properties": {}, "nested": {"owner": [big]}}
+        assert found[f"f{i}"] == {"id": f"f{i}", "schema": "Company", "properties": {}, "datasets": ["d"], "adjacent": {"ownershipAsset": [owned]}}
+    assert {k: len(v) for k, v in found["big"]["adjacent"].items()} == {"securities": 1, "ownershipOwner": n}
+
+
 def test_the_rows_of_an_entity_are_sent_before_they_are_gathered(spark, mixed_folder, capsys):
     assemble_entities(spark.read.parquet(f"{mixed_folder}/statements.parquet")).rows.explain()
     lines = [x.split("- ", 1)[-1] for x in capsys.readouterr().out.splitlines()]
